@@ -53,10 +53,15 @@ history AS (
 
 
 def report_ctes(key: str | None = None, history_filter: str = "TRUE",
-                cell_filter: str = "TRUE", orientation: str = "sent") -> str:
-    """CTE chain from the tables to ``matrix`` (after the floor), per group ``g``."""
+                cell_filter: str = "TRUE", orientation: str = "sent",
+                extra_ctes: str = "", history_source: str = "history") -> str:
+    """CTE chain from the tables to ``matrix`` (after the floor), per group ``g``.
+
+    ``extra_ctes`` are inserted after the history; ``history_source`` names
+    the relation (sas, das, ibyt, router, flow_day) the report reads.
+    """
     g = key if key else "0"
-    groups = (f"SELECT DISTINCT {g} AS g FROM history WHERE {key} IS NOT NULL AND {history_filter}"
+    groups = (f"SELECT DISTINCT {g} AS g FROM report_history WHERE {key} IS NOT NULL AND {history_filter}"
               if key else "SELECT 0 AS g")
     key_filter = f"{key} IS NOT NULL AND " if key else ""
     if orientation == "sent":
@@ -66,8 +71,10 @@ def report_ctes(key: str | None = None, history_filter: str = "TRUE",
     else:
         oriented = ("SELECT g, src, dst, ibyt FROM placed "
                     "UNION ALL SELECT g, dst AS src, src AS dst, ibyt FROM placed")
-    return f"""{DIMENSION_CTES}, {HISTORY_CTES},
-hist AS (SELECT {g} AS g, * FROM history WHERE {key_filter}{history_filter}),
+    extra = f"{extra_ctes}," if extra_ctes else ""
+    return f"""{DIMENSION_CTES}, {HISTORY_CTES}, {extra}
+report_history AS (SELECT sas, das, ibyt, router, flow_day FROM {history_source}),
+hist AS (SELECT {g} AS g, * FROM report_history WHERE {key_filter}{history_filter}),
 groups AS ({groups}),
 pairs AS (
   SELECT g, sas, das, CAST(sum(ibyt) AS BIGINT) AS ibyt FROM hist GROUP BY g, sas, das

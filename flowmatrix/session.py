@@ -16,7 +16,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "flowmatrix", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  checkpoint: str | None = None) -> SparkSession:
     """Return a session configured for the traffic jobs.
 
     Settings every job relies on: UTC session time zone (days come from file
@@ -35,6 +36,8 @@ def build_session(app_name: str = "flowmatrix", master: str | None = None,
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("WARN")
     return spark
@@ -43,21 +46,21 @@ def build_session(app_name: str = "flowmatrix", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job output.
 
-    It is read from the session. Only a local session without one gets a
+    It is read from the session (``spark.checkpoint.dir``, or a folder set
+    with ``setCheckpointDir``). Only a local session without one gets a
     fresh folder of its own; a cluster session must name a shared folder,
     since a machine-local folder is invisible to other executors.
     """
-    found = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    found = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if found:
         return found.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if not (sc.master or "").startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; name a shared folder for job output")
     folder = tempfile.mkdtemp(prefix="flowmatrix-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -70,7 +73,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure DataFrame.checkpoint() has a shared folder to write to."""
     folder = checkpoint_dir(spark)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder + "/rdd")
+        spark.sparkContext.setCheckpointDir(folder)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -22,12 +22,10 @@ def data_root() -> str:
 def spark():
     from flowmatrix.session import build_session
 
-    session = build_session("flowmatrix-tests", master="local[8]", shuffle_partitions=8)
+    folder = tempfile.mkdtemp(prefix="flowmatrix-test-")
+    session = build_session("flowmatrix-tests", master="local[8]", shuffle_partitions=8,
+                            checkpoint=folder)
     session.conf.set("spark.sql.shuffle.partitions", "8")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="flowmatrix-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder + "/rdd")
     yield session
 
 
