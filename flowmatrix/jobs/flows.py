@@ -158,6 +158,8 @@ TOP_DAILY_PAIRS_SQL = f"""SELECT * FROM (
       ORDER BY ibyt DESC NULLS LAST, sas ASC NULLS LAST, das ASC NULLS LAST, ra ASC NULLS LAST) AS INT) AS rank
   FROM ({_MERGE} FROM flow_records GROUP BY flow_day, router, sas, das, ra) m) t
 WHERE rank <= 1000"""
+APPROX_TOP_DAILY_PAIRS_SQL = (f"SELECT flow_day, router, sas, das, ra, ibyt AS est_ibyt, rank "
+                              f"FROM ({TOP_DAILY_PAIRS_SQL}) t")
 FILTERED_FLOWS_SQL = "SELECT * FROM flow_records WHERE pr = 'TCP' AND dp IN (443, 80)"
 SELECT_ROUTER_DAYS_SQL = ("SELECT * FROM flow_records "
                           "WHERE flow_day BETWEEN DATE '2026-02-27' AND DATE '2026-03-02'")

@@ -16,11 +16,15 @@ from flowmatrix.jobs.pairs import PAIR_SUMMARY_SQL
 _DAILY = "flow_day, router, sas, das, ra, ts, te, ipkt, ibyt, opkt, obyt"
 
 
-def daily_ctes(day_filter: str = "TRUE") -> str:
+LOADED_DAYS = "SELECT DISTINCT router, flow_day FROM history WHERE router IS NOT NULL"
+NO_DAYS = "SELECT CAST(NULL AS VARCHAR) AS router, CAST(NULL AS DATE) AS flow_day WHERE FALSE"
+
+
+def daily_ctes(day_filter: str = "TRUE", loaded: str = LOADED_DAYS) -> str:
     """New daily aggregates from raw flows: ready, not yet loaded, known AS numbers, top 1000."""
     return f"""{CATALOG_CTES},
 ready AS (SELECT DISTINCT router, flow_day FROM catalog WHERE slot = '0000'),
-loaded AS (SELECT DISTINCT router, flow_day FROM history WHERE router IS NOT NULL),
+loaded AS ({loaded}),
 used_flows AS (
   SELECT f.* FROM flow_records f JOIN folders fo ON fo.router = f.router
   WHERE regexp_extract(f.capture_path, '^(.*)/[^/]*$', 1) = fo.folder

@@ -28,6 +28,19 @@ def named_pair_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inst.named_pairs(report(tables(spark, tables_dir)).output("enriched"))
 
 
+def research_only_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named pair traffic whose sender and receiver are both research institutions."""
+    enriched = report(tables(spark, tables_dir)).output("enriched")
+    return inst.named_pairs(inst.research_only(enriched))
+
+
+def country_touching_pairs(spark: SparkSession, tables_dir: str,
+                           codes: tuple[str, ...] = defaults.HOME_COUNTRIES) -> DataFrame:
+    """Named pair traffic with either end registered in one of the countries (exact text)."""
+    enriched = report(tables(spark, tables_dir)).output("enriched")
+    return inst.named_pairs(inst.touching_countries(enriched, codes))
+
+
 def sender_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes sent per organisation name, merging its AS numbers across countries."""
     return report(tables(spark, tables_dir)).output("totals").select(

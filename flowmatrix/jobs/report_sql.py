@@ -139,6 +139,12 @@ DROP_PINNED_SENDERS_SQL = (f"WITH {REPORT} SELECT CAST(rank AS INT) AS rank, as_
 SENDER_TOTALS_SQL = f"WITH {REPORT} SELECT as_name, country_code, total, n_as FROM totals"
 NAMED_PAIR_TRAFFIC_SQL = (f"WITH {REPORT} SELECT ibyt AS bytes, sas AS src_as, das AS dst_as, "
                           "src_country, src_name, dst_country, dst_name FROM enriched")
+RESEARCH_ONLY_PAIRS_SQL = (f"WITH {REPORT} SELECT ibyt AS bytes, sas AS src_as, das AS dst_as, "
+                           "src_country, src_name, dst_country, dst_name FROM enriched "
+                           "WHERE src_flag = 'Y' AND dst_flag = 'Y'")
+COUNTRY_TOUCHING_PAIRS_SQL = (f"WITH {REPORT} SELECT ibyt AS bytes, sas AS src_as, das AS dst_as, "
+                              "src_country, src_name, dst_country, dst_name FROM enriched "
+                              "WHERE src_country IN ('AU', 'NZ') OR dst_country IN ('AU', 'NZ')")
 BUCKET_TO_AXIS_SQL = (f"WITH {REPORT} SELECT p.sas, p.das, p.ibyt, p.src_label, p.dst_label, p.src, p.dst, "
                       "sa.idx AS src_idx, da.idx AS dst_idx FROM placed p "
                       "JOIN axis sa ON sa.label = p.src JOIN axis da ON da.label = p.dst")
@@ -156,3 +162,77 @@ HOME_COUNTRIES_MATRIX_SQL = f"WITH {report_ctes(cell_filter=HOME_PAIRS)} SELECT
 DATE_RANGE_MATRIX_SQL = f"WITH {report_ctes(history_filter=EXAMPLE_RANGE)} SELECT {MATRIX_COLS} FROM matrix"
 ROUTER_TRAFFIC_MATRICES_SQL = f"WITH {report_ctes(key='router')} SELECT g AS router, {MATRIX_COLS} FROM matrix"
 DAILY_TRAFFIC_MATRICES_SQL = f"WITH {report_ctes(key='flow_day')} SELECT g AS flow_day, {MATRIX_COLS} FROM matrix"
+
+
+def _tenths(x: str, unit: int) -> str:
+    """Volume in tenths of ``unit``, halves rounded up, in integer arithmetic."""
+    return f"(({x}) + {unit // 20}) // {unit // 10}"
+
+
+def volume_text(x: str, unit: int, suffix: str) -> str:
+    t = _tenths(x, unit)
+    return f"CAST({t} // 10 AS VARCHAR) || '.' || CAST({t} % 10 AS VARCHAR) || '{suffix}'"
+
+
+TB = 10 ** 12
+GB = 10 ** 9
+
+MEASURE_CTES = f"""{REPORT},
+totals_by_src AS (
+  SELECT src_idx, src, CAST(sum(bytes) AS BIGINT) AS total FROM matrix GROUP BY src_idx, src
+), two_way AS (
+  SELECT a.src_idx AS i, a.dst_idx AS j, a.src AS li, a.dst AS lj, a.bytes AS bij, b.bytes AS bji
+  FROM matrix a JOIN matrix b ON b.src_idx = a.dst_idx AND b.dst_idx = a.src_idx
+  WHERE a.src_idx <= a.dst_idx AND NOT (a.bytes = 0 AND b.bytes = 0)
+), chords AS (
+  SELECT CASE WHEN bij >= bji THEN i ELSE j END AS src_idx,
+         CASE WHEN bij >= bji THEN j ELSE i END AS dst_idx,
+         CASE WHEN bij >= bji THEN li ELSE lj END AS src,
+         CASE WHEN bij >= bji THEN lj ELSE li END AS dst,
+         CASE WHEN bij >= bji THEN bij ELSE bji END AS src_bytes,
+         CASE WHEN bij >= bji THEN bji ELSE bij END AS dst_bytes
+  FROM two_way
+)"""
+
+MATRIX_ROWS_SQL = (f"WITH {REPORT} SELECT src_idx, src, list(bytes ORDER BY dst_idx) AS bytes "
+                   "FROM matrix GROUP BY src_idx, src")
+WRITE_MATRIX_JSON_SQL = f"""WITH {REPORT}
+SELECT '[' || string_agg(row_text, ', ' ORDER BY src_idx) || ']' AS matrix_json
+FROM (SELECT src_idx, '[' || string_agg(CAST(bytes AS VARCHAR), ', ' ORDER BY dst_idx) || ']' AS row_text
+      FROM matrix GROUP BY src_idx) t"""
+INSTITUTION_SOURCE_TOTALS_SQL = f"WITH {MEASURE_CTES} SELECT * FROM totals_by_src"
+FORMATTED_VOLUMES_SQL = f"""WITH {MEASURE_CTES}
+SELECT src_idx, src, total, {volume_text('total', TB, 'TB')} AS tb_text,
+       {volume_text('total', GB, 'GB')} AS gb_text
+FROM totals_by_src"""
+RECIPROCAL_PAIRS_SQL = f"WITH {MEASURE_CTES} SELECT * FROM chords"
+ORDERED_CHORDS_SQL = f"""WITH {MEASURE_CTES}
+SELECT CAST(row_number() OVER (ORDER BY src_bytes + dst_bytes, src_idx, dst_idx) AS INT) AS pos, *
+FROM chords"""
+FOCUS_INSTITUTION_SQL = f"""WITH {MEASURE_CTES}
+SELECT * FROM chords WHERE src = (SELECT label FROM axis WHERE idx = 0)
+                        OR dst = (SELECT label FROM axis WHERE idx = 0)"""
+RANKED_DESTINATIONS_SQL = f"""WITH {REPORT}
+SELECT src_idx, dst_idx, src, dst, bytes,
+       CAST(row_number() OVER (PARTITION BY src_idx ORDER BY bytes DESC, dst_idx) AS INT) AS rank
+FROM matrix"""
+TRAFFIC_CAPTIONS_SQL = f"""WITH {MEASURE_CTES}
+SELECT 'group' AS kind, src_idx, src_idx AS dst_idx,
+       src || ': ' || {volume_text('total', TB, 'TB')} || ' of source traffic' AS caption
+FROM totals_by_src
+UNION ALL
+SELECT 'chord' AS kind, src_idx, dst_idx,
+       substr(src, 4) || ' → ' || substr(dst, 4) || ': ' || {volume_text('src_bytes', TB, 'TB')}
+       || chr(10) ||
+       substr(dst, 4) || ' → ' || substr(src, 4) || ': ' || {volume_text('dst_bytes', TB, 'TB')} AS caption
+FROM chords"""
+SPLIT_AXIS_LABELS_SQL = (f"WITH {REPORT} SELECT idx, label, substr(label, 1, 2) AS country, "
+                         "substr(label, 4) AS name FROM axis")
+HOME_FIRST_KEYS_SQL = f"""WITH {REPORT}
+SELECT idx, label,
+       CASE WHEN substr(label, 1, 2) IN ('AU', 'NZ', 'au', 'nz') THEN 'aa:' ELSE 'bb:' END
+       || substr(label, 1, 2) AS key
+FROM axis"""
+AXIS_COUNTRY_CLASSES_SQL = f"""WITH {REPORT}
+SELECT a.idx, a.label, substr(a.label, 1, 2) AS country, coalesce(c.class_name, 'other') AS class_name
+FROM axis a LEFT JOIN country_classes c ON c.country_code = substr(a.label, 1, 2)"""

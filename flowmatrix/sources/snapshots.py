@@ -69,3 +69,15 @@ def read_csv_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> D
     if missing:
         raise ValueError(f"{path} lacks columns {sorted(missing)}")
     return df.select(*[f.name for f in schema.fields])
+
+
+def read_asn_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Load a published AS dimension CSV instead of rebuilding it from the registries.
+
+    Columns are read by header name: as_number as a long, the rest as text
+    kept exactly ('nan' and 'NA' stay text; an empty unquoted field is null).
+    """
+    from flowmatrix.schemas import DIMENSION_SCHEMA
+
+    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in DIMENSION_SCHEMA.fields])
+    return read_csv_snapshot(spark, path, schema)

@@ -15,6 +15,8 @@ CASES = [
     (R.drop_pinned_senders, S.DROP_PINNED_SENDERS_SQL),
     (R.sender_totals, S.SENDER_TOTALS_SQL),
     (R.named_pair_traffic, S.NAMED_PAIR_TRAFFIC_SQL),
+    (R.research_only_pairs, S.RESEARCH_ONLY_PAIRS_SQL),
+    (R.country_touching_pairs, S.COUNTRY_TOUCHING_PAIRS_SQL),
     (R.bucket_to_axis, S.BUCKET_TO_AXIS_SQL),
     (R.matrix_cell_sums, S.MATRIX_CELL_SUMS_SQL),
     (R.dense_matrix_cells, S.DENSE_MATRIX_CELLS_SQL),
@@ -26,6 +28,18 @@ CASES = [
     (R.date_range_matrix, S.DATE_RANGE_MATRIX_SQL),
     (R.router_traffic_matrices, S.ROUTER_TRAFFIC_MATRICES_SQL),
     (R.daily_traffic_matrices, S.DAILY_TRAFFIC_MATRICES_SQL),
+    (R.matrix_rows, S.MATRIX_ROWS_SQL),
+    (R.write_matrix_json, S.WRITE_MATRIX_JSON_SQL),
+    (R.institution_source_totals, S.INSTITUTION_SOURCE_TOTALS_SQL),
+    (R.formatted_volumes, S.FORMATTED_VOLUMES_SQL),
+    (R.reciprocal_pairs, S.RECIPROCAL_PAIRS_SQL),
+    (R.ordered_chords, S.ORDERED_CHORDS_SQL),
+    (R.focus_institution, S.FOCUS_INSTITUTION_SQL),
+    (R.ranked_destinations, S.RANKED_DESTINATIONS_SQL),
+    (R.traffic_captions, S.TRAFFIC_CAPTIONS_SQL),
+    (R.split_axis_labels, S.SPLIT_AXIS_LABELS_SQL),
+    (R.home_first_keys, S.HOME_FIRST_KEYS_SQL),
+    (R.axis_country_classes, S.AXIS_COUNTRY_CLASSES_SQL),
 ]
 
 
