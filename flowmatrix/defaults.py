@@ -51,7 +51,3 @@ FIRST_SLOT = "0000"
 
 # Region class used for countries missing from the class table.
 DEFAULT_CLASS = "other"
-
-# Largest dimension (rows) that is broadcast to every task; beyond it the
-# joins fall back to a shuffle. The AS registry holds about 120,000 rows.
-BROADCAST_MAX_ROWS = 2_000_000

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowmatrix import defaults
-from flowmatrix.session import broadcast_if_small
 
 
 def _capture_pattern(root: str) -> str:
@@ -75,7 +74,7 @@ def capture_catalog(listing: DataFrame, root: str = defaults.CAPTURE_ROOT) -> Da
         "path", p["router"].alias("router"), p["flow_day"].alias("flow_day"),
         p["slot"].alias("slot"), F.col("size_bytes").cast("long").alias("size_bytes"),
         "modified_at", folder_of("path").alias("_folder"))
-    folders = broadcast_if_small(router_folders(listing, root))
+    folders = router_folders(listing, root)
     return (files.join(folders, (files.router == folders.router) & (files._folder == folders.folder),
                        "left_semi")
             .drop("_folder"))
@@ -95,7 +94,7 @@ def requested_days(routers: DataFrame, first_day: dt.date | str, last_day: dt.da
 
 def readiness(requested: DataFrame, catalog: DataFrame) -> DataFrame:
     """Requested router-days with ``ready`` true when slot 0000 exists, else false."""
-    ready = broadcast_if_small(ready_days(catalog).withColumn("ready", F.lit(True)))
+    ready = ready_days(catalog).withColumn("ready", F.lit(True))
     return (requested.join(ready, ["router", "flow_day"], "left")
             .select("router", "flow_day", F.coalesce("ready", F.lit(False)).alias("ready")))
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from flowmatrix import defaults
 from flowmatrix.operators.captures import folder_of, router_folders, slot_start
 from flowmatrix.schemas import COUNTERS
-from flowmatrix.session import broadcast_if_small
 
 DAY_KEYS = ("flow_day", "router")
 GROUP_KEYS = ("flow_day", "router", "sas", "das", "ra")
@@ -54,7 +53,7 @@ def select_router_days(flows: DataFrame, routers: Iterable[str] | None,
 def in_used_folder(flows: DataFrame, listing: DataFrame,
                    root: str = defaults.CAPTURE_ROOT) -> DataFrame:
     """Rows whose capture file lies directly in the folder its router uses."""
-    folders = broadcast_if_small(router_folders(listing, root))
+    folders = router_folders(listing, root)
     return flows.join(folders, (flows.router == folders.router)
                       & (folder_of(flows.capture_path) == folders.folder), "left_semi")
 
@@ -96,7 +95,7 @@ def _flag(cond: Column) -> Column:
 def with_dirt_flags(flows: DataFrame, listing: DataFrame,
                     root: str = defaults.CAPTURE_ROOT) -> DataFrame:
     """Flow rows with one 0/1 column per kind of dirt counted by the quality report."""
-    folders = broadcast_if_small(router_folders(listing, root)).withColumnRenamed("router", "_r")
+    folders = router_folders(listing, root).withColumnRenamed("router", "_r")
     joined = flows.join(folders, flows.router == folders._r, "left")
     default_folder = F.concat(F.lit(root.rstrip("/") + "/"), F.col("router"))
     used = F.coalesce(F.col("folder"), default_folder)

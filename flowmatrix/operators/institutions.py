@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from flowmatrix import defaults
 from flowmatrix.functions import institution_label
-from flowmatrix.session import broadcast_if_small
 
 GLOBAL_KEY = "_report"
 
@@ -29,6 +28,8 @@ def with_global_key(df: DataFrame) -> DataFrame:
 
 def dimension_ends(dimension: DataFrame) -> DataFrame:
     """Dimension columns needed at each end of a pair, with the institution label."""
+    if "label" in dimension.columns:
+        return dimension
     return dimension.select(
         "as_number", "as_name", "country_code", "research_flag",
         institution_label("country_code", "as_name").alias("label"))
@@ -41,10 +42,11 @@ def _end(ends: DataFrame, prefix: str) -> DataFrame:
 def enrich_pairs(pairs: DataFrame, dimension: DataFrame) -> DataFrame:
     """Pairs whose both ends are in the dimension, with names, countries, flags, labels.
 
-    Pairs with an unknown end are dropped. The dimension (one row per AS
-    number) is broadcast when its size check passes; the pairs never move.
+    Pairs with an unknown end are dropped. The dimension has one row per AS
+    number; adaptive execution broadcasts it once its measured size is under
+    the broadcast threshold, so the pairs are joined where they are.
     """
-    ends = broadcast_if_small(dimension_ends(dimension))
+    ends = dimension_ends(dimension)
     src = _end(ends, "src")
     dst = _end(ends, "dst")
     return (pairs.join(src, pairs.sas == src.src_as_number, "inner")
@@ -84,7 +86,7 @@ def sender_totals(pairs: DataFrame, dimension: DataFrame, keys: Sequence[str]) -
     keys = list(keys)
     per_as = (pairs.where(F.col("sas").isNotNull())
               .groupBy(*keys, "sas").agg(F.sum("ibyt").alias("ibyt")))
-    dim = broadcast_if_small(dimension.select("as_number", "as_name", "country_code"))
+    dim = dimension.select("as_number", "as_name", "country_code")
     return (per_as.join(dim, per_as.sas == dim.as_number, "inner")
             .groupBy(*keys, "as_name")
             .agg(F.sum("ibyt").alias("total"),

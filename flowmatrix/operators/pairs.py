@@ -11,14 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowmatrix.functions import scale_sampled
 from flowmatrix import defaults
 from flowmatrix.schemas import CAPTURE_COLUMNS, DAILY_COLUMNS, PAIR_COLUMNS
 from flowmatrix.sources.aggregates import read_daily_aggregates
-from flowmatrix.session import broadcast_if_small
 
 
 def distinct_file_rows(aggregates: DataFrame) -> DataFrame:
@@ -93,7 +92,7 @@ def unregistered_traffic(pairs: DataFrame, dimension: DataFrame) -> DataFrame:
         F.col("das").alias("as_number"), F.lit(None).cast("long").alias("sent"),
         F.col("ibyt").alias("received"))
     ends = as_sender.unionByName(as_receiver)
-    known = broadcast_if_small(dimension.select("as_number"))
+    known = dimension.select("as_number")
     return (ends.join(known, "as_number", "left_anti")
             .groupBy("as_number")
             .agg(F.coalesce(F.sum("sent"), F.lit(0)).cast("long").alias("sent"),
@@ -113,8 +112,3 @@ def sender_heavy_hitters(pairs: DataFrame, share: float = 0.01) -> DataFrame:
     return (senders.join(F.broadcast(total), "_k")
             .where(F.col("est_bytes") >= F.col("_total") * F.lit(share))
             .select("sas", F.col("est_bytes").cast("long").alias("est_bytes")))
-
-
-def position_window(*order) -> Window:
-    """A window over the whole frame in a total order (for small frames only)."""
-    return Window.orderBy(*order)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from flowmatrix import defaults
 from flowmatrix.operators import institutions as inst
 from flowmatrix.operators import matrix as mx
+from flowmatrix.session import cut_lineage
 
 
 class TrafficReport:
@@ -35,6 +36,12 @@ class TrafficReport:
     cell_filter: optional filter on named pairs that feed the cells only
         (the axis still ranks senders on all traffic).
     orientation: 'sent', 'received' or 'both'.
+    materialize: write the pair summary, the labelled dimension and the axis
+        once to the shared checkpoint folder. Each feeds several branches of
+        the plan (the axis alone feeds four); materialised, they are computed
+        once and the final plan is a handful of joins. All three are small
+        next to the flows: the summary holds at most the daily cut's rows per
+        router-day, the dimension one row per AS, the axis at most 56 labels.
     """
 
     def __init__(self, pairs: DataFrame, dimension: DataFrame, pinned: DataFrame,
@@ -42,7 +49,7 @@ class TrafficReport:
                  rate: int = defaults.SAMPLING_RATE, min_bytes: int = defaults.MIN_CELL_BYTES,
                  cell_filter: Callable[[DataFrame], DataFrame] | None = None,
                  orientation: str = "sent", catch_all: str = defaults.CATCH_ALL,
-                 groups: DataFrame | None = None):
+                 groups: DataFrame | None = None, materialize: bool = True):
         self.user_keys = list(keys)
         if self.user_keys:
             self.keys = self.user_keys
@@ -50,6 +57,9 @@ class TrafficReport:
         else:
             self.keys = [inst.GLOBAL_KEY]
             self.pairs = inst.with_global_key(pairs)
+        self.materialize = materialize
+        if materialize:
+            self.pairs = cut_lineage(self.pairs)
         self.dimension = dimension
         self.pinned = pinned
         self.top_n = top_n
@@ -76,13 +86,21 @@ class TrafficReport:
         return spark.range(1).select(F.lit(0).alias(inst.GLOBAL_KEY))
 
     # -- institutions --------------------------------------------------------------
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return cut_lineage(df) if self.materialize else df
+
+    @cached_property
+    def ends(self) -> DataFrame:
+        """The dimension with each AS's institution label."""
+        return self._keep(inst.dimension_ends(self.dimension))
+
     @cached_property
     def enriched(self) -> DataFrame:
-        return inst.enrich_pairs(self.pairs, self.dimension)
+        return inst.enrich_pairs(self.pairs, self.ends)
 
     @cached_property
     def totals(self) -> DataFrame:
-        return inst.sender_totals(self.pairs, self.dimension, self.keys)
+        return inst.sender_totals(self.pairs, self.ends, self.keys)
 
     @cached_property
     def top(self) -> DataFrame:
@@ -90,7 +108,8 @@ class TrafficReport:
 
     @cached_property
     def axis(self) -> DataFrame:
-        return inst.institution_axis(self.top, self.pinned, self.groups, self.keys, self.catch_all)
+        return self._keep(inst.institution_axis(self.top, self.pinned, self.groups, self.keys,
+                                                self.catch_all))
 
     @cached_property
     def placed(self) -> DataFrame:

@@ -30,7 +30,7 @@ from flowmatrix.operators.pairs import distinct_file_rows, pair_summary, unloade
 from flowmatrix.operators.registry import build_dimension
 from flowmatrix.plans.report import TrafficReport
 from flowmatrix.schemas import DAILY_COLUMNS
-from flowmatrix.session import broadcast_if_small, cut_lineage
+from flowmatrix.session import cut_lineage
 from flowmatrix.sources import history as hs
 from flowmatrix.sources.aggregates import read_daily_csv, write_daily_csv
 from flowmatrix.sources.published import publish_matrix
@@ -99,7 +99,7 @@ def load_aggregate_files(store: TrafficStore, aggregates: DataFrame,
     spark = store.spark
     new_files = cut_lineage(unloaded_files(aggregates, store.read_ledger()))
     rows = (distinct_file_rows(aggregates)
-            .join(broadcast_if_small(new_files.withColumnRenamed("filename", "source_file")),
+            .join(new_files.withColumnRenamed("filename", "source_file"),
                   "source_file", "left_semi"))
     hs.load_files(rows.select(*DAILY_COLUMNS, "source_file"), store.history)
     hs.append_ledger(spark, store.ledger, new_files, load_date)
@@ -115,7 +115,7 @@ def restore_history(store: TrafficStore, aggregates: DataFrame, ledger: DataFram
     """
     hs.seed_ledger(ledger, store.ledger)
     listed = ledger.select(F.col("filename").alias("source_file")).distinct()
-    rows = distinct_file_rows(aggregates).join(broadcast_if_small(listed), "source_file", "left_semi")
+    rows = distinct_file_rows(aggregates).join(listed, "source_file", "left_semi")
     hs.load_files(rows.select(*DAILY_COLUMNS, "source_file"), store.history)
 
 
@@ -175,7 +175,7 @@ def aggregate_router_days(store: TrafficStore, flows: DataFrame, listing: DataFr
     if not force:
         todo = todo.join(loaded_days.select("router", "flow_day").distinct(),
                          ["router", "flow_day"], "left_anti")
-    todo = broadcast_if_small(cut_lineage(todo))
+    todo = cut_lineage(todo)
     selected = fl.in_used_folder(flows.join(todo, ["router", "flow_day"], "left_semi"), listing, root)
     null_as = F.col("sas").isNull() | F.col("das").isNull()
     left_out = selected.where(null_as).groupBy("flow_day", "router").agg(
@@ -191,4 +191,4 @@ def written_aggregates(store: TrafficStore, done: DataFrame) -> DataFrame:
     """Rows of the aggregate files written for ``done`` router-days, with their file path."""
     files = read_daily_csv(store.spark, store.aggregates).withColumn(
         "source_file", F.col("_metadata.file_path"))
-    return files.join(broadcast_if_small(done), ["router", "flow_day"], "left_semi")
+    return files.join(done, ["router", "flow_day"], "left_semi")

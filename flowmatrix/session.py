@@ -1,4 +1,13 @@
-"""Spark session settings, the shared work folder and size-checked broadcasts."""
+"""Spark session settings, the shared work folder and lineage cuts.
+
+Joins against data-derived small sides (the AS dimension, router folders,
+ready router-days) carry no broadcast hint: adaptive execution measures the
+side's real size once its stage has run and broadcasts it only below
+``spark.sql.adaptive.autoBroadcastJoinThreshold``, keeping the sort-merge
+join otherwise. Explicit broadcasts are reserved for sides whose size is
+bounded by construction: an axis of at most pinned + top-n + 1 labels, a
+one-row total, or a fixed-size lookup table.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +17,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from flowmatrix import defaults
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -33,6 +39,7 @@ def build_session(app_name: str = "flowmatrix", master: str | None = None,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -86,17 +93,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = defaults.BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger side is
-    returned unchanged so that the join shuffles instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def local_path(path: str) -> str:
     """Strip a file: scheme so a path can be opened by Python on this machine."""
     if path.startswith("file:"):

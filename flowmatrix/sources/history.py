@@ -74,7 +74,7 @@ def load_files(rows: DataFrame, path: str) -> None:
     loaded = read_history(spark, path)
     touched = new.select("flow_day", "router").distinct()
     new_files = new.select("source_file").distinct()
-    kept = (loaded.join(F.broadcast(touched), ["flow_day", "router"], "left_semi")
+    kept = (loaded.join(touched, ["flow_day", "router"], "left_semi")
             .join(new_files, loaded.source_file.eqNullSafe(new_files.source_file), "left_anti"))
     merged = cut_lineage(new.unionByName(kept))
     write_history(merged, path)
