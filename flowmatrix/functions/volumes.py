@@ -27,9 +27,13 @@ def format_volume(byte_count: Column | str, unit: str = "TB") -> Column:
     """Decimal volume with one decimal place, halves rounded up: ``1234.5TB``.
 
     The division and rounding are exact decimal arithmetic, so 250e9 bytes
-    gives ``0.3TB`` and no binary floating-point tie is lost.
+    gives ``0.3TB`` and no binary floating-point tie is lost. The operands
+    are cast to the narrowest decimals that hold them (a long has at most 19
+    digits) so the quotient keeps every digit; wider operands would make
+    Spark cut the quotient to 6 decimals and round it before the final rounding.
     """
     divisor = {"TB": TERA, "GB": GIGA}[unit]
-    exact = _col(byte_count).cast("decimal(38,0)") / F.lit(divisor).cast("decimal(38,0)")
+    exact = (_col(byte_count).cast("decimal(20,0)")
+             / F.lit(divisor).cast(f"decimal({len(str(divisor))},0)"))
     rounded = F.round(exact, 1).cast("decimal(38,1)")
     return F.concat(rounded.cast("string"), F.lit(unit))

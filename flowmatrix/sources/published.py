@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flowmatrix.operators.matrix import matrix_json
 from flowmatrix.sources import files
+from flowmatrix.sources.snapshots import CSV_READ_OPTIONS
 
 MATRIX_FILE = "matrix.json"
 AXIS_FILE = "institutions.csv"
@@ -75,9 +76,7 @@ def read_matrix_files(spark: SparkSession, matrix_path: str, axis_path: str) ->
     cells = (rows.select(F.col("src_idx").cast("int").alias("src_idx"),
                          F.posexplode("row").alias("dst_idx", "bytes"))
              .withColumn("dst_idx", F.col("dst_idx").cast("int")))
-    labels = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .schema("name string").csv(axis_path)
+    labels = (spark.read.options(**CSV_READ_OPTIONS).schema("name string").csv(axis_path)
               .select(F.monotonically_increasing_id().alias("_order"), "name"))
     n_labels = labels.count()
     shape = rows.agg(F.count(F.lit(1)).alias("n"), F.min(F.size("row")).alias("lo"),

@@ -19,8 +19,14 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+# Reading: an unquoted empty field is null, a quoted one ("") the empty
+# string. Spark compares each field with nullValue after unquoting, so the
+# default nullValue "" would turn both into null; a sentinel that no text
+# field holds keeps them apart (the parser substitutes it for unquoted
+# empties only).
+NULL_SENTINEL = "\u0000"
 CSV_READ_OPTIONS = {
-    "header": True, "escape": '"', "quote": '"', "multiLine": True,
+    "header": True, "escape": '"', "quote": '"', "multiLine": True, "nullValue": NULL_SENTINEL,
     "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
     "mode": "FAILFAST", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
