@@ -72,8 +72,7 @@ def append_daily_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _loaded_store(spark: SparkSession, t: Tables, job: str,
                   load_date: dt.date | str | None) -> st.TrafficStore:
     store = new_store(spark, job)
-    st.restore_history(store, t.flow_aggregates, t.load_ledger)
-    st.load_aggregate_files(store, t.flow_aggregates, load_date)
+    st.load_aggregate_files(store, t.flow_aggregates, load_date, restore_ledger=t.load_ledger)
     return store
 
 

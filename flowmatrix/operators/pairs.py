@@ -25,8 +25,8 @@ def distinct_file_rows(aggregates: DataFrame) -> DataFrame:
 
     A file is its exact ``source_file`` text; two copies of a file are one.
     """
-    rows = read_daily_aggregates(aggregates)
-    return rows.select("source_file", "router", "flow_day", *CAPTURE_COLUMNS).distinct()
+    unique = aggregates.select("source_file", *CAPTURE_COLUMNS).distinct()
+    return read_daily_aggregates(unique).select("source_file", "router", "flow_day", *CAPTURE_COLUMNS)
 
 
 def history_rows(file_rows: DataFrame) -> DataFrame:

@@ -36,12 +36,16 @@ class TrafficReport:
     cell_filter: optional filter on named pairs that feed the cells only
         (the axis still ranks senders on all traffic).
     orientation: 'sent', 'received' or 'both'.
-    materialize: write the pair summary, the labelled dimension and the axis
-        once to the shared checkpoint folder. Each feeds several branches of
-        the plan (the axis alone feeds four); materialised, they are computed
-        once and the final plan is a handful of joins. All three are small
-        next to the flows: the summary holds at most the daily cut's rows per
-        router-day, the dimension one row per AS, the axis at most 56 labels.
+    materialize: write the labelled dimension and the axis once to the
+        shared checkpoint folder. The axis feeds four branches of the plan
+        (both ends' placement, the catch-all index and the dense grid) and the
+        dimension three; materialised, each is computed once and the final
+        plan is a handful of joins. Both are small: one row per AS, and at
+        most 56 labels per report.
+    materialize_pairs: also write the pair summary first; it feeds the
+        ranking and the cells. Pass False when ``pairs`` is already a stored
+        table (as after a summary refresh). The summary holds at most the
+        daily cut's rows per router-day.
     """
 
     def __init__(self, pairs: DataFrame, dimension: DataFrame, pinned: DataFrame,
@@ -49,7 +53,8 @@ class TrafficReport:
                  rate: int = defaults.SAMPLING_RATE, min_bytes: int = defaults.MIN_CELL_BYTES,
                  cell_filter: Callable[[DataFrame], DataFrame] | None = None,
                  orientation: str = "sent", catch_all: str = defaults.CATCH_ALL,
-                 groups: DataFrame | None = None, materialize: bool = True):
+                 groups: DataFrame | None = None, materialize: bool = True,
+                 materialize_pairs: bool = True):
         self.user_keys = list(keys)
         if self.user_keys:
             self.keys = self.user_keys
@@ -58,7 +63,7 @@ class TrafficReport:
             self.keys = [inst.GLOBAL_KEY]
             self.pairs = inst.with_global_key(pairs)
         self.materialize = materialize
-        if materialize:
+        if materialize and materialize_pairs:
             self.pairs = cut_lineage(self.pairs)
         self.dimension = dimension
         self.pinned = pinned

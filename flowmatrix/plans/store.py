@@ -90,35 +90,33 @@ def publish_dimension(store: TrafficStore, public: DataFrame, private: DataFrame
 
 # -- loading aggregate files ------------------------------------------------------------
 def load_aggregate_files(store: TrafficStore, aggregates: DataFrame,
-                         load_date: dt.date | str | None = None) -> DataFrame:
+                         load_date: dt.date | str | None = None,
+                         restore_ledger: DataFrame | None = None) -> DataFrame:
     """Load every aggregate file the ledger does not list; return those files.
 
     Rows of each new file (repeated rows once) replace that file's rows in the
     history; only after that commit are the files added to the ledger.
+
+    With ``restore_ledger`` the store starts from an existing ledger: its rows
+    are kept as they are, and the files it lists (those still present) are
+    written to the history in the same pass, as loaded before this run. This
+    moves a deployment, or rebuilds a lost history from the aggregate files.
     """
     spark = store.spark
-    new_files = cut_lineage(unloaded_files(aggregates, store.read_ledger()))
-    rows = (distinct_file_rows(aggregates)
-            .join(new_files.withColumnRenamed("filename", "source_file"),
-                  "source_file", "left_semi"))
+    if restore_ledger is not None:
+        hs.seed_ledger(restore_ledger, store.ledger)
+        ledger = restore_ledger
+    else:
+        ledger = store.read_ledger()
+    new_files = cut_lineage(unloaded_files(aggregates, ledger))
+    rows = distinct_file_rows(aggregates)
+    if restore_ledger is None:
+        rows = rows.join(new_files.withColumnRenamed("filename", "source_file"), "source_file", "left_semi")
     hs.load_files(rows.select(*DAILY_COLUMNS, "source_file"), store.history)
     hs.append_ledger(spark, store.ledger, new_files, load_date)
     return new_files
 
 
-def restore_history(store: TrafficStore, aggregates: DataFrame, ledger: DataFrame) -> None:
-    """Start a store from an existing ledger and the aggregate files it lists.
-
-    The ledger rows are kept as they are; the history receives every listed
-    file that still exists, each once. Used when moving a deployment, or when
-    the history must be rebuilt from the aggregate files.
-    """
-    hs.seed_ledger(ledger, store.ledger)
-    listed = ledger.select(F.col("filename").alias("source_file")).distinct()
-    rows = distinct_file_rows(aggregates).join(listed, "source_file", "left_semi")
-    hs.load_files(rows.select(*DAILY_COLUMNS, "source_file"), store.history)
-
-
 def refresh_summary(store: TrafficStore) -> DataFrame:
     """Rebuild the all-time pair summary from the history and replace the snapshot."""
     summary = pair_summary(store.read_history())
@@ -135,6 +133,7 @@ def publish_report(store: TrafficStore, pairs: DataFrame, dimension: DataFrame,
     The matrix (N² ≤ 3,136 rows) is materialised once, and the published
     axis is read from it, so the two files always describe the same matrix.
     """
+    options.setdefault("materialize_pairs", False)
     report = TrafficReport(pairs, dimension, pinned, **options)
     matrix = cut_lineage(report.output("matrix").select("src_idx", "dst_idx", "src", "dst", "bytes"))
     axis = matrix.select(F.col("src_idx").alias("idx"), F.col("src").alias("label")).distinct()

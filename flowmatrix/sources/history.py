@@ -71,6 +71,9 @@ def load_files(rows: DataFrame, path: str) -> None:
     """
     spark = rows.sparkSession
     new = rows.select(*HISTORY_COLUMNS)
+    if not files.exists(spark, path):
+        write_history(new, path)
+        return
     loaded = read_history(spark, path)
     touched = new.select("flow_day", "router").distinct()
     new_files = new.select("source_file").distinct()
