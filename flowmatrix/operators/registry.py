@@ -16,7 +16,6 @@ from flowmatrix.functions import (
     research_flag,
     strip_handle,
 )
-from flowmatrix.schemas import REGISTRY_COLUMNS
 
 PUBLIC_RANK = 0
 PRIVATE_RANK = 1
