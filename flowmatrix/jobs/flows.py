@@ -67,6 +67,22 @@ def approx_top_daily_pairs(spark: SparkSession, tables_dir: str,
                       F.col("ibyt").alias("est_ibyt"), "rank")
 
 
+def cut_traffic_share(spark: SparkSession, tables_dir: str, n: int = defaults.DAILY_TOP_N,
+                      root: str = defaults.CAPTURE_ROOT) -> DataFrame:
+    """Share of each ready router-day's bytes that the daily top-n cut discards.
+
+    Uses the rows the daily aggregation would use (the router's folder, ready
+    router-days, known AS numbers) whether or not the day is loaded yet, so
+    readers can see how far the report's totals are lower bounds.
+    """
+    t = tables(spark, tables_dir)
+    ready = cap.ready_days(cap.capture_catalog(t.capture_files, root))
+    rows = fl.in_used_folder(t.flow_records.join(ready, ["router", "flow_day"], "left_semi"),
+                             t.capture_files, root)
+    rows = rows.where(F.col("sas").isNotNull() & F.col("das").isNotNull())
+    return fl.cut_share(fl.merge_daily(rows), n)
+
+
 def capture_catalog(spark: SparkSession, tables_dir: str,
                     root: str = defaults.CAPTURE_ROOT) -> DataFrame:
     """Capture files of the folder each router uses, with router, day and slot."""
@@ -160,6 +176,27 @@ TOP_DAILY_PAIRS_SQL = f"""SELECT * FROM (
 WHERE rank <= 1000"""
 APPROX_TOP_DAILY_PAIRS_SQL = (f"SELECT flow_day, router, sas, das, ra, ibyt AS est_ibyt, rank "
                               f"FROM ({TOP_DAILY_PAIRS_SQL}) t")
+CUT_TRAFFIC_SHARE_SQL = f"""WITH {CATALOG_CTES},
+ready AS (SELECT DISTINCT router, flow_day FROM catalog WHERE slot = '0000'),
+merged AS (
+  SELECT f.flow_day, f.router, f.sas, f.das, f.ra, sum(f.ibyt) AS ibyt
+  FROM flow_records f JOIN folders fo ON fo.router = f.router
+  WHERE regexp_extract(f.capture_path, '^(.*)/[^/]*$', 1) = fo.folder
+    AND EXISTS (SELECT 1 FROM ready r WHERE r.router = f.router AND r.flow_day = f.flow_day)
+    AND f.sas IS NOT NULL AND f.das IS NOT NULL
+  GROUP BY f.flow_day, f.router, f.sas, f.das, f.ra
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY flow_day, router ORDER BY ibyt DESC, sas, das, ra) AS rank
+  FROM merged
+)
+SELECT flow_day, router, count(*) AS n_groups, count(*) FILTER (WHERE rank <= 1000) AS n_kept,
+       CAST(sum(ibyt) AS BIGINT) AS total_ibyt,
+       CAST(coalesce(sum(ibyt) FILTER (WHERE rank <= 1000), 0) AS BIGINT) AS kept_ibyt,
+       CAST(sum(ibyt) - coalesce(sum(ibyt) FILTER (WHERE rank <= 1000), 0) AS BIGINT) AS cut_ibyt,
+       CASE WHEN sum(ibyt) > 0
+            THEN (sum(ibyt) - coalesce(sum(ibyt) FILTER (WHERE rank <= 1000), 0)) / sum(ibyt) END
+         AS cut_share
+FROM ranked GROUP BY flow_day, router"""
 FILTERED_FLOWS_SQL = "SELECT * FROM flow_records WHERE pr = 'TCP' AND dp IN (443, 80)"
 SELECT_ROUTER_DAYS_SQL = ("SELECT * FROM flow_records "
                           "WHERE flow_day BETWEEN DATE '2026-02-27' AND DATE '2026-03-02'")

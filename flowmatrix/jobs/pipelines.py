@@ -69,8 +69,9 @@ def append_daily_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read_history().select(*DAILY_COLUMNS)
 
 
-def _loaded_store(spark: SparkSession, t: Tables, job: str,
-                  load_date: dt.date | str | None) -> st.TrafficStore:
+def loaded_store(spark: SparkSession, t: Tables, job: str,
+                 load_date: dt.date | str | None) -> st.TrafficStore:
+    """A new store holding every aggregate file once, its ledger extended by the new files."""
     store = new_store(spark, job)
     st.load_aggregate_files(store, t.flow_aggregates, load_date, restore_ledger=t.load_ledger)
     return store
@@ -80,7 +81,7 @@ def load_daily_aggregates(spark: SparkSession, tables_dir: str,
                           load_date: dt.date | str | None = None) -> DataFrame:
     """Load each new aggregate file once, record it, and rebuild the pair summary."""
     t = tables(spark, tables_dir)
-    store = _loaded_store(spark, t, "load", load_date)
+    store = loaded_store(spark, t, "load", load_date)
     return st.refresh_summary(store).select(*PAIR_COLUMNS)
 
 
@@ -88,7 +89,7 @@ def record_loads(spark: SparkSession, tables_dir: str,
                  load_date: dt.date | str = "2026-03-05") -> DataFrame:
     """The ledger after loading the unlisted aggregate files on ``load_date``."""
     t = tables(spark, tables_dir)
-    store = _loaded_store(spark, t, "ledger", load_date)
+    store = loaded_store(spark, t, "ledger", load_date)
     return store.read_ledger()
 
 
@@ -123,7 +124,7 @@ def write_daily_aggregate_files(spark: SparkSession, tables_dir: str) -> DataFra
 def publish_traffic_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the history, rebuild the summary and publish the matrix with its axis."""
     t = tables(spark, tables_dir)
-    store = _loaded_store(spark, t, "publish", None)
+    store = loaded_store(spark, t, "publish", None)
     dimension = st.publish_dimension(store, t.asn_public, t.asn_private)
     summary = st.refresh_summary(store)
     return st.publish_report(store, summary, dimension, t.pinned_labels).select(*MATRIX)
@@ -138,7 +139,7 @@ def write_axis_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _run(spark: SparkSession, t: Tables, job: str, requested: DataFrame, force: bool) -> DataFrame:
     """Aggregate the requested router-days, load them, rebuild summary and matrix once."""
-    store = _loaded_store(spark, t, job, None)
+    store = loaded_store(spark, t, job, None)
     dimension = st.publish_dimension(store, t.asn_public, t.asn_private)
     loaded = store.read_history().select("router", "flow_day").distinct()
     run = st.aggregate_router_days(store, t.flow_records, t.capture_files, loaded, requested, force)

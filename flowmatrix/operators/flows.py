@@ -88,6 +88,24 @@ def top_per_day(daily: DataFrame, n: int | None = defaults.DAILY_TOP_N,
     return ranked
 
 
+def cut_share(daily: DataFrame, n: int = defaults.DAILY_TOP_N) -> DataFrame:
+    """Per router-day: merged groups and bytes before and after the top-``n`` cut.
+
+    The totals are a plain partial aggregate and the kept side goes through
+    the pre-limited top-n window, so no task ever holds a whole router-day.
+    """
+    totals = daily.groupBy(*DAY_KEYS).agg(F.count(F.lit(1)).alias("n_groups"),
+                                          F.sum("ibyt").alias("total_ibyt"))
+    kept = top_per_day(daily, n).groupBy(*DAY_KEYS).agg(F.count(F.lit(1)).alias("n_kept"),
+                                                        F.sum("ibyt").alias("kept_ibyt"))
+    both = totals.join(kept, list(DAY_KEYS), "left")
+    cut = F.col("total_ibyt") - F.coalesce(F.col("kept_ibyt"), F.lit(0))
+    return both.select(
+        "flow_day", "router", "n_groups", F.coalesce("n_kept", F.lit(0)).alias("n_kept"),
+        "total_ibyt", F.coalesce("kept_ibyt", F.lit(0)).alias("kept_ibyt"), cut.alias("cut_ibyt"),
+        F.when(F.col("total_ibyt") > 0, cut / F.col("total_ibyt")).alias("cut_share"))
+
+
 def _flag(cond: Column) -> Column:
     return F.coalesce(cond, F.lit(False)).cast("long")
 

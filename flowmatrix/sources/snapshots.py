@@ -87,3 +87,25 @@ def read_asn_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in DIMENSION_SCHEMA.fields])
     return read_csv_snapshot(spark, path, schema)
+
+
+def read_asn_registry_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read an AS registry CSV (public or private list) by column name.
+
+    Needs ``as_number``, ``as_name``, ``country_code`` and ``research_flag``;
+    other columns are ignored and fields are never taken by position, so a
+    reordered file reads the same. ``line_no`` is the 1-based record order in
+    the file (later lines win when keys repeat); a registry file is one
+    unsplit CSV read in one task, so its record order is the file's order.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    schema = T.StructType([
+        T.StructField("as_number", T.LongType(), True),
+        T.StructField("as_name", T.StringType(), True),
+        T.StructField("country_code", T.StringType(), True),
+        T.StructField("research_flag", T.StringType(), True)])
+    rows = read_csv_snapshot(spark, path, schema).withColumn("_order", F.monotonically_increasing_id())
+    return rows.select(F.row_number().over(Window.orderBy("_order")).cast("long").alias("line_no"),
+                       "as_number", "as_name", "country_code", "research_flag")

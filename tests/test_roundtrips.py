@@ -17,7 +17,12 @@ from flowmatrix.session import run_folder
 from flowmatrix.sources import history as hs
 from flowmatrix.sources.aggregates import read_daily_csv, write_daily_csv
 from flowmatrix.sources.published import publish_matrix, read_matrix_files, read_published
-from flowmatrix.sources.snapshots import read_asn_snapshot, read_snapshot, replace_snapshot
+from flowmatrix.sources.snapshots import (
+    read_asn_registry_csv,
+    read_asn_snapshot,
+    read_snapshot,
+    replace_snapshot,
+)
 from tests.oracle import spark_rows
 
 TRICKY = ['Plain', 'Comma, Inc.', 'Say "hi"', ' padded ', 'Ünïcødé 東京', 'two\nlines', 'nan', '']
@@ -90,3 +95,15 @@ def test_loading_twice_equals_loading_once(spark, odd):
     assert store.read_ledger().count() == first
     lazy = pair_summary(store.read_history())
     assert spark_rows(lazy) == once
+
+
+def test_registry_csv_read_by_name(spark, tmp_path):
+    # a made-up registry file with reordered columns, an extra column and a repeated key
+    path = tmp_path / "registry.csv"
+    path.write_text('country_code,extra,as_name,research_flag,as_number\n'
+                    'AU,x,"ONE-AS - One, Inc.",N,64512\n'
+                    'NA,,Namib Net,Y,64513\n'
+                    ',,,N,64512\n', encoding="utf-8")
+    rows = [tuple(r) for r in read_asn_registry_csv(spark, str(path)).orderBy("line_no").collect()]
+    assert rows == [(1, 64512, "ONE-AS - One, Inc.", "AU", "N"), (2, 64513, "Namib Net", "NA", "Y"),
+                    (3, 64512, None, None, "N")]

@@ -23,6 +23,7 @@ CASES = [
     (FL.daily_pair_aggregates, FL.DAILY_PAIR_AGGREGATES_SQL),
     (FL.top_daily_pairs, FL.TOP_DAILY_PAIRS_SQL),
     (FL.approx_top_daily_pairs, FL.APPROX_TOP_DAILY_PAIRS_SQL),
+    (FL.cut_traffic_share, FL.CUT_TRAFFIC_SHARE_SQL),
     (FL.capture_catalog, FL.CAPTURE_CATALOG_SQL),
     (FL.ready_router_days, FL.READY_ROUTER_DAYS_SQL),
     (FL.pending_router_days, FL.PENDING_ROUTER_DAYS_SQL),
