@@ -140,15 +140,9 @@ def write_axis_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _run(spark: SparkSession, t: Tables, job: str, requested: DataFrame, force: bool) -> DataFrame:
     """Aggregate the requested router-days, load them, rebuild summary and matrix once."""
     store = loaded_store(spark, t, job, None)
-    dimension = st.publish_dimension(store, t.asn_public, t.asn_private)
-    loaded = store.read_history().select("router", "flow_day").distinct()
-    run = st.aggregate_router_days(store, t.flow_records, t.capture_files, loaded, requested, force)
-    new_rows = st.written_aggregates(store, run.done)
-    hs.load_files(new_rows.select(*DAILY_COLUMNS, "source_file"), store.history)
-    hs.append_ledger(spark, store.ledger,
-                     new_rows.select(F.col("source_file").alias("filename")).distinct())
-    summary = st.refresh_summary(store)
-    return st.publish_report(store, summary, dimension, t.pinned_labels).select(*MATRIX)
+    matrix = st.process_router_days(store, t.flow_records, t.capture_files, t.asn_public,
+                                    t.asn_private, t.pinned_labels, requested, force)
+    return matrix.select(*MATRIX)
 
 
 def run_router_day(spark: SparkSession, tables_dir: str, day: dt.date | str = "2026-02-28",

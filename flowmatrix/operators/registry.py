@@ -2,7 +2,7 @@
 
 The registry is small next to the flows (one row per AS number), but every
 step here is still a distributed aggregation so it never passes through
-the driver.
+Spark's driver.
 """
 
 from __future__ import annotations

@@ -191,3 +191,27 @@ def written_aggregates(store: TrafficStore, done: DataFrame) -> DataFrame:
     files = read_daily_csv(store.spark, store.aggregates).withColumn(
         "source_file", F.col("_metadata.file_path"))
     return files.join(done, ["router", "flow_day"], "left_semi")
+
+
+def process_router_days(store: TrafficStore, flows: DataFrame, listing: DataFrame,
+                        public: DataFrame, private: DataFrame | None, pinned: DataFrame,
+                        requested: DataFrame, force: bool = False,
+                        n: int = defaults.DAILY_TOP_N) -> DataFrame:
+    """Take requested router-days from raw flows to a republished matrix.
+
+    Rebuilds the dimension, aggregates every ready router-day not yet in the
+    history (all of them with ``force``), writes their aggregate files, loads
+    them and records them in the ledger, then rebuilds the summary and the
+    matrix once. Router-days already loaded are skipped, so running a day
+    twice, or restarting a stopped month, changes nothing.
+    """
+    spark = store.spark
+    dimension = publish_dimension(store, public, private)
+    loaded = store.read_history().select("router", "flow_day").distinct()
+    run = aggregate_router_days(store, flows, listing, loaded, requested, force, n)
+    new_rows = written_aggregates(store, run.done)
+    hs.load_files(new_rows.select(*DAILY_COLUMNS, "source_file"), store.history)
+    hs.append_ledger(spark, store.ledger,
+                     new_rows.select(F.col("source_file").alias("filename")).distinct())
+    summary = refresh_summary(store)
+    return publish_report(store, summary, dimension, pinned)
