@@ -83,6 +83,14 @@ def cut_traffic_share(spark: SparkSession, tables_dir: str, n: int = defaults.DA
     return fl.cut_share(fl.merge_daily(rows), n)
 
 
+def unready_router_day_traffic(spark: SparkSession, tables_dir: str,
+                               root: str = defaults.CAPTURE_ROOT) -> DataFrame:
+    """Raw rows and bytes sitting in router-days without their first capture file."""
+    t = tables(spark, tables_dir)
+    ready = cap.ready_days(cap.capture_catalog(t.capture_files, root))
+    return fl.unready_traffic(t.flow_records, ready, t.capture_files, root)
+
+
 def capture_catalog(spark: SparkSession, tables_dir: str,
                     root: str = defaults.CAPTURE_ROOT) -> DataFrame:
     """Capture files of the folder each router uses, with router, day and slot."""
@@ -197,6 +205,15 @@ SELECT flow_day, router, count(*) AS n_groups, count(*) FILTER (WHERE rank <= 10
             THEN (sum(ibyt) - coalesce(sum(ibyt) FILTER (WHERE rank <= 1000), 0)) / sum(ibyt) END
          AS cut_share
 FROM ranked GROUP BY flow_day, router"""
+UNREADY_ROUTER_DAY_TRAFFIC_SQL = f"""WITH {CATALOG_CTES},
+ready AS (SELECT DISTINCT router, flow_day FROM catalog WHERE slot = '0000')
+SELECT f.flow_day, f.router, count(*) AS n_rows,
+       count(*) FILTER (WHERE regexp_extract(f.capture_path, '^(.*)/[^/]*$', 1)
+                              = coalesce(fo.folder, '/srv/netflow/' || f.router)) AS n_used_folder,
+       CAST(sum(f.ibyt) AS BIGINT) AS total_ibyt
+FROM flow_records f LEFT JOIN folders fo ON fo.router = f.router
+WHERE NOT EXISTS (SELECT 1 FROM ready r WHERE r.router = f.router AND r.flow_day = f.flow_day)
+GROUP BY f.flow_day, f.router"""
 FILTERED_FLOWS_SQL = "SELECT * FROM flow_records WHERE pr = 'TCP' AND dp IN (443, 80)"
 SELECT_ROUTER_DAYS_SQL = ("SELECT * FROM flow_records "
                           "WHERE flow_day BETWEEN DATE '2026-02-27' AND DATE '2026-03-02'")

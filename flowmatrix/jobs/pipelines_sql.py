@@ -47,8 +47,8 @@ used_flows AS (
 def _with_new_days(day_filter: str) -> str:
     return report_ctes(
         extra_ctes=daily_ctes(day_filter),
-        history_source=("(SELECT sas, das, ibyt, router, flow_day FROM history "
-                        "UNION ALL SELECT sas, das, ibyt, router, flow_day FROM ranked)"))
+        history_source=("(SELECT sas, das, ibyt, router, flow_day, ra FROM history "
+                        "UNION ALL SELECT sas, das, ibyt, router, flow_day, ra FROM ranked)"))
 
 
 BUILD_ASN_DIMENSION_SQL = ASN_DIMENSION_SQL

@@ -137,6 +137,11 @@ def router_traffic_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _split_report(spark, tables_dir, "router")
 
 
+def exporter_traffic_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One matrix per exporter address, each with its own axis, to compare a router's exporters."""
+    return _split_report(spark, tables_dir, "ra")
+
+
 def daily_traffic_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One matrix per day of the history, each with its own axis."""
     return _split_report(spark, tables_dir, "flow_day")

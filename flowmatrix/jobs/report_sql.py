@@ -73,7 +73,7 @@ def report_ctes(key: str | None = None, history_filter: str = "TRUE",
                     "UNION ALL SELECT g, dst AS src, src AS dst, ibyt FROM placed")
     extra = f"{extra_ctes}," if extra_ctes else ""
     return f"""{DIMENSION_CTES}, {HISTORY_CTES}, {extra}
-report_history AS (SELECT sas, das, ibyt, router, flow_day FROM {history_source}),
+report_history AS (SELECT sas, das, ibyt, router, flow_day, ra FROM {history_source}),
 hist AS (SELECT {g} AS g, * FROM report_history WHERE {key_filter}{history_filter}),
 groups AS ({groups}),
 pairs AS (
@@ -161,6 +161,7 @@ RESEARCH_TRAFFIC_MATRIX_SQL = f"WITH {report_ctes(cell_filter=RESEARCH_PAIRS)} S
 HOME_COUNTRIES_MATRIX_SQL = f"WITH {report_ctes(cell_filter=HOME_PAIRS)} SELECT {MATRIX_COLS} FROM matrix"
 DATE_RANGE_MATRIX_SQL = f"WITH {report_ctes(history_filter=EXAMPLE_RANGE)} SELECT {MATRIX_COLS} FROM matrix"
 ROUTER_TRAFFIC_MATRICES_SQL = f"WITH {report_ctes(key='router')} SELECT g AS router, {MATRIX_COLS} FROM matrix"
+EXPORTER_TRAFFIC_MATRICES_SQL = f"WITH {report_ctes(key='ra')} SELECT g AS ra, {MATRIX_COLS} FROM matrix"
 DAILY_TRAFFIC_MATRICES_SQL = f"WITH {report_ctes(key='flow_day')} SELECT g AS flow_day, {MATRIX_COLS} FROM matrix"
 
 

@@ -106,6 +106,24 @@ def cut_share(daily: DataFrame, n: int = defaults.DAILY_TOP_N) -> DataFrame:
         F.when(F.col("total_ibyt") > 0, cut / F.col("total_ibyt")).alias("cut_share"))
 
 
+def unready_traffic(flows: DataFrame, ready: DataFrame, listing: DataFrame,
+                    root: str = defaults.CAPTURE_ROOT) -> DataFrame:
+    """Raw rows and bytes of router-days that lack their first capture file.
+
+    The daily aggregation never loads these router-days; ``n_used_folder``
+    counts the rows that would have counted had the day been ready.
+    """
+    folders = router_folders(listing, root).withColumnRenamed("router", "_r")
+    waiting = flows.join(ready, ["router", "flow_day"], "left_anti")
+    flagged = waiting.join(folders, waiting.router == folders._r, "left").withColumn(
+        "_used", _flag(folder_of("capture_path") == F.coalesce(
+            F.col("folder"), F.concat(F.lit(root.rstrip("/") + "/"), F.col("router")))))
+    return (flagged.groupBy(*DAY_KEYS)
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("_used").alias("n_used_folder"),
+                 F.sum("ibyt").alias("total_ibyt"))
+            .select("flow_day", "router", "n_rows", "n_used_folder", "total_ibyt"))
+
+
 def _flag(cond: Column) -> Column:
     return F.coalesce(cond, F.lit(False)).cast("long")
 

@@ -24,6 +24,7 @@ CASES = [
     (FL.top_daily_pairs, FL.TOP_DAILY_PAIRS_SQL),
     (FL.approx_top_daily_pairs, FL.APPROX_TOP_DAILY_PAIRS_SQL),
     (FL.cut_traffic_share, FL.CUT_TRAFFIC_SHARE_SQL),
+    (FL.unready_router_day_traffic, FL.UNREADY_ROUTER_DAY_TRAFFIC_SQL),
     (FL.capture_catalog, FL.CAPTURE_CATALOG_SQL),
     (FL.ready_router_days, FL.READY_ROUTER_DAYS_SQL),
     (FL.pending_router_days, FL.PENDING_ROUTER_DAYS_SQL),
