@@ -11,7 +11,6 @@ one-row total, or a fixed-size lookup table.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -95,12 +94,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def local_path(path: str) -> str:
-    """Strip a file: scheme so a path can be opened by Python on this machine."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -53,22 +53,6 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     fs.rename(tmp, jpath)
 
 
-def read_text_file(spark: SparkSession, path: str) -> str:
-    fs, jpath = _fs(spark, path)
-    stream = fs.open(jpath)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def rename_single_part(spark: SparkSession, folder: str, target: str, suffix: str) -> str:
     """Move the one ``part-*`` file Spark wrote into ``folder`` to ``target``."""
     fs, jfolder = _fs(spark, folder)

@@ -15,7 +15,8 @@ from flowmatrix.operators.pairs import pair_summary
 from flowmatrix.plans import store as st
 from flowmatrix.session import run_folder
 from flowmatrix.sources import history as hs
-from flowmatrix.sources.aggregates import read_daily_csv, write_daily_csv
+from flowmatrix.schemas import CAPTURE_COLUMNS
+from flowmatrix.sources.aggregates import read_aggregate_csv_files, read_daily_csv, write_daily_csv
 from flowmatrix.sources.published import publish_matrix, read_matrix_files, read_published
 from flowmatrix.sources.snapshots import (
     read_asn_registry_csv,
@@ -107,3 +108,22 @@ def test_registry_csv_read_by_name(spark, tmp_path):
     rows = [tuple(r) for r in read_asn_registry_csv(spark, str(path)).orderBy("line_no").collect()]
     assert rows == [(1, 64512, "ONE-AS - One, Inc.", "AU", "N"), (2, 64513, "Namib Net", "NA", "Y"),
                     (3, 64512, None, None, "N")]
+
+
+def test_aggregate_files_named_by_router_and_day(spark, tmp_path):
+    # made-up aggregate files in the capture tool's naming; the router name holds dots
+    folder = tmp_path / "data"
+    folder.mkdir()
+    header = ",".join(CAPTURE_COLUMNS)
+    row = {c: "" for c in CAPTURE_COLUMNS}
+    row.update(ts="2026-02-01T00:00:00.000000Z", te="2026-02-01T23:59:59.000000Z", td="86399.0",
+               ipkt="   7", ibyt="1400", opkt="0", obyt="0", sas="64512", das="4200000001",
+               ra="192.0.2.1", exid="3")
+    line = ",".join(row[c] for c in CAPTURE_COLUMNS)
+    (folder / "aggregated_netflow.pe0.akl.net.20260201.csv").write_text(header + "\n" + line + "\n")
+    (folder / "aggregated_netflow.bdr1.20260202.csv").write_text(header + "\n" + line + "\n" + line + "\n")
+    rows = read_aggregate_csv_files(spark, str(folder)).collect()
+    got = sorted((r.router, str(r.flow_day), r.ipkt, r.ibyt) for r in rows)
+    assert got == [("bdr1", "2026-02-02", 7, 1400), ("bdr1", "2026-02-02", 7, 1400),
+                   ("pe0.akl.net", "2026-02-01", 7, 1400)]
+    assert all(r.source_file.endswith(".csv") and r.sa is None for r in rows)
