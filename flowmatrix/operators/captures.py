@@ -123,8 +123,12 @@ def pending_days(ready: DataFrame, history_days: DataFrame) -> DataFrame:
 
 
 def slot_start(path: Column | str, root: str = defaults.CAPTURE_ROOT) -> Column:
-    """Start time of the capture slot named in a capture file path."""
+    """Start time of the capture slot named in a capture file path.
+
+    File names are UTC, so the time is parsed with an explicit UTC offset
+    and does not depend on the session time zone.
+    """
     c = F.col(path) if isinstance(path, str) else path
     pattern = _capture_pattern(root)
-    digits = F.concat(F.regexp_extract(c, pattern, 3), F.regexp_extract(c, pattern, 4))
-    return F.try_to_timestamp(digits, F.lit("yyyyMMddHHmm"))
+    digits = F.concat(F.regexp_extract(c, pattern, 3), F.regexp_extract(c, pattern, 4), F.lit("+0000"))
+    return F.try_to_timestamp(digits, F.lit("yyyyMMddHHmmZ"))

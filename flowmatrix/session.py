@@ -29,7 +29,9 @@ def build_session(app_name: str = "flowmatrix", master: str | None = None,
     names, timestamps are UTC), adaptive execution with skew-join handling,
     and no web UI. The runtime broadcast threshold is raised to 64 MB so a
     full AS registry (about 120,000 rows, 10-15 MB) is still broadcast once
-    its size has been measured; larger sides keep the sort-merge join. On a cluster the master and sizing come from spark-submit.
+    its size has been measured; larger sides keep the sort-merge join. The
+    window-group-limit threshold is raised so daily cuts up to 10,000 rows
+    are still pre-limited in every task before their shuffle. On a cluster the master and sizing come from spark-submit.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -42,6 +44,7 @@ def build_session(app_name: str = "flowmatrix", master: str | None = None,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "64MB")
+        .config("spark.sql.optimizer.windowGroupLimitThreshold", "10000")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if shuffle_partitions:
