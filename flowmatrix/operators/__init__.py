@@ -1,0 +1 @@
+"""DataFrame -> DataFrame steps: registry, captures, flows, pairs, institutions, matrix, ordering."""

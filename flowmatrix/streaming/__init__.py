@@ -1,0 +1 @@
+"""Structured Streaming ingestion of aggregate files and raw flow files."""
