@@ -179,8 +179,10 @@ def ordered_chords(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def focus_institution(spark: SparkSession, tables_dir: str, idx: int = 0) -> DataFrame:
     """Two-way pairs touching one institution (by default the first on the axis)."""
-    axis = institution_axis(spark, tables_dir)
-    return mx.focus(reciprocal_pairs(spark, tables_dir), axis.where(F.col("idx") == idx))
+    rep = report(tables(spark, tables_dir))
+    axis = rep.output("axis")
+    chords = mx.reciprocal_pairs(rep.output("matrix").select(*MATRIX))
+    return mx.focus(chords, axis.where(F.col("idx") == idx))
 
 
 def ranked_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
