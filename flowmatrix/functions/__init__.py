@@ -10,10 +10,11 @@ from flowmatrix.functions.names import (
     research_flag,
     strip_handle,
 )
+from flowmatrix.functions.classes import country_class
 from flowmatrix.functions.volumes import format_volume, scale_sampled
 
 __all__ = [
-    "country_part", "format_volume", "home_first_key", "institution_label",
+    "country_class", "country_part", "format_volume", "home_first_key", "institution_label",
     "label_country", "label_name", "name_or_missing", "research_flag",
     "scale_sampled", "strip_handle",
 ]

@@ -11,6 +11,7 @@ import json
 from pyspark.sql import functions as F
 
 from flowmatrix.functions import (
+    country_class,
     format_volume,
     home_first_key,
     institution_label,
@@ -76,6 +77,13 @@ def test_label_parts_and_home_key(spark):
         ("zz", "All Other", "bb:zz"), ("__", "X", "bb:__"), ("nz", "Ōtākou", "aa:nz"), ("AU", "Upper", "aa:AU")]
 
 
+def test_country_class_map_with_default(spark):
+    df = spark.createDataFrame([("au",), ("zz",), ("AU",), (None,)], "cc string")
+    classes = {"au": "home", "nz": "partner", "zz": "catch_all"}
+    got = [r.k for r in df.select(country_class("cc", classes).alias("k")).collect()]
+    assert got == ["home", "catch_all", "other", "other"]
+
+
 def test_month_days_follow_the_calendar(spark):
     routers = spark.createDataFrame([("r.1",)], "router string")
     for month, n in (("201801", 31), ("201802", 28), ("202002", 29), ("202603", 31)):
