@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowmatrix import defaults
+from flowmatrix.session import bounded_side
 
 
 def _capture_pattern(root: str) -> str:
@@ -74,7 +75,7 @@ def capture_catalog(listing: DataFrame, root: str = defaults.CAPTURE_ROOT) -> Da
         "path", p["router"].alias("router"), p["flow_day"].alias("flow_day"),
         p["slot"].alias("slot"), F.col("size_bytes").cast("long").alias("size_bytes"),
         "modified_at", folder_of("path").alias("_folder"))
-    folders = router_folders(listing, root)
+    folders = bounded_side(router_folders(listing, root))
     return (files.join(folders, (files.router == folders.router) & (files._folder == folders.folder),
                        "left_semi")
             .drop("_folder"))

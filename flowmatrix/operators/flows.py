@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from flowmatrix import defaults
 from flowmatrix.operators.captures import folder_of, router_folders, slot_start
 from flowmatrix.schemas import COUNTERS
+from flowmatrix.session import bounded_side
 
 DAY_KEYS = ("flow_day", "router")
 GROUP_KEYS = ("flow_day", "router", "sas", "das", "ra")
@@ -53,7 +54,7 @@ def select_router_days(flows: DataFrame, routers: Iterable[str] | None,
 def in_used_folder(flows: DataFrame, listing: DataFrame,
                    root: str = defaults.CAPTURE_ROOT) -> DataFrame:
     """Rows whose capture file lies directly in the folder its router uses."""
-    folders = router_folders(listing, root)
+    folders = bounded_side(router_folders(listing, root))
     return flows.join(folders, (flows.router == folders.router)
                       & (folder_of(flows.capture_path) == folders.folder), "left_semi")
 
@@ -113,8 +114,8 @@ def unready_traffic(flows: DataFrame, ready: DataFrame, listing: DataFrame,
     The daily aggregation never loads these router-days; ``n_used_folder``
     counts the rows that would have counted had the day been ready.
     """
-    folders = router_folders(listing, root).withColumnRenamed("router", "_r")
-    waiting = flows.join(ready, ["router", "flow_day"], "left_anti")
+    folders = bounded_side(router_folders(listing, root).withColumnRenamed("router", "_r"))
+    waiting = flows.join(bounded_side(ready), ["router", "flow_day"], "left_anti")
     flagged = waiting.join(folders, waiting.router == folders._r, "left").withColumn(
         "_used", _flag(folder_of("capture_path") == F.coalesce(
             F.col("folder"), F.concat(F.lit(root.rstrip("/") + "/"), F.col("router")))))
@@ -131,7 +132,7 @@ def _flag(cond: Column) -> Column:
 def with_dirt_flags(flows: DataFrame, listing: DataFrame,
                     root: str = defaults.CAPTURE_ROOT) -> DataFrame:
     """Flow rows with one 0/1 column per kind of dirt counted by the quality report."""
-    folders = router_folders(listing, root).withColumnRenamed("router", "_r")
+    folders = bounded_side(router_folders(listing, root).withColumnRenamed("router", "_r"))
     joined = flows.join(folders, flows.router == folders._r, "left")
     default_folder = F.concat(F.lit(root.rstrip("/") + "/"), F.col("router"))
     used = F.coalesce(F.col("folder"), default_folder)

@@ -30,7 +30,7 @@ from flowmatrix.operators.pairs import distinct_file_rows, pair_summary, unloade
 from flowmatrix.operators.registry import build_dimension
 from flowmatrix.plans.report import TrafficReport
 from flowmatrix.schemas import DAILY_COLUMNS
-from flowmatrix.session import cut_lineage
+from flowmatrix.session import bounded_side, cut_lineage
 from flowmatrix.sources import history as hs
 from flowmatrix.sources.aggregates import read_daily_csv, write_daily_csv
 from flowmatrix.sources.published import publish_matrix
@@ -175,7 +175,8 @@ def aggregate_router_days(store: TrafficStore, flows: DataFrame, listing: DataFr
         todo = todo.join(loaded_days.select("router", "flow_day").distinct(),
                          ["router", "flow_day"], "left_anti")
     todo = cut_lineage(todo)
-    selected = fl.in_used_folder(flows.join(todo, ["router", "flow_day"], "left_semi"), listing, root)
+    selected = fl.in_used_folder(flows.join(bounded_side(todo), ["router", "flow_day"], "left_semi"),
+                                 listing, root)
     null_as = F.col("sas").isNull() | F.col("das").isNull()
     left_out = selected.where(null_as).groupBy("flow_day", "router").agg(
         F.count(F.lit(1)).alias("rows_left_out"))
@@ -190,7 +191,7 @@ def written_aggregates(store: TrafficStore, done: DataFrame) -> DataFrame:
     """Rows of the aggregate files written for ``done`` router-days, with their file path."""
     files = read_daily_csv(store.spark, store.aggregates).withColumn(
         "source_file", F.col("_metadata.file_path"))
-    return files.join(done, ["router", "flow_day"], "left_semi")
+    return files.join(bounded_side(done), ["router", "flow_day"], "left_semi")
 
 
 def process_router_days(store: TrafficStore, flows: DataFrame, listing: DataFrame,

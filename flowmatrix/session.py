@@ -6,7 +6,8 @@ side's real size once its stage has run and broadcasts it only below
 ``spark.sql.adaptive.autoBroadcastJoinThreshold``, keeping the sort-merge
 join otherwise. Explicit broadcasts are reserved for sides whose size is
 bounded by construction: an axis of at most pinned + top-n + 1 labels, a
-one-row total, or a fixed-size lookup table.
+one-row total, a fixed-size lookup table, and one row per router or per
+requested router-day when joined with the flow tables (see bounded_side).
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -89,6 +91,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(folder)
 
 
+def bounded_side(df: DataFrame) -> DataFrame:
+    """Broadcast a join side whose size is bounded by construction.
+
+    Used for one row per router, or per requested router-day (routers ×
+    days of the request), when joined with the flow tables: such a side is
+    thousands of rows at most, and broadcasting it keeps the flows from
+    being shuffled, which adaptive execution could only avoid after the
+    flows' shuffle had already been written.
+    """
+    return F.broadcast(df)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame reused by several branches of a plan.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowmatrix.schemas import LEDGER_SCHEMA
-from flowmatrix.session import cut_lineage
+from flowmatrix.session import bounded_side, cut_lineage
 from flowmatrix.sources import files
 
 HISTORY_SCHEMA = T.StructType([
@@ -77,7 +77,7 @@ def load_files(rows: DataFrame, path: str) -> None:
     loaded = read_history(spark, path)
     touched = new.select("flow_day", "router").distinct()
     new_files = new.select("source_file").distinct()
-    kept = (loaded.join(touched, ["flow_day", "router"], "left_semi")
+    kept = (loaded.join(bounded_side(touched), ["flow_day", "router"], "left_semi")
             .join(new_files, loaded.source_file.eqNullSafe(new_files.source_file), "left_anti"))
     merged = cut_lineage(new.unionByName(kept))
     write_history(merged, path)
