@@ -77,7 +77,10 @@ def load_files(rows: DataFrame, path: str) -> None:
     loaded = read_history(spark, path)
     touched = new.select("flow_day", "router").distinct()
     new_files = new.select("source_file").distinct()
-    kept = (loaded.join(bounded_side(touched), ["flow_day", "router"], "left_semi")
+    # null-safe: files whose name gives no router or day share the null partition
+    same_day = (loaded.flow_day.eqNullSafe(touched.flow_day)
+                & loaded.router.eqNullSafe(touched.router))
+    kept = (loaded.join(bounded_side(touched), same_day, "left_semi")
             .join(new_files, loaded.source_file.eqNullSafe(new_files.source_file), "left_anti"))
     merged = cut_lineage(new.unionByName(kept))
     write_history(merged, path)

@@ -127,3 +127,21 @@ def test_aggregate_files_named_by_router_and_day(spark, tmp_path):
     assert got == [("bdr1", "2026-02-02", 7, 1400), ("bdr1", "2026-02-02", 7, 1400),
                    ("pe0.akl.net", "2026-02-01", 7, 1400)]
     assert all(r.source_file.endswith(".csv") and r.sa is None for r in rows)
+
+
+def test_files_without_router_or_day_keep_each_other(spark):
+    # made-up aggregate rows: two files whose names encode no router or day
+    rows = spark.createDataFrame(
+        [(1, 2, "e", 10, "odd/name-a.csv"), (3, 4, "e", 20, "odd/name-b.csv")],
+        "sas long, das long, ra string, ibyt long, source_file string")
+    for c in ("ts", "te"):
+        rows = rows.withColumn(c, F.lit(None).cast("timestamp"))
+    for c in ("ipkt", "opkt", "obyt"):
+        rows = rows.withColumn(c, F.lit(0).cast("long"))
+    rows = rows.withColumn("flow_day", F.lit(None).cast("date")).withColumn("router", F.lit(None).cast("string"))
+    path = run_folder(spark, "test-null-partition") + "/history"
+    hs.load_files(rows.where("source_file = 'odd/name-a.csv'"), path)
+    hs.load_files(rows.where("source_file = 'odd/name-b.csv'"), path)
+    hs.load_files(rows.where("source_file = 'odd/name-b.csv'"), path)   # a retry of the second file
+    got = sorted((r.source_file, r.ibyt) for r in hs.read_history(spark, path).collect())
+    assert got == [("odd/name-a.csv", 10), ("odd/name-b.csv", 20)]
