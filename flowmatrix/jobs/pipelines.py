@@ -32,6 +32,7 @@ MATRIX = ("src_idx", "dst_idx", "src", "dst", "bytes")
 
 
 def new_store(spark: SparkSession, job: str) -> st.TrafficStore:
+    """An empty store in a new run folder of the shared checkpoint folder."""
     return st.TrafficStore(spark, run_folder(spark, job))
 
 
