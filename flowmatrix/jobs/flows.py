@@ -235,8 +235,8 @@ SELECT f.flow_day, f.router, count(*) AS n_rows,
        count(*) FILTER (WHERE sas = 0 OR das = 0) AS n_zero_as,
        count(*) FILTER (WHERE te < ts) AS n_te_before_ts,
        count(*) FILTER (WHERE te < strptime(regexp_extract(capture_path, '{_CAPTURE_RE}', 3)
-                                            || regexp_extract(capture_path, '{_CAPTURE_RE}', 4),
-                                            '%Y%m%d%H%M')::TIMESTAMPTZ) AS n_late,
+                                            || regexp_extract(capture_path, '{_CAPTURE_RE}', 4)
+                                            || '+0000', '%Y%m%d%H%M%z')) AS n_late,
        count(*) FILTER (WHERE regexp_extract(capture_path, '^(.*)/[^/]*$', 1) <> used_folder) AS n_other_folder
 FROM flagged f JOIN distinct_rows d ON d.flow_day = f.flow_day AND d.router = f.router
 GROUP BY f.flow_day, f.router"""
