@@ -32,11 +32,20 @@ def unloaded_aggregate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pr.unloaded_files(t.flow_aggregates, t.load_ledger)
 
 
-def ordered_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The pair summary heaviest first, with a stable 1-based position."""
+def ordered_pairs(spark: SparkSession, tables_dir: str, by: str = "bytes") -> DataFrame:
+    """The pair summary with a stable 1-based position.
+
+    ``by="bytes"``: heaviest first, ties by sas then das; ``by="key"``: by sas
+    then das. Null AS numbers and null bytes sort last.
+    """
     summary = pair_summary(spark, tables_dir)
-    order = [F.col("ibyt").desc_nulls_last(), F.col("sas").asc_nulls_last(),
-             F.col("das").asc_nulls_last()]
+    keys = [F.col("sas").asc_nulls_last(), F.col("das").asc_nulls_last()]
+    if by == "bytes":
+        order = [F.col("ibyt").desc_nulls_last(), *keys]
+    elif by == "key":
+        order = keys
+    else:
+        raise ValueError("by must be 'bytes' or 'key'")
     return global_positions(summary, order).select("pos", *PAIR_COLUMNS)
 
 
@@ -83,6 +92,8 @@ UNLOADED_AGGREGATE_FILES_SQL = ("SELECT DISTINCT source_file AS filename FROM fl
                                 "WHERE source_file NOT IN (SELECT filename FROM load_ledger)")
 ORDERED_PAIRS_SQL = (f"{_H} SELECT row_number() OVER (ORDER BY ibyt DESC NULLS LAST, sas ASC NULLS LAST, "
                      "das ASC NULLS LAST) AS pos, * FROM all_pairs")
+ORDERED_PAIRS_BY_KEY_SQL = (f"{_H} SELECT row_number() OVER (ORDER BY sas ASC NULLS LAST, "
+                            "das ASC NULLS LAST) AS pos, * FROM all_pairs")
 PAIR_BYTES_LOOKUP_SQL = (f"{_H} SELECT CAST(4200000015 AS BIGINT) AS src_as, CAST(4200000001 AS BIGINT) "
                          "AS dst_as, CAST(coalesce(sum(ibyt), 0) AS BIGINT) AS bytes FROM all_pairs "
                          "WHERE sas = 4200000015 AND das = 4200000001")

@@ -47,3 +47,7 @@ CASES = [
 def test_job_matches_reference_sql(spark, request, folder, job, sql):
     tables_dir = request.getfixturevalue(folder)
     assert_same(job(spark, tables_dir), tables_dir, sql)
+
+
+def test_ordered_pairs_by_key(spark, odd):
+    assert_same(PR.ordered_pairs(spark, odd, by="key"), odd, PR.ORDERED_PAIRS_BY_KEY_SQL)
