@@ -130,14 +130,14 @@ def publish_report(store: TrafficStore, pairs: DataFrame, dimension: DataFrame,
                    pinned: DataFrame, **options) -> DataFrame:
     """Build the matrix, publish matrix.json with institutions.csv, return the matrix.
 
-    The matrix (N² ≤ 3,136 rows) is materialised once, and the published
-    axis is read from it, so the two files always describe the same matrix.
+    The matrix (N² ≤ 3,136 rows) is materialised once and built from the
+    report's materialised axis; both files are written from those two, so
+    they always describe the same matrix.
     """
     options.setdefault("materialize_pairs", False)
     report = TrafficReport(pairs, dimension, pinned, **options)
     matrix = cut_lineage(report.output("matrix").select("src_idx", "dst_idx", "src", "dst", "bytes"))
-    axis = matrix.select(F.col("src_idx").alias("idx"), F.col("src").alias("label")).distinct()
-    publish_matrix(matrix, axis, store.path("published"))
+    publish_matrix(matrix, report.output("axis").select("idx", "label"), store.path("published"))
     return matrix
 
 
