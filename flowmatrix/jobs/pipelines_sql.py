@@ -75,3 +75,12 @@ EXAMPLE_DAY = "f.flow_day = DATE '2026-02-28'"
 EXAMPLE_MONTH = "f.flow_day BETWEEN DATE '2026-03-01' AND DATE '2026-03-31'"
 RUN_ROUTER_DAY_SQL = f"WITH {_with_new_days(EXAMPLE_DAY)} SELECT {MATRIX_COLS} FROM matrix"
 RUN_MONTH_SQL = f"WITH {_with_new_days(EXAMPLE_MONTH)} SELECT {MATRIX_COLS} FROM matrix"
+
+ROWS_LEFT_OUT_SQL = f"""WITH {CATALOG_CTES},
+ready AS (SELECT DISTINCT router, flow_day FROM catalog WHERE slot = '0000')
+SELECT f.flow_day, f.router, count(*) AS rows_left_out
+FROM flow_records f JOIN folders fo ON fo.router = f.router
+WHERE regexp_extract(f.capture_path, '^(.*)/[^/]*$', 1) = fo.folder
+  AND EXISTS (SELECT 1 FROM ready r WHERE r.router = f.router AND r.flow_day = f.flow_day)
+  AND (f.sas IS NULL OR f.das IS NULL)
+GROUP BY f.flow_day, f.router"""

@@ -74,13 +74,14 @@ def merge_daily(flows: DataFrame, count_records: bool = False) -> DataFrame:
 
 
 def top_per_day(daily: DataFrame, n: int | None = defaults.DAILY_TOP_N,
-                by: str = "ibyt") -> DataFrame:
+                by: str = "ibyt", extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Keep the ``n`` heaviest rows of each router-day, with a 1-based ``rank``.
 
     Ordered by ``by`` descending, ties by sas, das, ra ascending with null AS
-    numbers last. ``n=None`` keeps every row (ranked).
+    numbers last. ``n=None`` keeps every row (ranked). ``extra_keys`` split a
+    router-day into separately ranked parts.
     """
-    order = Window.partitionBy(*DAY_KEYS).orderBy(
+    order = Window.partitionBy(*DAY_KEYS, *extra_keys).orderBy(
         F.col(by).desc_nulls_last(), F.col("sas").asc_nulls_last(),
         F.col("das").asc_nulls_last(), F.col("ra").asc_nulls_last())
     ranked = daily.withColumn("rank", F.row_number().over(order))

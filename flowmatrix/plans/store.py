@@ -177,10 +177,20 @@ def aggregate_router_days(store: TrafficStore, flows: DataFrame, listing: DataFr
     todo = cut_lineage(todo)
     selected = fl.in_used_folder(flows.join(bounded_side(todo), ["router", "flow_day"], "left_semi"),
                                  listing, root)
-    null_as = F.col("sas").isNull() | F.col("das").isNull()
-    left_out = selected.where(null_as).groupBy("flow_day", "router").agg(
-        F.count(F.lit(1)).alias("rows_left_out"))
-    daily = cut_lineage(fl.top_per_day(fl.merge_daily(selected.where(~null_as)), n))
+    # One pass over the flows: every row with an unknown AS of a router-day
+    # is folded into a single marked group, ranked apart from the others, so
+    # the merge yields both the cut aggregates and the left-out row counts.
+    unknown = F.col("sas").isNull() | F.col("das").isNull()
+    marked = selected.select(
+        "flow_day", "router", "ts", "te", *fl.COUNTERS, unknown.alias("_unknown"),
+        *[F.when(unknown, F.lit(None)).otherwise(F.col(c)).alias(c) for c in ("sas", "das", "ra")])
+    merged = (marked.groupBy(*fl.GROUP_KEYS, "_unknown")
+              .agg(F.min("ts").alias("ts"), F.max("te").alias("te"),
+                   *[F.sum(c).alias(c) for c in fl.COUNTERS], F.count(F.lit(1)).alias("_rows")))
+    both = cut_lineage(fl.top_per_day(merged, n, extra_keys=("_unknown",)))
+    left_out = both.where(F.col("_unknown")).select(
+        "flow_day", "router", F.col("_rows").alias("rows_left_out"))
+    daily = cut_lineage(both.where(~F.col("_unknown")).drop("_unknown", "_rows"))
     write_daily_csv(daily, store.aggregates)
     missing.write.mode("append").parquet(store.path("reports/missing_router_days"))
     left_out.write.mode("append").parquet(store.path("reports/rows_left_out"))

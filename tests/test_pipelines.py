@@ -31,3 +31,16 @@ def test_pipeline_matches_reference_sql(spark, request, folder, job, sql):
         assert_same(job(spark, tables_dir, load_date="2026-03-05"), tables_dir, sql)
     else:
         assert_same(job(spark, tables_dir), tables_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_rows_left_out_for_unknown_as(spark, request, folder):
+    from flowmatrix.jobs.common import tables
+    from flowmatrix.operators.pairs import history_days
+    from flowmatrix.plans import store as st
+
+    tables_dir = request.getfixturevalue(folder)
+    t = tables(spark, tables_dir)
+    run = st.aggregate_router_days(P.new_store(spark, "left-out"), t.flow_records, t.capture_files,
+                                   history_days(t.flow_aggregates))
+    assert_same(run.left_out, tables_dir, S.ROWS_LEFT_OUT_SQL)
