@@ -12,6 +12,7 @@ requested router-day when joined with the flow tables (see bounded_side).
 
 from __future__ import annotations
 
+import re
 import tempfile
 import time
 import uuid
@@ -70,7 +71,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     found = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if found:
         return found.rstrip("/")
-    if not (sc.master or "").startswith("local"):
+    if not re.match(r"local(\[|$)", sc.master or ""):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; name a shared folder for job output")
     folder = tempfile.mkdtemp(prefix="flowmatrix-")
