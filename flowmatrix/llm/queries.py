@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowmatrix.llm import license_scan, phrase_search, quality_rules, source_mixing, token_counts
+from flowmatrix.llm import (license_scan, near_duplicates, personal_data, phrase_search, quality_rules, source_mixing,
+                            token_counts, toxicity)
 
 #: Weights of the sources in order of their names, repeating.
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
@@ -45,6 +46,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each document and the group of near duplicates that it belongs to."""
+    found = near_duplicates.near_duplicates(table(spark, folder, "documents"), shingle_words=4, max_bits=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures and the verdict of the quality rules for each document."""
     kept = quality_rules.apply_quality_rules(table(spark, folder, "documents"), table(spark, folder, "labels"))
@@ -59,6 +66,27 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses and numbers of persons in each document."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.fit_personal_data(docs))
+    named = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS),
+                        F.sha2(named("pattern_spans"), 256).alias("base_sha256"), named("spans").alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, learnt without the fifth of the labels that is held out."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.fit_toxicity(docs, table(spark, folder, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
 def token_totals(spark: SparkSession, folder: str, vocabulary: str = "byte_bpe_50k.json") -> DataFrame:
     """Tokens of each document; the vocabulary file lies in the folder that TOKENIZER_DIR names."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary), encoding="utf-8") as file:
