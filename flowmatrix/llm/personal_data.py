@@ -212,6 +212,12 @@ def field_spans(field: EntityField, texts: list[str], known: list[list[Span]]) -
     return added
 
 
+def spans_of(field: EntityField, texts: list[str]) -> tuple[list[list[Span]], list[list[Span]]]:
+    """Sorted spans of the patterns alone, and of patterns and field together."""
+    known = [pattern_spans(t) if _CANDIDATE.search(t) else [] for t in texts]
+    return known, [sorted(a + b) for a, b in zip(known, field_spans(field, texts, known))]
+
+
 def fit_personal_data(docs: DataFrame, limit: int = 4000) -> EntityField:
     """Train on at most ``limit`` texts with a digit or an at sign, chosen by a hash of the text."""
     rows = docs.select("text").where(F.col("text").rlike("[0-9@]")).orderBy(F.xxhash64("text"), "text").limit(limit).collect()
@@ -235,20 +241,32 @@ def find_personal_data(docs: DataFrame, field: EntityField) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_chunks(batches):
-            texts = [t.decode() for t in texts]
-            known = [pattern_spans(t) if _CANDIDATE.search(t) else [] for t in texts]
-            every = [sorted(a + b) for a, b in zip(known, field_spans(shared.value, texts, known))]
+            known, every = spans_of(shared.value, [t.decode() for t in texts])
             yield pa.RecordBatch.from_arrays([*rows.columns, column(known), column(every)], [*rows.schema.names, "pattern_spans", "spans"])
 
     span = StructType().add("start", LongType()).add("kind", StringType()).add("end", LongType())
     return docs.mapInArrow(find, StructType([*docs.schema.fields]).add("pattern_spans", ArrayType(span)).add("spans", ArrayType(span)))
 
 
-def mask_spans(text: str, spans: str):
-    """The text with every span replaced by its kind in angle brackets; overlapping spans are replaced once."""
-    ends = F.concat(F.array(F.lit(0).cast("long")), F.transform(spans, lambda s: s["end"]))
-    reach = lambda i: F.array_max(F.slice(ends, 1, i + 1))
-    part = lambda s, i: F.when(s["start"] >= reach(i), F.concat(
-        F.substring(text, (reach(i) + 1).cast("int"), (s["start"] - reach(i)).cast("int")), F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
-    rest = F.substring(text, (F.array_max(ends) + 1).cast("int"), F.length(text))
-    return F.when(F.size(spans) > 0, F.concat(F.array_join(F.transform(spans, part), ""), rest)).otherwise(F.col(text))
+def mask_personal_data(docs: DataFrame, field: EntityField) -> DataFrame:
+    """Replace every span in ``text`` by its kind in angle brackets; overlapping spans are replaced together.
+
+    All columns stay. Null texts stay null.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(field)
+
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_chunks(batches):
+            place = rows.schema.get_field_index("text")
+            masked = []
+            texts = [t.decode() for t in texts]
+            for text, own, there in zip(texts, spans_of(shared.value, texts)[1], rows.column(place).is_valid().to_pylist()):
+                parts, end = [], 0
+                for start, kind, last in own:
+                    if start >= end:
+                        parts += [text[end:start], f"<{KINDS[kind]}>"]
+                    end = max(end, last)
+                masked.append("".join([*parts, text[end:]]) if there else None)
+            yield rows.set_column(place, "text", pa.array(masked, pa.string()))
+
+    return docs.mapInArrow(mask, docs.schema)

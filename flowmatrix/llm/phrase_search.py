@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from flowmatrix.llm.text_batches import Words, gram_hashes, text_chunks, words_of
 
@@ -89,14 +90,15 @@ def phrase_tables(texts: list[str | None], length: int) -> list[PhraseTable]:
 def find_phrases(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
     """Find runs of ``length`` words that documents share with test items.
 
-    ``docs`` needs doc_id and text, ``items`` item_id and text; other columns
-    are ignored. Letters A-Z are lower-cased, and words are runs of letters and
-    digits. Returns one row per input row: doc_id, n_words, n_hit (words inside
+    ``docs`` needs text, ``items`` item_id and text. Letters A-Z are
+    lower-cased, and words are runs of letters and digits. Adds to every row of
+    ``docs``, replacing columns of the same names: n_words, n_hit (words inside
     any occurrence) and items (ids of the items found, distinct, as sorted
     strings; items with a null id are found but not named). Null and empty
     texts have no words. Raises ValueError if the items hold more than
     MAX_ITEM_BYTES of text, since every executor keeps them all.
     """
+    docs = docs.drop("n_words", "n_hit", "items")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size > MAX_ITEM_BYTES:
         raise ValueError(f"the test items hold {size} bytes of text; search them in sets of at most {MAX_ITEM_BYTES}")
@@ -118,8 +120,8 @@ def find_phrases(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFra
             hits = np.concatenate([[0], np.cumsum(np.cumsum(edges) > 0)])[words.first]
             named = [sorted({names[i] for i in found.get(k, ())} - {None}) for k in range(len(texts))]
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array(np.diff(words.first), pa.int64()), pa.array(np.diff(hits), pa.int64()),
-                 pa.array(named, pa.list_(pa.string()))], ["doc_id", "n_words", "n_hit", "items"])
+                [*rows.columns, pa.array(np.diff(words.first), pa.int64()), pa.array(np.diff(hits), pa.int64()),
+                 pa.array(named, pa.list_(pa.string()))], [*rows.schema.names, "n_words", "n_hit", "items"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(search, f"doc_id {kind}, n_words long, n_hit long, items array<string>")
+    schema = StructType([*docs.schema.fields]).add("n_words", LongType()).add("n_hit", LongType())
+    return docs.mapInArrow(search, schema.add("items", ArrayType(StringType())))

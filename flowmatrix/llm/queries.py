@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowmatrix.llm import (license_scan, near_duplicates, personal_data, phrase_search, quality_rules, source_mixing,
-                            token_counts, toxicity)
+from flowmatrix.llm import (license_scan, near_duplicates, personal_data, phrase_search, quality_rules, repeated_passages,
+                            source_mixing, token_counts, toxicity)
 
 #: Weights of the sources in order of their names, repeating.
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
@@ -58,9 +58,15 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without strings of 400 bytes that the corpus has twice."""
+    return repeated_passages.remove_repeats(table(spark, folder, "documents"), length=400).drop("kept")
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that stand in runs of ten words of a benchmark item."""
-    found = phrase_search.find_phrases(table(spark, folder, "documents"), table(spark, folder, "benchmark"), length=10)
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = phrase_search.find_phrases(docs, table(spark, folder, "benchmark"), length=10)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
