@@ -1,10 +1,11 @@
 """Near duplicates by SimHash fingerprints and vantage-point trees.
 
-Two fingerprints of 64 bits with at most r differing bits agree up to r // 4
-bits on one of their four quarters. For each quarter a vantage-point tree cuts
-the space of its values into shards by Hamming distance. A fingerprint lives in
-one shard and is looked up in every shard that the triangle inequality cannot
-rule out; there, whole fingerprints are compared.
+Two fingerprints of 64 bits with at most four differing bits have either a
+quarter in common or one differing bit in each quarter; ``quarter_radii`` has the
+general rule. For each quarter a vantage-point tree cuts the space of its values
+into shards by Hamming distance. A fingerprint lives in one shard and is looked
+up in every other shard that the triangle inequality cannot rule out; there,
+whole fingerprints are compared.
 """
 
 from __future__ import annotations
@@ -59,31 +60,44 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(compute, f"doc_id {kind}, fingerprint long")
 
 
+def quarter_radii(max_bits: int) -> list[int]:
+    """Radii so that any two fingerprints within ``max_bits`` are within the radius on one of the first quarters.
+
+    If they were not, they would differ in at least the sum of all radii plus
+    one bit for each quarter, which is ``max_bits`` + 1.
+    """
+    used = min(QUARTERS, max_bits + 1)
+    spare = max_bits + 1 - used
+    return [spare // used + (i < spare % used) for i in range(used)]
+
+
 def shard_routes(weights: np.ndarray, radius: int, first_shard: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """Shards of one quarter: number, values living there, and values to be looked up there.
+    """Shards of one quarter: number, values living there, and visiting values to be looked up there.
 
     ``weights`` has the number of fingerprints for each of the quarter's
     values. A node's vantage point is its heaviest value, and its ball holds
-    about half of the node's fingerprints.
+    about half of the node's fingerprints. Of a pair that a ball separates,
+    only the one outside visits the other.
     """
     present = np.flatnonzero(weights)
-    shards, open_nodes = [], [(present, present)]
+    shards, open_nodes = [], [(present, present[:0])]
     while open_nodes:
-        homes, seekers = open_nodes.pop()
+        homes, guests = open_nodes.pop()
         load = weights[homes]
         if len(homes) > 1 and load.sum() > SHARD_SIZE:
             vantage = homes[np.argmax(load)]
-            near = np.bitwise_count(homes ^ vantage)
+            near, far = (np.bitwise_count(x ^ vantage).astype(int) for x in (homes, guests))
             mass = np.cumsum(np.bincount(near, load, QUARTER_BITS + 1))
             ball = min(int(np.argmin(np.abs(mass - mass[-1] / 2))), int(near.max()) - 1)
-            far = np.bitwise_count(seekers ^ vantage).astype(int)
-            open_nodes += [(homes[near <= ball], seekers[far <= ball + radius]), (homes[near > ball], seekers[far > ball - radius])]
+            crossing = homes[(near > ball) & (near <= ball + radius)]
+            open_nodes += [(homes[near <= ball], np.concatenate([guests[far <= ball + radius], crossing])),
+                           (homes[near > ball], guests[far > ball - radius])]
         else:
-            shards.append((first_shard + len(shards), homes, seekers))
+            shards.append((first_shard + len(shards), homes, guests))
     return shards
 
 
-def tree_routes(prints: DataFrame, radius: int) -> tuple[list[tuple[np.ndarray, ...]], dict[int, int]]:
+def tree_routes(prints: DataFrame, max_bits: int) -> tuple[list[tuple[np.ndarray, ...]], dict[int, int]]:
     """For each quarter, arrays that lead from a value to its shards; and the blocks of shards that have several.
 
     The driver sees how many fingerprints have each value of a quarter: at most
@@ -95,16 +109,16 @@ def tree_routes(prints: DataFrame, radius: int) -> tuple[list[tuple[np.ndarray,
     counted = prints.select(values.alias("x")).groupBy("x.q", "x.v").count().toArrow()
     weights[counted["q"].to_numpy(), counted["v"].to_numpy()] = counted["count"].to_numpy()
     routes, blocks, shards = [], {}, 0
-    for number in range(QUARTERS):
+    for number, radius in enumerate(quarter_radii(max_bits)):
         own = shard_routes(weights[number], radius, shards)
         shards += len(own)
-        value = np.concatenate([s for _, _, s in own] or [np.zeros(0, np.int64)])
-        shard = np.repeat([n for n, _, _ in own], [len(s) for _, _, s in own]).astype(np.int64)
-        home = np.concatenate([np.isin(s, h) for _, h, s in own] or [np.zeros(0, bool)])
+        value = np.concatenate([x for _, homes, guests in own for x in (homes, guests)])
+        shard = np.repeat([n for n, _, _ in own], [len(h) + len(g) for _, h, g in own]).astype(np.int64)
+        home = np.repeat([True, False] * len(own), [len(x) for _, homes, guests in own for x in (homes, guests)])
         order = np.argsort(value, kind="stable")
         routes.append((np.searchsorted(value[order], np.arange((1 << QUARTER_BITS) + 1)), shard[order], home[order]))
-        for n, _, seekers in own:
-            if (load := int(weights[number][seekers].sum())) > BLOCK_SIZE:
+        for n, homes, guests in own:
+            if (load := int(weights[number][homes].sum() + weights[number][guests].sum())) > BLOCK_SIZE:
                 blocks[n] = -(-load // BLOCK_SIZE)
     return routes, blocks
 
@@ -131,7 +145,7 @@ def spanning_links(homes: np.ndarray, seekers: np.ndarray, max_bits: int) -> lis
 
 def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links a, b between distinct fingerprints that connect all pairs with at most ``max_bits`` differing bits."""
-    routes, blocks = tree_routes(prints, max_bits // QUARTERS)
+    routes, blocks = tree_routes(prints, max_bits)
     shared = prints.sparkSession.sparkContext.broadcast((routes, blocks))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
