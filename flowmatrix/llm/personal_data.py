@@ -219,9 +219,14 @@ def spans_of(field: EntityField, texts: list[str]) -> tuple[list[list[Span]], li
 
 
 def fit_personal_data(docs: DataFrame, limit: int = 4000) -> EntityField:
-    """Train on at most ``limit`` texts with a digit or an at sign, chosen by a hash of the text."""
-    rows = docs.select("text").where(F.col("text").rlike("[0-9@]")).orderBy(F.xxhash64("text"), "text").limit(limit).collect()
-    return train_field([r[0] for r in rows])
+    """Train on at most ``limit`` different texts with a digit or an at sign, chosen by a hash of the text.
+
+    The hashes decide first, so that only the chosen texts reach the driver.
+    """
+    texts = docs.select("text", F.xxhash64("text").alias("hash")).where(F.col("text").rlike("[0-9@]"))
+    hashes = [r[0] for r in texts.select("hash").distinct().orderBy("hash").limit(limit).collect()]
+    chosen = texts.where(F.col("hash") <= hashes[-1]).groupBy("hash").agg(F.min("text").alias("text")) if hashes else texts
+    return train_field([r["text"] for r in chosen.orderBy("hash").collect()])
 
 
 def find_personal_data(docs: DataFrame, field: EntityField) -> DataFrame:

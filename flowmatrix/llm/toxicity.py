@@ -126,8 +126,8 @@ def train_words(toxic: Counter, clean: Counter, chosen: list[bytes]) -> tuple[np
     good = values > 1e-6 * values.max()
     project = basis.T @ (vectors[:, good] / np.sqrt(values[good]))
     inputs = np.zeros((len(words), project.shape[1] + 1))
-    for i in range(0, len(word), 1 << 14):
-        np.add.at(inputs[:, :-1], word[i:i + (1 << 14)], weight[i:i + (1 << 14), None] * project[column[i:i + (1 << 14)]])
+    for i in range(0, len(word), 1 << 12):
+        np.add.at(inputs[:, :-1], word[i:i + (1 << 12)], weight[i:i + (1 << 12), None] * project[column[i:i + (1 << 12)]])
     inputs[:, -1] = 1
     signs = np.where(np.arange(len(words)) < len(chosen), 1.0, -1.0)
     cost = np.where(signs > 0, len(negative) / max(1, len(chosen)) / 4, 1.0)
@@ -154,7 +154,8 @@ def train_toxicity(texts: list[bytes], toxic: list[bool]) -> ToxicWords:
     others. Each further round adds, for every toxic text, its most toxic words
     under the machine so far, if clean texts hardly have them.
     """
-    sets = [set(t.translate(LOWER, PUNCTUATION).split()) for t in texts]
+    seen: dict[bytes, bytes] = {}
+    sets = [{seen.setdefault(w, w) for w in t.translate(LOWER, PUNCTUATION).split()} for t in texts]
     counts = {True: Counter(), False: Counter()}
     for words, label in zip(sets, toxic):
         counts[label].update(words)
@@ -180,7 +181,8 @@ def train_toxicity(texts: list[bytes], toxic: list[bool]) -> ToxicWords:
                 margins, _ = model.margins(word_codes(own))
                 more |= {own[i] for i in np.argsort(-margins)[:3] if margins[i] > SURE and evidence(own[i]) > EVIDENCE / 8}
         chosen = sorted(more, key=lambda w: (-counts[True][w], w))[:TRAINING_WORDS // 2]
-    inputs, wanted = model.features(texts), np.array(toxic, float)
+    inputs = np.concatenate([model.features(texts[i:i + 100]) for i in range(0, len(texts), 100)])
+    wanted = np.array(toxic, float)
     for _ in range(50):
         guess = 1 / (1 + np.exp(-inputs @ model.text_weights))
         slope = inputs * (guess * (1 - guess))[:, None]
@@ -197,7 +199,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> tuple[lis
     return [(r["text"] or "").encode() for r in rows], [r["toxic"] == 1 for r in rows]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = 6000) -> ToxicWords:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = 4000) -> ToxicWords:
     """Train on at most ``limit`` documents of ``docs`` that ``labels`` (doc_id, toxic) covers."""
     return train_toxicity(*labelled_sample(docs, labels, limit))
 
