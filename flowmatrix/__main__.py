@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import re
 import sys
 
 from flowmatrix.jobs import flows, pairs, pipelines, registry, report
@@ -32,18 +33,38 @@ def jobs() -> dict:
     return found
 
 
-def _coerce(text: str, default):
+def _coerce(text: str, parameter: inspect.Parameter):
+    """A command-line value as the type that the parameter declares or its default has."""
+    kind, default = str(parameter.annotation), parameter.default
+    if isinstance(default, (tuple, list)) or re.search("list|tuple|Sequence|Iterable", kind):
+        whole = bool(re.search(r"\bint\b", kind)) or bool(default) and all(isinstance(v, int) for v in default)
+        return [int(v) if whole else v for v in text.split(",")]
     if isinstance(default, bool):
+        if text.lower() not in ("1", "0", "true", "false", "yes", "no"):
+            raise ValueError(f"{text!r} is neither true nor false")
         return text.lower() in ("1", "true", "yes")
-    if isinstance(default, int):
-        return int(text)
-    if isinstance(default, float):
-        return float(text)
-    if isinstance(default, tuple) or default is None and "," in text:
-        return [int(v) if v.isdigit() else v for v in text.split(",")]
+    if isinstance(default, (int, float)):
+        return type(default)(text)
     return text
 
 
+def _arguments(words: list[str], parameters) -> dict:
+    """Keyword arguments from ``--name value`` pairs; a bare ``--name`` switches a true-or-false parameter on."""
+    found, words = {}, list(words)
+    while words:
+        flag = words.pop(0)
+        name = flag.lstrip("-").replace("-", "_")
+        if not flag.startswith("--") or name not in parameters:
+            raise ValueError(f"unknown argument {flag}")
+        if words and not words[0].startswith("--"):
+            found[name] = _coerce(words.pop(0), parameters[name])
+        elif isinstance(parameters[name].default, bool):
+            found[name] = True
+        else:
+            raise ValueError(f"{flag} needs a value")
+    return found
+
+
 def main(argv: list[str] | None = None) -> int:
     argv = list(sys.argv[1:] if argv is None else argv)
     table = jobs()
@@ -60,13 +81,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20)
     known, extra = parser.parse_known_args(argv)
     fn = table[known.job]
-    signature = inspect.signature(fn)
-    kwargs = {}
-    for flag, value in zip(extra[::2], extra[1::2]):
-        name = flag.lstrip("-").replace("-", "_")
-        if name not in signature.parameters:
-            parser.error(f"{known.job} takes no argument {flag}")
-        kwargs[name] = _coerce(value, signature.parameters[name].default)
+    try:
+        kwargs = _arguments(extra, inspect.signature(fn).parameters)
+    except ValueError as wrong:
+        parser.error(f"{known.job}: {wrong}")
 
     from flowmatrix.session import build_session
 

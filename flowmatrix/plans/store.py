@@ -175,7 +175,10 @@ def aggregate_router_days(store: TrafficStore, flows: DataFrame, listing: DataFr
         todo = todo.join(loaded_days.select("router", "flow_day").distinct(),
                          ["router", "flow_day"], "left_anti")
     todo = cut_lineage(todo)
-    selected = fl.in_used_folder(flows.join(bounded_side(todo), ["router", "flow_day"], "left_semi"),
+    # literal days reach the scan and prune its partitions, which a join cannot do
+    first, last = todo.agg(F.min("flow_day"), F.max("flow_day")).first()
+    in_days = F.col("flow_day").between(F.lit(first), F.lit(last)) if first is not None else F.lit(False)
+    selected = fl.in_used_folder(flows.where(in_days).join(bounded_side(todo), ["router", "flow_day"], "left_semi"),
                                  listing, root)
     # One pass over the flows: every row with an unknown AS of a router-day
     # is folded into a single marked group, ranked apart from the others, so
@@ -221,7 +224,8 @@ def process_router_days(store: TrafficStore, flows: DataFrame, listing: DataFram
     loaded = store.read_history().select("router", "flow_day").distinct()
     run = aggregate_router_days(store, flows, listing, loaded, requested, force, n)
     new_rows = written_aggregates(store, run.done)
-    hs.load_files(new_rows.select(*DAILY_COLUMNS, "source_file"), store.history)
+    # a computed router-day is complete, so it replaces whatever the history held for that day
+    hs.write_history(new_rows.select(*DAILY_COLUMNS, "source_file"), store.history)
     hs.append_ledger(spark, store.ledger,
                      new_rows.select(F.col("source_file").alias("filename")).distinct())
     summary = refresh_summary(store)

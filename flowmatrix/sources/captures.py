@@ -7,6 +7,8 @@ slot come from the file's path, never from the records' timestamps.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,18 +24,25 @@ def _plain_path(path_col: str) -> F.Column:
 
 
 def list_capture_store(spark: SparkSession, root: str = defaults.CAPTURE_ROOT) -> DataFrame:
-    """Every file under ``root`` with its size and modification time.
+    """Every file under ``root`` with its size and modification time, empty files included.
 
-    Uses the binaryFile source with only metadata columns selected, so file
-    contents are never read; the listing itself is distributed by Spark.
-    Spark never plans zero-length files, so empty files are not listed: an
-    empty first-slot file then leaves its router-day not ready, which is
-    right for a capture that recorded nothing.
+    The binaryFile source reads only metadata, but never plans empty files.
+    Those are the ones that its own listing names and its rows lack; their
+    modification times come from the file system.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-             .select(_plain_path("path").alias("path"), F.col("length").alias("size_bytes"),
-                     F.col("modificationTime").alias("modified_at")))
-    return files
+    source = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    files = source.select(_plain_path("path").alias("path"), F.col("length").alias("size_bytes"),
+                          F.col("modificationTime").alias("modified_at"))
+    listed = spark.createDataFrame([(unquote(p), p) for p in source.inputFiles()], "uri string, raw string")
+    listed = listed.select(_plain_path("uri").alias("path"), "raw")
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    empty = []
+    for row in listed.join(files, "path", "left_anti").collect():
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row.raw))
+        stamp = path.getFileSystem(conf).getFileStatus(path).getModificationTime()
+        empty.append((row.path, 0, stamp))
+    stamped = spark.createDataFrame(empty, "path string, size_bytes long, stamp long")
+    return files.unionByName(stamped.select("path", "size_bytes", F.timestamp_millis("stamp").alias("modified_at")))
 
 
 def read_decoded_flows(spark: SparkSession, paths: str | list[str], file_format: str = "csv",

@@ -80,7 +80,11 @@ def load_files(rows: DataFrame, path: str) -> None:
     # null-safe: files whose name gives no router or day share the null partition
     same_day = (loaded.flow_day.eqNullSafe(touched.flow_day)
                 & loaded.router.eqNullSafe(touched.router))
-    kept = (loaded.join(bounded_side(touched), same_day, "left_semi")
+    first, last = touched.agg(F.min("flow_day"), F.max("flow_day")).first()
+    near = F.col("flow_day").isNull()
+    if first is not None:  # literal days prune the partitions that are read
+        near = near | F.col("flow_day").between(F.lit(first), F.lit(last))
+    kept = (loaded.where(near).join(bounded_side(touched), same_day, "left_semi")
             .join(new_files, loaded.source_file.eqNullSafe(new_files.source_file), "left_anti"))
     merged = cut_lineage(new.unionByName(kept))
     write_history(merged, path)

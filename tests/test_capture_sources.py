@@ -33,12 +33,14 @@ def test_store_listing_and_decoded_flows(spark):
     _write(f"{root}/r.two/nfcapd.202603020000", [flow])
     open(f"{root}/r.two/nfcapd.current.77", "w").close()         # still being written
 
+    open(f"{root}/r.two/nfcapd.202603030000", "w").close()       # an empty first slot still makes its day ready
+
     listing = list_capture_store(spark, root)
     paths = [r.path for r in listing.collect()]
-    assert len(paths) == 4 and not any(p.endswith("nfcapd.current.77") for p in paths)  # empty: not listed
+    assert len(paths) == 6 and any(p.endswith("nfcapd.current.77") for p in paths)  # empty files count too
     catalog = sorted((r.router, str(r.flow_day), r.slot) for r in capture_catalog(listing, root).collect())
     assert catalog == [("r.one", "2026-03-01", "0000"), ("r.one", "2026-03-01", "0005"),
-                       ("r.two", "2026-03-02", "0000")]
+                       ("r.two", "2026-03-02", "0000"), ("r.two", "2026-03-03", "0000")]
 
     flows = read_decoded_flows(spark, [f"{root}/r.one", f"{root}/r.two/nfcapd.202603020000"], root=root)
     rows = flows.collect()
