@@ -16,10 +16,10 @@ def _store(spark, t, name):
     return store
 
 
-def _process(store, t, first, last):
+def _process(store, t, first, last, force=False):
     routers = cap.routers_of(t.flow_records)
     return st.process_router_days(store, t.flow_records, t.capture_files, t.asn_public, t.asn_private,
-                                  t.pinned_labels, cap.requested_days(routers, first, last))
+                                  t.pinned_labels, cap.requested_days(routers, first, last), force)
 
 
 def test_day_by_day_equals_one_backfill_and_restart(spark, sf001):
@@ -40,6 +40,16 @@ def test_day_by_day_equals_one_backfill_and_restart(spark, sf001):
     assert backfill.read_ledger().count() == daily.read_ledger().count()
 
 
+def test_forced_runs_replace_the_day(spark, sf001):
+    t = tables(spark, sf001)
+    store = _store(spark, t, "law-forced")
+    once = spark_rows(_process(store, t, "2026-03-01", "2026-03-01"))
+    columns = [c for c in store.read_history().columns if c != "source_file"]
+    history = spark_rows(store.read_history(), columns)
+    assert spark_rows(_process(store, t, "2026-03-01", "2026-03-01", force=True)) == once
+    assert spark_rows(store.read_history(), columns) == history
+
+
 def test_matrix_does_not_depend_on_partitioning(spark, sf01):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
