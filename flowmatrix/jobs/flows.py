@@ -77,7 +77,7 @@ def cut_traffic_share(spark: SparkSession, tables_dir: str, n: int = defaults.DA
     readers can see how far the report's totals are lower bounds.
     """
     t = tables(spark, tables_dir)
-    ready = cap.ready_days(cap.capture_catalog(t.capture_files, root))
+    ready = cap.ready_days(cap.capture_catalog(t.capture_files, root, any_file=True))
     rows = fl.in_used_folder(t.flow_records.join(bounded_side(ready), ["router", "flow_day"], "left_semi"),
                              t.capture_files, root)
     rows = rows.where(F.col("sas").isNotNull() & F.col("das").isNotNull())
@@ -88,7 +88,7 @@ def unready_router_day_traffic(spark: SparkSession, tables_dir: str,
                                root: str = defaults.CAPTURE_ROOT) -> DataFrame:
     """Raw rows and bytes sitting in router-days without their first capture file."""
     t = tables(spark, tables_dir)
-    ready = cap.ready_days(cap.capture_catalog(t.capture_files, root))
+    ready = cap.ready_days(cap.capture_catalog(t.capture_files, root, any_file=True))
     return fl.unready_traffic(t.flow_records, ready, t.capture_files, root)
 
 
@@ -132,7 +132,20 @@ def flow_quality_report(spark: SparkSession, tables_dir: str,
 
 _CAPTURE_RE = r"^/srv/netflow/([^/]+)/(ipv4/)?nfcapd\.([0-9]{8})([0-9]{4})(\.[^/]+)?$"
 
-CATALOG_CTES = f"""
+_FINISHED_FOLDERS = """SELECT router, CASE WHEN bool_or(in_ipv4) THEN '/srv/netflow/' || router || '/ipv4'
+                      ELSE '/srv/netflow/' || router END AS folder
+  FROM parsed WHERE flow_day IS NOT NULL GROUP BY router"""
+_ANY_FILE_FOLDERS = r"""SELECT regexp_extract(path, '^/srv/netflow/([^/]+)/', 1) AS router,
+         '/srv/netflow/' || regexp_extract(path, '^/srv/netflow/([^/]+)/', 1)
+           || CASE WHEN bool_or(regexp_matches(path, '^/srv/netflow/[^/]+/ipv4/[^/]+$')) THEN '/ipv4' ELSE '' END
+           AS folder
+  FROM capture_files WHERE regexp_matches(path, '^/srv/netflow/[^/]+/(ipv4/)?[^/]+$')
+  GROUP BY regexp_extract(path, '^/srv/netflow/([^/]+)/', 1)"""
+
+
+def catalog_ctes(folders: str = _FINISHED_FOLDERS) -> str:
+    """Capture files by router, day and slot; ``folders`` states which folder each router uses."""
+    return f"""
 parsed AS (
   SELECT path, size_bytes, modified_at,
          regexp_extract(path, '{_CAPTURE_RE}', 1) AS router,
@@ -141,15 +154,17 @@ parsed AS (
          regexp_extract(path, '{_CAPTURE_RE}', 4) AS slot
   FROM capture_files WHERE regexp_matches(path, '{_CAPTURE_RE}')
 ), folders AS (
-  SELECT router, CASE WHEN bool_or(in_ipv4) THEN '/srv/netflow/' || router || '/ipv4'
-                      ELSE '/srv/netflow/' || router END AS folder
-  FROM parsed WHERE flow_day IS NOT NULL GROUP BY router
+  {folders}
 ), catalog AS (
   SELECT p.path, p.router, p.flow_day, p.slot, p.size_bytes, p.modified_at
   FROM parsed p JOIN folders f ON f.router = p.router
   WHERE p.flow_day IS NOT NULL AND regexp_extract(p.path, '^(.*)/[^/]*$', 1) = f.folder
 )"""
 
+
+CATALOG_CTES = catalog_ctes()
+AGGREGATION_CATALOG_CTES = catalog_ctes(_ANY_FILE_FOLDERS)
+
 CAPTURE_CATALOG_SQL = f"WITH {CATALOG_CTES} SELECT * FROM catalog"
 READY_ROUTER_DAYS_SQL = f"""WITH {CATALOG_CTES},
 requested AS (
@@ -185,7 +200,7 @@ TOP_DAILY_PAIRS_SQL = f"""SELECT * FROM (
 WHERE rank <= 1000"""
 APPROX_TOP_DAILY_PAIRS_SQL = (f"SELECT flow_day, router, sas, das, ra, ibyt AS est_ibyt, rank "
                               f"FROM ({TOP_DAILY_PAIRS_SQL}) t")
-CUT_TRAFFIC_SHARE_SQL = f"""WITH {CATALOG_CTES},
+CUT_TRAFFIC_SHARE_SQL = f"""WITH {AGGREGATION_CATALOG_CTES},
 ready AS (SELECT DISTINCT router, flow_day FROM catalog WHERE slot = '0000'),
 merged AS (
   SELECT f.flow_day, f.router, f.sas, f.das, f.ra, sum(f.ibyt) AS ibyt
@@ -206,7 +221,7 @@ SELECT flow_day, router, count(*) AS n_groups, count(*) FILTER (WHERE rank <= 10
             THEN (sum(ibyt) - coalesce(sum(ibyt) FILTER (WHERE rank <= 1000), 0)) / sum(ibyt) END
          AS cut_share
 FROM ranked GROUP BY flow_day, router"""
-UNREADY_ROUTER_DAY_TRAFFIC_SQL = f"""WITH {CATALOG_CTES},
+UNREADY_ROUTER_DAY_TRAFFIC_SQL = f"""WITH {AGGREGATION_CATALOG_CTES},
 ready AS (SELECT DISTINCT router, flow_day FROM catalog WHERE slot = '0000')
 SELECT f.flow_day, f.router, count(*) AS n_rows,
        count(*) FILTER (WHERE regexp_extract(f.capture_path, '^(.*)/[^/]*$', 1)

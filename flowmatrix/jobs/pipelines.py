@@ -21,7 +21,8 @@ from flowmatrix.operators import captures as cap
 from flowmatrix.operators.pairs import distinct_file_rows, history_days
 from flowmatrix.plans import store as st
 from flowmatrix.schemas import DAILY_COLUMNS, PAIR_COLUMNS
-from flowmatrix.session import run_folder
+from flowmatrix.session import cut_lineage, run_folder
+from flowmatrix.sources import files
 from flowmatrix.sources import history as hs
 from flowmatrix.sources.aggregates import read_daily_csv
 from flowmatrix.sources.published import axis_csv_lines
@@ -138,26 +139,70 @@ def write_axis_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return axis_csv_lines(axis)
 
 
-def _run(spark: SparkSession, t: Tables, job: str, requested: DataFrame, force: bool) -> DataFrame:
+def open_store(spark: SparkSession, t: Tables, job: str, path: str | None) -> st.TrafficStore:
+    """The store at ``path``, brought up to date with the aggregate files; a new one without a path.
+
+    A store without a ledger is new, or its first load stopped before the
+    ledger was written; either way the first load runs (again) in full.
+    """
+    if path is None:
+        return loaded_store(spark, t, job, None)
+    store = st.TrafficStore(spark, path)
+    restore = None if files.exists(spark, f"{store.ledger}/_SUCCESS") else t.load_ledger
+    st.load_aggregate_files(store, t.flow_aggregates, restore_ledger=restore)
+    return store
+
+
+def _process(store: st.TrafficStore, t: Tables, requested: DataFrame, force: bool = False) -> DataFrame:
     """Aggregate the requested router-days, load them, rebuild summary and matrix once."""
-    store = loaded_store(spark, t, job, None)
     matrix = st.process_router_days(store, t.flow_records, t.capture_files, t.asn_public,
                                     t.asn_private, t.pinned_labels, requested, force)
     return matrix.select(*MATRIX)
 
 
 def run_router_day(spark: SparkSession, tables_dir: str, day: dt.date | str = "2026-02-28",
-                   routers: Iterable[str] | None = None, force: bool = False) -> DataFrame:
-    """One day for the listed routers: aggregate, load, summarise and republish the matrix."""
+                   routers: Iterable[str] | None = None, force: bool = False,
+                   store: str | None = None) -> DataFrame:
+    """One day for the listed routers: aggregate, load, summarise and republish the matrix.
+
+    ``store`` is the folder of a lasting store, which later runs go on with.
+    """
     t = tables(spark, tables_dir)
     requested = cap.requested_days(cap.routers_of(t.flow_records, routers), day, day)
-    return _run(spark, t, "day", requested, force)
+    return _process(open_store(spark, t, "day", store), t, requested, force)
 
 
 def run_month(spark: SparkSession, tables_dir: str, month: str = "202603",
-              routers: Iterable[str] | None = None, force: bool = False) -> DataFrame:
-    """Every calendar day of a month for the listed routers, then one republished matrix."""
+              routers: Iterable[str] | None = None, force: bool = False,
+              store: str | None = None) -> DataFrame:
+    """Every calendar day of a month for the listed routers, then one republished matrix.
+
+    ``store`` is the folder of a lasting store; a run that stopped midway goes on there.
+    """
     t = tables(spark, tables_dir)
     requested = cap.month_days(cap.routers_of(t.flow_records, routers), month)
-    return _run(spark, t, "month", requested, force)
+    return _process(open_store(spark, t, "month", store), t, requested, force)
+
 
+def catch_up_store(spark: SparkSession, tables_dir: str,
+                   last_days: Iterable[dt.date | str | None] = ("2026-02-28", None),
+                   store: str | None = None) -> DataFrame:
+    """Bring one store up to date in several runs; tell which run added each router-day.
+
+    Run 0 loads the aggregate files. Each later run takes every ready
+    router-day up to its last day (None: all days) that the store lacks.
+    """
+    t = tables(spark, tables_dir)
+    kept = open_store(spark, t, "catch-up", store or run_folder(spark, "catch-up"))
+    days = t.flow_records.select("router", "flow_day").distinct()
+
+    def held(run: int) -> DataFrame:
+        return cut_lineage(kept.read_history().groupBy("router", "flow_day").agg(
+            F.lit(run).alias("run"), F.count(F.lit(1)).alias("n_rows"), F.sum("ibyt").alias("ibyt")))
+
+    seen = held(0)
+    for run, last in enumerate(last_days, start=1):
+        _process(kept, t, days if last is None else days.where(F.col("flow_day") <= F.lit(str(last)).cast("date")))
+        seen = seen.unionByName(held(run))
+    return seen.groupBy("router", "flow_day").agg(
+        F.min("run").alias("run"), F.max_by("n_rows", "run").alias("n_rows"), F.max_by("ibyt", "run").alias("ibyt"))

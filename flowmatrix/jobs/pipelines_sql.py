@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from flowmatrix.jobs.flows import CATALOG_CTES
+from flowmatrix.jobs.flows import AGGREGATION_CATALOG_CTES
 from flowmatrix.jobs.report_sql import (
     DIMENSION_CTES,
     HISTORY_CTES,
@@ -22,7 +22,7 @@ NO_DAYS = "SELECT CAST(NULL AS VARCHAR) AS router, CAST(NULL AS DATE) AS flow_da
 
 def daily_ctes(day_filter: str = "TRUE", loaded: str = LOADED_DAYS) -> str:
     """New daily aggregates from raw flows: ready, not yet loaded, known AS numbers, top 1000."""
-    return f"""{CATALOG_CTES},
+    return f"""{AGGREGATION_CATALOG_CTES},
 ready AS (SELECT DISTINCT router, flow_day FROM catalog WHERE slot = '0000'),
 loaded AS ({loaded}),
 used_flows AS (
@@ -75,8 +75,14 @@ EXAMPLE_DAY = "f.flow_day = DATE '2026-02-28'"
 EXAMPLE_MONTH = "f.flow_day BETWEEN DATE '2026-03-01' AND DATE '2026-03-31'"
 RUN_ROUTER_DAY_SQL = f"WITH {_with_new_days(EXAMPLE_DAY)} SELECT {MATRIX_COLS} FROM matrix"
 RUN_MONTH_SQL = f"WITH {_with_new_days(EXAMPLE_MONTH)} SELECT {MATRIX_COLS} FROM matrix"
+CATCH_UP_STORE_SQL = f"""WITH {DIMENSION_CTES}, {HISTORY_CTES}, {daily_ctes()}
+SELECT router, flow_day, run, count(*) AS n_rows, CAST(sum(ibyt) AS BIGINT) AS ibyt FROM (
+  SELECT router, flow_day, 0 AS run, ibyt FROM history
+  UNION ALL
+  SELECT router, flow_day, CASE WHEN flow_day <= DATE '2026-02-28' THEN 1 ELSE 2 END AS run, ibyt FROM ranked
+) GROUP BY router, flow_day, run"""
 
-ROWS_LEFT_OUT_SQL = f"""WITH {CATALOG_CTES},
+ROWS_LEFT_OUT_SQL = f"""WITH {AGGREGATION_CATALOG_CTES},
 ready AS (SELECT DISTINCT router, flow_day FROM catalog WHERE slot = '0000')
 SELECT f.flow_day, f.router, count(*) AS rows_left_out
 FROM flow_records f JOIN folders fo ON fo.router = f.router

@@ -4,6 +4,10 @@ A capture file is ``<root>/<router>[/ipv4]/nfcapd.YYYYMMDDhhmm[.ext]``.
 When a router has files in an ``ipv4`` sub-folder, only those count; older
 combined files beside that folder are ignored. A router-day may be
 aggregated once its first five-minute file (slot 0000) exists.
+
+The catalog looks at finished capture files only. The aggregation
+(``any_file=True``) already moves to the sub-folder with the first file of
+any name there, such as a capture still being written.
 """
 
 from __future__ import annotations
@@ -46,17 +50,26 @@ def folder_of(path: Column | str) -> Column:
     return F.regexp_extract(c, r"^(.*)/[^/]*$", 1)
 
 
-def router_folders(listing: DataFrame, root: str = defaults.CAPTURE_ROOT) -> DataFrame:
-    """The folder each router uses: its ipv4 sub-folder when it holds any capture file.
+def router_folders(listing: DataFrame, root: str = defaults.CAPTURE_ROOT,
+                   any_file: bool = False) -> DataFrame:
+    """The folder each router uses: its ipv4 sub-folder when it holds a capture file.
 
-    One row per router; the per-router flag is a partial aggregation, so a
-    router holding most of the files does not load one task.
+    With ``any_file`` a file of any name in the sub-folder selects it. One row
+    per router; the per-router flag is a partial aggregation, so a router
+    holding most of the files does not load one task.
     """
-    p = parse_capture_path("path", root)
     base = root.rstrip("/")
-    return (listing.where(p["matched"])
-            .groupBy(p["router"].alias("router"))
-            .agg(F.max(p["in_ipv4"].cast("int")).alias("uses_ipv4"))
+    if any_file:
+        pattern = "^" + re.escape(base) + r"/([^/]+)/(" + re.escape(defaults.IPV4_FOLDER) + r"/)?[^/]+$"
+        counted = F.col("path").rlike(pattern)
+        router = F.regexp_extract("path", pattern, 1)
+        in_ipv4 = F.regexp_extract("path", pattern, 2) != F.lit("")
+    else:
+        p = parse_capture_path("path", root)
+        counted, router, in_ipv4 = p["matched"], p["router"], p["in_ipv4"]
+    return (listing.where(counted)
+            .groupBy(router.alias("router"))
+            .agg(F.max(in_ipv4.cast("int")).alias("uses_ipv4"))
             .select("router",
                     F.when(F.col("uses_ipv4") == 1,
                            F.concat(F.lit(base + "/"), F.col("router"), F.lit("/" + defaults.IPV4_FOLDER)))
@@ -64,18 +77,20 @@ def router_folders(listing: DataFrame, root: str = defaults.CAPTURE_ROOT) -> Dat
                     .alias("folder")))
 
 
-def capture_catalog(listing: DataFrame, root: str = defaults.CAPTURE_ROOT) -> DataFrame:
+def capture_catalog(listing: DataFrame, root: str = defaults.CAPTURE_ROOT,
+                    any_file: bool = False) -> DataFrame:
     """Capture files of the folder each router uses, with router, day and slot.
 
     Names other than ``nfcapd.<12 digits>[.ext]`` (such as files still being
     written, ``nfcapd.current.<pid>``) are left out; empty and late files stay.
+    ``any_file`` chooses the folders as in :func:`router_folders`.
     """
     p = parse_capture_path("path", root)
     files = listing.where(p["matched"]).select(
         "path", p["router"].alias("router"), p["flow_day"].alias("flow_day"),
         p["slot"].alias("slot"), F.col("size_bytes").cast("long").alias("size_bytes"),
         "modified_at", folder_of("path").alias("_folder"))
-    folders = bounded_side(router_folders(listing, root))
+    folders = bounded_side(router_folders(listing, root, any_file))
     return (files.join(folders, (files.router == folders.router) & (files._folder == folders.folder),
                        "left_semi")
             .drop("_folder"))

@@ -53,8 +53,8 @@ def select_router_days(flows: DataFrame, routers: Iterable[str] | None,
 
 def in_used_folder(flows: DataFrame, listing: DataFrame,
                    root: str = defaults.CAPTURE_ROOT) -> DataFrame:
-    """Rows whose capture file lies directly in the folder its router uses."""
-    folders = bounded_side(router_folders(listing, root))
+    """Rows whose capture file lies directly in the folder the aggregation reads for its router."""
+    folders = bounded_side(router_folders(listing, root, any_file=True))
     return flows.join(folders, (flows.router == folders.router)
                       & (folder_of(flows.capture_path) == folders.folder), "left_semi")
 
@@ -115,7 +115,7 @@ def unready_traffic(flows: DataFrame, ready: DataFrame, listing: DataFrame,
     The daily aggregation never loads these router-days; ``n_used_folder``
     counts the rows that would have counted had the day been ready.
     """
-    folders = bounded_side(router_folders(listing, root).withColumnRenamed("router", "_r"))
+    folders = bounded_side(router_folders(listing, root, any_file=True).withColumnRenamed("router", "_r"))
     waiting = flows.join(bounded_side(ready), ["router", "flow_day"], "left_anti")
     flagged = waiting.join(folders, waiting.router == folders._r, "left").withColumn(
         "_used", _flag(folder_of("capture_path") == F.coalesce(

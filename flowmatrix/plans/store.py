@@ -30,7 +30,7 @@ from flowmatrix.operators.pairs import distinct_file_rows, pair_summary, unloade
 from flowmatrix.operators.registry import build_dimension
 from flowmatrix.plans.report import TrafficReport
 from flowmatrix.schemas import DAILY_COLUMNS
-from flowmatrix.session import bounded_side, cut_lineage
+from flowmatrix.session import cut_lineage, small_side
 from flowmatrix.sources import history as hs
 from flowmatrix.sources.aggregates import read_daily_csv, write_daily_csv
 from flowmatrix.sources.published import publish_matrix
@@ -79,13 +79,11 @@ def publish_dimension(store: TrafficStore, public: DataFrame, private: DataFrame
     It is rebuilt on every run, never trusted from an earlier copy, and the
     run fails if an AS number would repeat in it.
     """
-    version = replace_snapshot(build_dimension(public, private), store.path("asn_data"),
-                               csv_name="asn_data.csv")
-    written = store.spark.read.parquet(f"{version}/table")
-    repeated = written.groupBy("as_number").count().where(F.col("count") > 1).limit(1).count()
-    if repeated:
+    dimension = cut_lineage(build_dimension(public, private))
+    if dimension.groupBy("as_number").count().where(F.col("count") > 1).head(1):
         raise ValueError("the AS dimension repeats an as_number")
-    return written
+    version = replace_snapshot(dimension, store.path("asn_data"), csv_name="asn_data.csv")
+    return store.spark.read.parquet(f"{version}/table")
 
 
 # -- loading aggregate files ------------------------------------------------------------
@@ -102,18 +100,16 @@ def load_aggregate_files(store: TrafficStore, aggregates: DataFrame,
     written to the history in the same pass, as loaded before this run. This
     moves a deployment, or rebuilds a lost history from the aggregate files.
     """
-    spark = store.spark
-    if restore_ledger is not None:
-        hs.seed_ledger(restore_ledger, store.ledger)
-        ledger = restore_ledger
-    else:
-        ledger = store.read_ledger()
+    ledger = store.read_ledger() if restore_ledger is None else restore_ledger
     new_files = cut_lineage(unloaded_files(aggregates, ledger))
     rows = distinct_file_rows(aggregates)
     if restore_ledger is None:
         rows = rows.join(new_files.withColumnRenamed("filename", "source_file"), "source_file", "left_semi")
-    hs.load_files(rows.select(*DAILY_COLUMNS, "source_file"), store.history)
-    hs.append_ledger(spark, store.ledger, new_files, load_date)
+    if restore_ledger is not None or new_files.head(1):
+        hs.load_files(rows.select(*DAILY_COLUMNS, "source_file"), store.history)
+    if restore_ledger is not None:
+        hs.seed_ledger(restore_ledger, store.ledger)
+    hs.append_ledger(store.spark, store.ledger, new_files, load_date)
     return new_files
 
 
@@ -165,7 +161,7 @@ def aggregate_router_days(store: TrafficStore, flows: DataFrame, listing: DataFr
     merged per AS pair and exporter, cut to the ``n`` largest per router-day,
     and written under ``store.aggregates``.
     """
-    catalog = cap.capture_catalog(listing, root)
+    catalog = cap.capture_catalog(listing, root, any_file=True)
     if requested is None:
         requested = flows.select("router", "flow_day").distinct()
     status = cut_lineage(cap.readiness(requested, catalog))
@@ -178,7 +174,7 @@ def aggregate_router_days(store: TrafficStore, flows: DataFrame, listing: DataFr
     # literal days reach the scan and prune its partitions, which a join cannot do
     first, last = todo.agg(F.min("flow_day"), F.max("flow_day")).first()
     in_days = F.col("flow_day").between(F.lit(first), F.lit(last)) if first is not None else F.lit(False)
-    selected = fl.in_used_folder(flows.where(in_days).join(bounded_side(todo), ["router", "flow_day"], "left_semi"),
+    selected = fl.in_used_folder(flows.where(in_days).join(small_side(todo), ["router", "flow_day"], "left_semi"),
                                  listing, root)
     # One pass over the flows: every row with an unknown AS of a router-day
     # is folded into a single marked group, ranked apart from the others, so
@@ -201,10 +197,15 @@ def aggregate_router_days(store: TrafficStore, flows: DataFrame, listing: DataFr
 
 
 def written_aggregates(store: TrafficStore, done: DataFrame) -> DataFrame:
-    """Rows of the aggregate files written for ``done`` router-days, with their file path."""
-    files = read_daily_csv(store.spark, store.aggregates).withColumn(
-        "source_file", F.col("_metadata.file_path"))
-    return files.join(bounded_side(done), ["router", "flow_day"], "left_semi")
+    """Rows of the aggregate files written for ``done`` router-days.
+
+    Each router-day's folder holds its one file. The folder names the file in
+    the history and ledger, since Spark gives a rewritten file another name.
+    """
+    days = done.agg(F.min("flow_day"), F.max("flow_day")).first()
+    files = read_daily_csv(store.spark, store.aggregates).where(F.col("flow_day").between(*map(F.lit, days)))
+    return (files.withColumn("source_file", cap.folder_of(F.col("_metadata.file_path")))
+            .join(small_side(done), ["router", "flow_day"], "left_semi"))
 
 
 def process_router_days(store: TrafficStore, flows: DataFrame, listing: DataFrame,
@@ -223,10 +224,11 @@ def process_router_days(store: TrafficStore, flows: DataFrame, listing: DataFram
     dimension = publish_dimension(store, public, private)
     loaded = store.read_history().select("router", "flow_day").distinct()
     run = aggregate_router_days(store, flows, listing, loaded, requested, force, n)
-    new_rows = written_aggregates(store, run.done)
-    # a computed router-day is complete, so it replaces whatever the history held for that day
-    hs.write_history(new_rows.select(*DAILY_COLUMNS, "source_file"), store.history)
-    hs.append_ledger(spark, store.ledger,
-                     new_rows.select(F.col("source_file").alias("filename")).distinct())
+    # A computed router-day is complete, so it replaces whatever the history held for that day.
+    if run.aggregates.head(1):
+        hs.write_history(written_aggregates(store, run.done).select(*DAILY_COLUMNS, "source_file"), store.history)
+    first, last = requested.agg(F.min("flow_day"), F.max("flow_day")).first()
+    if first is not None:
+        hs.record_unlisted(spark, store.history, store.ledger, first, last)
     summary = refresh_summary(store)
     return publish_report(store, summary, dimension, pinned)

@@ -104,6 +104,15 @@ def bounded_side(df: DataFrame) -> DataFrame:
     return F.broadcast(df)
 
 
+def small_side(stored: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Broadcast a stored join side of narrow rows when it is small enough to count as such.
+
+    Beyond ``max_rows`` it comes back without a hint, and Spark shuffles both sides.
+    """
+    few = stored.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(stored) if few else stored
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame reused by several branches of a plan.
 

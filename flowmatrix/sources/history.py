@@ -109,3 +109,16 @@ def seed_ledger(ledger: DataFrame, path: str) -> None:
     """Start a ledger table from existing ledger rows (kept as they are, repeats included)."""
     ledger.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields]) \
         .write.mode("append").parquet(path)
+
+
+def record_unlisted(spark: SparkSession, history: str, ledger: str,
+                    first_day: dt.date, last_day: dt.date) -> None:
+    """Add the files that the history holds for a range of days but the ledger does not list.
+
+    Run after every load, this also records files whose run stopped between
+    the history write and the ledger write.
+    """
+    held = (read_history(spark, history).where(F.col("flow_day").between(F.lit(first_day), F.lit(last_day)))
+            .select(F.col("source_file").alias("filename")).distinct())
+    listed = read_ledger(spark, ledger).select("filename").distinct()
+    append_ledger(spark, ledger, cut_lineage(held.join(listed, "filename", "left_anti")))
