@@ -11,9 +11,11 @@ from flowmatrix import defaults
 from flowmatrix.jobs.common import dimension, pairs, tables
 from flowmatrix.jobs.report_sql import DIMENSION_CTES, HISTORY_CTES
 from flowmatrix.operators import pairs as pr
+from flowmatrix.operators.captures import capture_catalog, stale_files
 from flowmatrix.operators.ordering import global_positions
 from flowmatrix.schemas import PAIR_COLUMNS
 from flowmatrix.sources.aggregates import read_daily_aggregates as read_rows
+from flowmatrix.sources.aggregates import with_file_router_day
 
 
 def pair_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,6 +34,17 @@ def unloaded_aggregate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pr.unloaded_files(t.flow_aggregates, t.load_ledger)
 
 
+def stale_aggregate_files(spark: SparkSession, tables_dir: str,
+                          root: str = defaults.CAPTURE_ROOT) -> DataFrame:
+    """Loaded aggregate files that need a rebuild, since their captures changed after the load."""
+    t = tables(spark, tables_dir)
+    loads = t.load_ledger.groupBy("filename").agg(F.max(F.col("date").try_cast("date")).alias("loaded_on"))
+    present = t.flow_aggregates.select(F.col("source_file").alias("filename")).distinct()
+    loaded = with_file_router_day(present.join(loads, "filename"), "filename")
+    return stale_files(loaded, capture_catalog(t.capture_archive, root, any_file=True)).select(
+        "filename", "router", "flow_day", "loaded_on", "n_changed", "last_modified")
+
+
 def ordered_pairs(spark: SparkSession, tables_dir: str, by: str = "bytes") -> DataFrame:
     """The pair summary with a stable 1-based position.
 
@@ -113,3 +126,21 @@ FROM as_ends WHERE as_number NOT IN (SELECT as_number FROM asn_data) GROUP BY as
 APPROX_TOP_SENDERS_SQL = f"""{_H}
 SELECT sas, CAST(sum(ibyt) AS BIGINT) AS est_bytes FROM all_pairs WHERE sas IS NOT NULL GROUP BY sas
 HAVING sum(ibyt) >= 0.01 * (SELECT sum(ibyt) FROM all_pairs)"""
+STALE_AGGREGATE_FILES_SQL = r"""WITH loaded AS (
+  SELECT filename, max(CAST(date AS DATE)) AS loaded_on,
+         regexp_extract(filename, 'aggregated_netflow\.(.+)\.([0-9]{8})\.csv$', 1) AS router,
+         regexp_extract(filename, 'aggregated_netflow\.(.+)\.([0-9]{8})\.csv$', 2) AS day
+  FROM load_ledger WHERE filename IN (SELECT source_file FROM flow_aggregates) GROUP BY filename
+), folders AS (
+  SELECT router, '/srv/netflow/' || router || CASE WHEN EXISTS (
+    SELECT 1 FROM capture_archive c WHERE starts_with(c.path, '/srv/netflow/' || router || '/ipv4/'))
+    THEN '/ipv4/' ELSE '/' END AS folder
+  FROM (SELECT DISTINCT router FROM loaded)
+)
+SELECT filename, router, CAST(strptime(day, '%Y%m%d') AS DATE) AS flow_day, loaded_on,
+       count(*) AS n_changed, max(modified_at) AS last_modified
+FROM loaded JOIN folders USING (router) JOIN capture_archive c
+  ON starts_with(c.path, folder || 'nfcapd.' || day)
+ AND regexp_matches(substr(c.path, length(folder) + 1), '^nfcapd\.[0-9]{12}(\.[^/]+)?$')
+WHERE CAST(modified_at AS DATE) > loaded_on
+GROUP BY ALL"""

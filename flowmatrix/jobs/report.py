@@ -124,6 +124,28 @@ def date_range_matrix(spark: SparkSession, tables_dir: str,
     return rep.output("matrix").select(*MATRIX)
 
 
+def matrix_traffic_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the history the published matrix shows by name, folds away, zeroes or drops."""
+    rep = report(tables(spark, tables_dir))
+    return mx.traffic_account(rep.output("pairs"), rep.output("placed"), rep.output("dense"))
+
+
+def traffic_change(spark: SparkSession, tables_dir: str,
+                   before: tuple[dt.date | str, dt.date | str] = ("2026-02-01", "2026-02-12"),
+                   after: tuple[dt.date | str, dt.date | str] = ("2026-02-13", "2026-02-24")) -> DataFrame:
+    """Scaled bytes between institutions in two inclusive day ranges, on the axis of the whole history."""
+    t = tables(spark, tables_dir)
+    rep = report(t)
+
+    def cells(days: tuple[dt.date | str, dt.date | str]) -> DataFrame:
+        first, last = (F.lit(str(day)).cast("date") for day in days)
+        pairs = inst.with_global_key(pair_summary(history(t).where(F.col("flow_day").between(first, last))))
+        placed = inst.place_on_axis(inst.enrich_pairs(pairs, rep.ends), rep.axis, rep.keys)
+        return mx.cell_sums(placed, rep.keys)
+
+    return mx.compare_cells(cells(before), cells(after))
+
+
 def _split_report(spark: SparkSession, tables_dir: str, key: str) -> DataFrame:
     t = tables(spark, tables_dir)
     hist = history(t).where(F.col(key).isNotNull())

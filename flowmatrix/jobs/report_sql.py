@@ -237,3 +237,30 @@ FROM axis"""
 AXIS_COUNTRY_CLASSES_SQL = f"""WITH {REPORT}
 SELECT a.idx, a.label, substr(a.label, 1, 2) AS country, coalesce(c.class_name, 'other') AS class_name
 FROM axis a LEFT JOIN country_classes c ON c.country_code = substr(a.label, 1, 2)"""
+MATRIX_TRAFFIC_ACCOUNT_SQL = f"""WITH {REPORT},
+parts AS (
+  SELECT CASE WHEN d.bytes < {defaults.MIN_CELL_BYTES} THEN 'noise_floor'
+              WHEN '{CATCH}' IN (p.src, p.dst) THEN 'all_other' ELSE 'named' END AS part, p.ibyt
+  FROM placed p JOIN dense d ON d.src = p.src AND d.dst = p.dst
+  UNION ALL
+  SELECT 'unregistered' AS part, ibyt FROM all_pairs
+  WHERE sas IS NULL OR das IS NULL OR sas NOT IN (SELECT as_number FROM asn_data)
+     OR das NOT IN (SELECT as_number FROM asn_data)
+)
+SELECT n.part, count(p.part) AS n_pairs, CAST(coalesce(sum(p.ibyt), 0) * 100 AS BIGINT) AS bytes
+FROM (VALUES ('named'), ('all_other'), ('noise_floor'), ('unregistered')) n(part)
+LEFT JOIN parts p ON p.part = n.part GROUP BY n.part"""
+TRAFFIC_CHANGE_SQL = f"""WITH {REPORT},
+named AS (
+  SELECT h.ibyt, h.flow_day, s.label AS src_label, d.label AS dst_label
+  FROM history h JOIN ends s ON s.as_number = h.sas JOIN ends d ON d.as_number = h.das
+  WHERE h.flow_day BETWEEN DATE '2026-02-01' AND DATE '2026-02-24'
+)
+SELECT sa.idx AS src_idx, da.idx AS dst_idx, sa.label AS src, da.label AS dst,
+       CAST(100 * coalesce(sum(ibyt) FILTER (flow_day <= DATE '2026-02-12'), 0) AS BIGINT) AS before_bytes,
+       CAST(100 * coalesce(sum(ibyt) FILTER (flow_day > DATE '2026-02-12'), 0) AS BIGINT) AS after_bytes,
+       after_bytes - before_bytes AS change
+FROM named n
+JOIN axis sa ON sa.label = CASE WHEN src_label IN (SELECT label FROM axis) THEN src_label ELSE '{CATCH}' END
+JOIN axis da ON da.label = CASE WHEN dst_label IN (SELECT label FROM axis) THEN dst_label ELSE '{CATCH}' END
+GROUP BY sa.idx, da.idx, sa.label, da.label"""

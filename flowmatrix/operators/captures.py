@@ -138,6 +138,19 @@ def pending_days(ready: DataFrame, history_days: DataFrame) -> DataFrame:
                   ["router", "flow_day"], "left_anti"))
 
 
+def stale_files(loaded: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Loaded aggregate files whose router-day's captures changed on a later day than the load.
+
+    ``loaded`` has filename, router, flow_day and loaded_on. A load day has no
+    time of day, so changes on that day (UTC) do not count.
+    """
+    changed_on = F.date_from_unix_date(F.floor(F.unix_seconds("modified_at") / 86400).cast("int"))
+    return (loaded.join(catalog.select("router", "flow_day", "modified_at"), ["router", "flow_day"])
+            .where(changed_on > F.col("loaded_on"))
+            .groupBy("filename", "router", "flow_day", "loaded_on")
+            .agg(F.count(F.lit(1)).alias("n_changed"), F.max("modified_at").alias("last_modified")))
+
+
 def slot_start(path: Column | str, root: str = defaults.CAPTURE_ROOT) -> Column:
     """Start time of the capture slot named in a capture file path.
 

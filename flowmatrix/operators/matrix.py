@@ -190,3 +190,38 @@ def captions(volumes: DataFrame, chords: DataFrame) -> DataFrame:
         F.concat(a, F.lit(" → "), b, F.lit(": "), format_volume("src_bytes", "TB"), F.lit("\n"),
                  b, F.lit(" → "), a, F.lit(": "), format_volume("dst_bytes", "TB")).alias("caption"))
     return groups.unionByName(chord_rows)
+
+
+def traffic_account(pairs: DataFrame, placed: DataFrame, cells: DataFrame,
+                    min_bytes: int = defaults.MIN_CELL_BYTES, catch_all: str = defaults.CATCH_ALL,
+                    rate: int = defaults.SAMPLING_RATE) -> DataFrame:
+    """Where all traffic goes: shown by name, in the catch-all, zeroed as noise, or unregistered.
+
+    ``placed`` holds the pairs of ``pairs`` with both ends registered, each
+    once, so the unregistered part is the difference. ``cells`` (one report's
+    matrix before the floor) is bounded by the axis and broadcast.
+    """
+    quiet = F.broadcast(cells.where(F.col("bytes") < F.lit(min_bytes)).select(
+        "src_idx", "dst_idx", F.lit(True).alias("_quiet")))
+    part = (F.when(F.col("_quiet"), "noise_floor")
+            .when((F.col("src") == catch_all) | (F.col("dst") == catch_all), "all_other").otherwise("named"))
+    volume = F.coalesce("ibyt", F.lit(0))
+    shown = (placed.join(quiet, ["src_idx", "dst_idx"], "left").groupBy(part.alias("part"))
+             .agg(F.count(F.lit(1)).alias("n_pairs"), F.sum(volume).alias("ibyt")))
+    everything = pairs.agg(F.lit("unregistered").alias("part"), F.count(F.lit(1)).alias("n_pairs"),
+                           F.coalesce(F.sum(volume), F.lit(0)).alias("ibyt"))
+    registered = shown.select(F.lit("unregistered").alias("part"), -F.col("n_pairs"), -F.col("ibyt"))
+    always = pairs.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, ("named", "all_other", "noise_floor")))), F.lit(0), F.lit(0))
+    return (shown.union(everything).union(registered).union(always).groupBy("part")
+            .agg(F.sum("n_pairs").alias("n_pairs"), scale_sampled(F.sum("ibyt"), rate).alias("bytes")))
+
+
+def compare_cells(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Cells of two periods on one axis, side by side; a cell or sum that is absent counts as 0."""
+    cell = ["src_idx", "dst_idx", "src", "dst"]
+    both = (before.select(*cell, F.col("bytes").alias("before_bytes"), F.lit(0).cast("long").alias("after_bytes"))
+            .unionByName(after.select(*cell, F.lit(0).cast("long").alias("before_bytes"),
+                                      F.col("bytes").alias("after_bytes"))))
+    sums = both.groupBy(*cell).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("before_bytes", "after_bytes")])
+    return sums.withColumn("change", F.col("after_bytes") - F.col("before_bytes"))

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowmatrix import defaults
 from flowmatrix.operators import captures as cap
@@ -29,12 +30,12 @@ from flowmatrix.operators import flows as fl
 from flowmatrix.operators.pairs import distinct_file_rows, pair_summary, unloaded_files
 from flowmatrix.operators.registry import build_dimension
 from flowmatrix.plans.report import TrafficReport
-from flowmatrix.schemas import DAILY_COLUMNS
+from flowmatrix.schemas import DAILY_COLUMNS, PAIR_COLUMNS
 from flowmatrix.session import cut_lineage, small_side
 from flowmatrix.sources import history as hs
 from flowmatrix.sources.aggregates import read_daily_csv, write_daily_csv
 from flowmatrix.sources.published import publish_matrix
-from flowmatrix.sources.snapshots import read_snapshot, replace_snapshot
+from flowmatrix.sources.snapshots import read_csv_snapshot, read_snapshot, replace_snapshot
 
 
 class TrafficStore:
@@ -121,6 +122,17 @@ def refresh_summary(store: TrafficStore) -> DataFrame:
     return store.spark.read.parquet(f"{version}/table")
 
 
+def import_summary(store: TrafficStore, path: str) -> DataFrame:
+    """Replace the pair summary by one prepared elsewhere, a headed CSV read by column name.
+
+    A pair may stand on several lines; its counters are summed.
+    """
+    schema = T.StructType([T.StructField(c, T.LongType(), True) for c in PAIR_COLUMNS])
+    lines = read_csv_snapshot(store.spark, path, schema, multi_line=False)
+    replace_snapshot(pair_summary(lines), store.path("pair_summary"))
+    return store.read_summary()
+
+
 # -- publishing -----------------------------------------------------------------------------
 def publish_report(store: TrafficStore, pairs: DataFrame, dimension: DataFrame,
                    pinned: DataFrame, **options) -> DataFrame:

@@ -64,12 +64,17 @@ def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{version}/table")
 
 
-def read_csv_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a snapshot CSV by header name with a fixed schema; extra columns are ignored."""
-    header = spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
+def read_csv_snapshot(spark: SparkSession, path: str, schema: T.StructType,
+                      multi_line: bool = True) -> DataFrame:
+    """Read a snapshot CSV by header name with a fixed schema; extra columns are ignored.
+
+    Without ``multi_line`` no field may hold a line break, and Spark splits large files.
+    """
+    options = CSV_READ_OPTIONS | {"multiLine": multi_line}
+    header = spark.read.options(**options).csv(path).columns
     wanted = {f.name for f in schema.fields}
     fields = [schema[c] if c in wanted else T.StructField(c, T.StringType(), True) for c in header]
-    df = (spark.read.schema(T.StructType(fields)).options(**CSV_READ_OPTIONS)
+    df = (spark.read.schema(T.StructType(fields)).options(**options)
           .option("enforceSchema", False).csv(path))
     missing = wanted - set(header)
     if missing:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = {
     "flow_records": "decoded sampled flow records, with router, flow_day and capture_path",
     "capture_files": "listing of the capture store: path, size_bytes, modified_at",
+    "capture_archive": "listing of the capture store for the days that were aggregated earlier",
     "flow_aggregates": "rows of daily aggregate CSV files, with source_file",
     "load_ledger": "aggregate files already loaded: filename, date, checksum",
     "asn_public": "public AS registry in file order (line_no)",

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLE_NAMES = ("flow_records", "capture_files", "flow_aggregates", "load_ledger",
+TABLE_NAMES = ("flow_records", "capture_files", "capture_archive", "flow_aggregates", "load_ledger",
                "asn_public", "asn_private", "pinned_labels", "country_classes")
 
 

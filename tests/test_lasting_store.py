@@ -70,3 +70,14 @@ def test_streamed_rows_wait_for_their_day(spark):
     late = _listing(spark, "a/nfcapd.202603010005", "a/nfcapd.202603010000")
     assert [(r.ibyt, r["rank"]) for r in ingest.read_stream_daily(store, late).collect()] == [(20, 1)]
     assert ingest.read_stream_daily(store, late, first_day="2026-03-02").count() == 0
+
+
+def test_imported_summary_sums_the_lines_of_a_pair(spark):
+    store = st.TrafficStore(spark, run_folder(spark, "import"))
+    folder = run_folder(spark, "prepared")
+    lines = ["das,router,sas,ibyt,obyt,ipkt,opkt", "2,a,1,10,,1,0", "2,b,1,5,,1,0", ",b,1,7,1,1,0"]
+    spark.createDataFrame([("\n".join(lines),)], "value string").coalesce(1).write.text(folder)
+    for _ in range(2):
+        rows = st.import_summary(store, folder)
+    assert spark_rows(rows, ["sas", "das", "ibyt", "obyt", "ipkt", "opkt"]) == [
+        (1, 2, 15, None, 2, 0), (1, None, 7, 1, 1, 0)]

@@ -29,6 +29,8 @@ CASES = [
     (R.router_traffic_matrices, S.ROUTER_TRAFFIC_MATRICES_SQL),
     (R.daily_traffic_matrices, S.DAILY_TRAFFIC_MATRICES_SQL),
     (R.exporter_traffic_matrices, S.EXPORTER_TRAFFIC_MATRICES_SQL),
+    (R.matrix_traffic_account, S.MATRIX_TRAFFIC_ACCOUNT_SQL),
+    (R.traffic_change, S.TRAFFIC_CHANGE_SQL),
     (R.matrix_rows, S.MATRIX_ROWS_SQL),
     (R.write_matrix_json, S.WRITE_MATRIX_JSON_SQL),
     (R.institution_source_totals, S.INSTITUTION_SOURCE_TOTALS_SQL),

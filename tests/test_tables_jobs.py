@@ -33,6 +33,7 @@ CASES = [
     (PR.pair_summary, PR.PAIR_SUMMARY_SQL),
     (PR.read_daily_aggregates, PR.READ_DAILY_AGGREGATES_SQL),
     (PR.unloaded_aggregate_files, PR.UNLOADED_AGGREGATE_FILES_SQL),
+    (PR.stale_aggregate_files, PR.STALE_AGGREGATE_FILES_SQL),
     (PR.ordered_pairs, PR.ORDERED_PAIRS_SQL),
     (PR.pair_bytes_lookup, PR.PAIR_BYTES_LOOKUP_SQL),
     (PR.scaled_pair_bytes, PR.SCALED_PAIR_BYTES_SQL),
