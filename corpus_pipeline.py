@@ -28,13 +28,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     Rows that share that id stay once for each different text.
     """
     groups = near_duplicates.near_duplicates(docs.select("doc_id", "text"), shingle_words=4, max_bits=4)
-    first = saved(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").count(), "kept-ids")
-    first = first.withColumnRenamed("doc_id", "kept_id")
-    kept = docs.join(first.select("kept_id"), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    if not first.where("count > 1").head(1):
+    firsts = F.count_if(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("firsts")
+    ids = saved(groups.groupBy("doc_id").agg(firsts), "group-places").withColumnRenamed("doc_id", "listed_id")
+    same = F.col("doc_id").eqNullSafe(F.col("listed_id"))
+    # far fewer ids go than stay, so the texts meet the shorter list
+    kept = docs.join(ids.where("firsts = 0"), same, "left_anti")
+    again = ids.where("firsts > 1")
+    if not again.head(1):
         return kept
-    again = first.where("count > 1")
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id"))
     return kept.join(again, same, "left_anti").unionByName(kept.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
