@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flowmatrix.llm import near_duplicates, personal_data, phrase_search, source_mixing, toxicity
 from flowmatrix.llm.queries import ranked_weights, table, word_count
 from flowmatrix.llm.tables import saved
+from flowmatrix.session import small_side
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,10 +30,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     """
     groups = near_duplicates.near_duplicates(docs.select("doc_id", "text"), shingle_words=4, max_bits=4)
     firsts = F.count_if(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("firsts")
-    ids = saved(groups.groupBy("doc_id").agg(firsts), "group-places").withColumnRenamed("doc_id", "listed_id")
+    # most ids stay just once and need no place in the list
+    ids = groups.groupBy("doc_id").agg(firsts).where("firsts <> 1").withColumnRenamed("doc_id", "listed_id")
+    ids = saved(ids, "group-places")
     same = F.col("doc_id").eqNullSafe(F.col("listed_id"))
-    # far fewer ids go than stay, so the texts meet the shorter list
-    kept = docs.join(ids.where("firsts = 0"), same, "left_anti")
+    kept = docs.join(small_side(ids.where("firsts = 0")), same, "left_anti")
     again = ids.where("firsts > 1")
     if not again.head(1):
         return kept
