@@ -6,6 +6,8 @@ carry a third of all rows) is reduced inside each task before the shuffle.
 The top-n cut per router-day is a ranking window limited to n rows, which
 Spark runs as a partial per-task limit before the shuffle (WindowGroupLimit),
 so a busy router-day never sends more than n rows per task across the network.
+The cut runs in two steps, over parts of a router-day and then over what is
+left of them, so the last task ranks at most n rows from each part.
 """
 
 from __future__ import annotations
@@ -19,10 +21,12 @@ from pyspark.sql import functions as F
 from flowmatrix import defaults
 from flowmatrix.operators.captures import folder_of, router_folders, slot_start
 from flowmatrix.schemas import COUNTERS
-from flowmatrix.session import bounded_side
+from flowmatrix.session import bounded_side, cut_lineage, small_side
 
 DAY_KEYS = ("flow_day", "router")
 GROUP_KEYS = ("flow_day", "router", "sas", "das", "ra")
+# A router-day is first cut in so many parts, each in a task of its own.
+CUT_PARTS = 32
 
 
 def filter_flows(flows: DataFrame, condition: Column | str | None = None) -> DataFrame:
@@ -81,13 +85,17 @@ def top_per_day(daily: DataFrame, n: int | None = defaults.DAILY_TOP_N,
     numbers last. ``n=None`` keeps every row (ranked). ``extra_keys`` split a
     router-day into separately ranked parts.
     """
-    order = Window.partitionBy(*DAY_KEYS, *extra_keys).orderBy(
-        F.col(by).desc_nulls_last(), F.col("sas").asc_nulls_last(),
-        F.col("das").asc_nulls_last(), F.col("ra").asc_nulls_last())
-    ranked = daily.withColumn("rank", F.row_number().over(order))
-    if n is not None:
-        ranked = ranked.where(F.col("rank") <= n)
-    return ranked
+    heaviest = [F.col(by).desc_nulls_last(), F.col("sas").asc_nulls_last(),
+                F.col("das").asc_nulls_last(), F.col("ra").asc_nulls_last()]
+
+    def place(*keys: Column | str) -> Column:
+        return F.row_number().over(Window.partitionBy(*DAY_KEYS, *extra_keys, *keys).orderBy(*heaviest))
+
+    if n is None:
+        return daily.withColumn("rank", place())
+    part = F.pmod(F.xxhash64("sas", "das", "ra"), F.lit(CUT_PARTS))
+    leading = daily.withColumn("_part", part).withColumn("_place", place("_part")).where(F.col("_place") <= n)
+    return leading.drop("_part", "_place").withColumn("rank", place()).where(F.col("rank") <= n)
 
 
 def cut_share(daily: DataFrame, n: int = defaults.DAILY_TOP_N) -> DataFrame:
@@ -147,19 +155,27 @@ def with_dirt_flags(flows: DataFrame, listing: DataFrame,
     )
 
 
-def quality_report(flows: DataFrame, listing: DataFrame,
-                   root: str = defaults.CAPTURE_ROOT) -> DataFrame:
-    """Counts of each kind of dirt per router-day of the raw flows.
+def repeated_rows(flows: DataFrame) -> DataFrame:
+    """Per router-day, how many rows equal another one in every column, the first of each not counted.
 
-    Exact repeat counting groups on every column once (one shuffle); the
-    other counts ride along as sums weighted by each distinct row's count.
+    Only a hash of each row is shuffled. Rows whose hash occurs more than once
+    are then compared in full, so a chance collision is never counted.
     """
-    flagged = with_dirt_flags(flows, listing, root)
+    row_hash = F.xxhash64(*flows.columns)
+    hashes = flows.select(row_hash.alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
+    shared = cut_lineage(hashes.where(F.col("_n") > 1).select("_hash"))
+    alike = flows.withColumn("_hash", row_hash).join(small_side(shared), "_hash", "left_semi")
+    return (alike.groupBy(*flows.columns).agg((F.count(F.lit(1)) - 1).alias("_extra"))
+            .groupBy(*DAY_KEYS).agg(F.sum("_extra").alias("n_repeat")))
+
+
+def quality_report(flows: DataFrame, listing: DataFrame,
+                   root: str = defaults.CAPTURE_ROOT) -> DataFrame:
+    """Counts of each kind of dirt per router-day of the raw flows."""
     dirt = ["_null_as", "_zero_as", "_te_before_ts", "_late", "_other_folder"]
-    distinct_rows = flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return (distinct_rows.groupBy(*DAY_KEYS).agg(
-        F.sum("_n").alias("n_rows"),
-        (F.sum("_n") - F.count(F.lit(1))).alias("n_repeat"),
-        *[F.sum(F.col(d) * F.col("_n")).alias("n" + d) for d in dirt])
-        .select("flow_day", "router", "n_rows", "n_repeat", "n_null_as", "n_zero_as",
-                "n_te_before_ts", "n_late", "n_other_folder"))
+    totals = with_dirt_flags(flows, listing, root).groupBy(*DAY_KEYS).agg(
+        F.count(F.lit(1)).alias("n_rows"), *[F.sum(d).alias("n" + d) for d in dirt])
+    repeats = repeated_rows(flows).withColumnsRenamed({"flow_day": "_day", "router": "_router"})
+    same_day = F.col("flow_day").eqNullSafe(F.col("_day")) & F.col("router").eqNullSafe(F.col("_router"))
+    return totals.join(repeats, same_day, "left").select(
+        "flow_day", "router", "n_rows", F.coalesce("n_repeat", F.lit(0)).alias("n_repeat"), *["n" + d for d in dirt])

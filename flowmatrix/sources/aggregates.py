@@ -21,6 +21,12 @@ AGGREGATE_NAME_PATTERN = r"aggregated_netflow\.(.+)\.([0-9]{8})\.csv$"
 # Lossless text form of microsecond UTC timestamps in CSV files.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Columns are checked against the header; a malformed value fails the read.
+CSV_READ_OPTIONS = {
+    "header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"',
+    "ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True, "timestampFormat": CSV_TIMESTAMP_FORMAT,
+}
+
 
 def router_of_file(path: Column | str) -> Column:
     """Router named in an aggregate file name (text between prefix and final date)."""
@@ -54,15 +60,29 @@ def read_aggregate_csv_files(spark: SparkSession, paths: str | list[str]) -> Dat
     padded with spaces are parsed, and a malformed counter fails the read
     rather than silently turning into null.
     """
-    df = (spark.read.schema(CAPTURE_SCHEMA)
-          .option("header", True).option("enforceSchema", False)
-          .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
-          .option("mode", "FAILFAST").option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-          .csv(paths))
+    df = spark.read.schema(CAPTURE_SCHEMA).options(**CSV_READ_OPTIONS).csv(paths)
     df = df.withColumn("source_file", F.col("_metadata.file_path"))
     return read_daily_aggregates(df)
 
 
+def landed_file_name(path: Column | str) -> Column:
+    """``data/aggregated_netflow.<router>.<day>.csv`` for the location of an aggregate file.
+
+    Files carry that name themselves, or lie in the folders of
+    :func:`write_daily_csv`. Any other location is returned as it is.
+    """
+    plain = lambda c: F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
+    location = plain(F.col(path) if isinstance(path, str) else path)
+    own_name = F.regexp_extract(location, r"(aggregated_netflow\.[^/]+\.[0-9]{8}\.csv)$", 1)
+    folders = r"/flow_day=([0-9-]{10})/router=([^/]+)/[^/]+$"
+    day = F.replace(F.regexp_extract(location, folders, 1), F.lit("-"), F.lit(""))
+    # a folder's name escapes special characters once more
+    router = plain(F.regexp_extract(location, folders, 2))
+    return (F.when(own_name != "", F.concat(F.lit("data/"), own_name))
+            .when(day != "", F.concat(F.lit("data/aggregated_netflow."), router, F.lit("."), day, F.lit(".csv")))
+            .otherwise(location))
+
+
 def write_daily_csv(daily: DataFrame, root: str) -> None:
     """Write one headed 48-column CSV per router-day under ``root``.
 
