@@ -2,16 +2,19 @@
 
 The kernel compares words by the character triples they share, in order but
 not necessarily side by side; wider triples weigh less. A word with inserted
-or left-out characters so stays close to the insult it hides. Landmark words
-(Nyström's method) turn the kernel into a linear function of triples, which is
-how whole texts are scored: one table lookup for each triple.
+or left-out characters so stays close to the insult it hides. Marks between
+letters are left out, and letters set apart by white space are also read as
+words. Landmark words (Nyström's method) turn the kernel into a linear function
+of triples, which is how whole texts are scored: one table lookup for each triple.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from math import log
 
 import numpy as np
@@ -21,12 +24,10 @@ from pyspark.sql import functions as F
 
 from flowmatrix.llm.text_batches import text_chunks
 
-#: Characters as 6-bit codes: white space 0, letters 1-26 (either case), digits 27, the rest 32-63.
-CODES = bytes(0 if b < 33 else (b | 32) - 96 if 97 <= b | 32 <= 122 and b < 128 else 27 if b < 128 else 32 + (b & 31)
-              for b in range(256))
-#: ASCII punctuation is left out before anything else, inside words too.
-PUNCTUATION = bytes(b for b in range(33, 127) if not chr(b).isalnum())
-LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+#: Code of characters that are left out before anything else, inside words too.
+MARK = 255
+#: Planes of Unicode from here on have no letters.
+LAST_POINT = 0x3FFFF
 #: Distances from a triple's first to its second and third character.
 SHAPES = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4))
 #: Weight of a triple for each character that it spans beyond three.
@@ -36,6 +37,39 @@ LANDMARKS, TRAINING_WORDS, ROUNDS = 300, 6000, 3
 EVIDENCE = 14.0
 #: Margin from which a word of a toxic text is taken as a further example.
 SURE = 0.3
+#: Letters set apart that are read as words at a time.
+SPACED_BLOCK = 1 << 14
+
+
+@cache
+def character_codes() -> np.ndarray:
+    """6-bit codes by code point: white space 0, letters a-z 1-26 (either case), digits 27, other letters 32-63; or MARK.
+
+    Vowel signs count as letters; accents written as characters of their own are marks.
+    """
+    def code(c: str) -> int:
+        low = c.lower()[0]
+        if c <= " " or c.isspace():
+            return 0
+        if "a" <= low <= "z":
+            return ord(low) - 96
+        if c.isalnum() or unicodedata.category(c) in ("Mn", "Mc") and not unicodedata.combining(c):
+            return 27 if c.isascii() else 32 + (ord(low) & 31)
+        return MARK
+
+    return np.array([code(chr(i)) for i in range(LAST_POINT + 1)], np.uint8)
+
+
+def characters(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Code point and code of each character."""
+    points = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
+    return points, character_codes()[np.minimum(points, LAST_POINT)]
+
+
+def plain_words(text: bytes) -> list[str]:
+    """The words of a text in lower case, without marks."""
+    points, codes = characters(text.decode("utf-8", "replace"))
+    return np.where(codes == 0, 32, points)[codes != MARK].astype("<u4").tobytes().decode("utf-32-le").lower().split()
 
 
 def triples(codes: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
@@ -55,17 +89,19 @@ def triples(codes: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
         yield index, DECAY ** (last - 2)
 
 
-def word_codes(words: list[bytes]) -> np.ndarray:
-    return np.frombuffer((b" " + b" ".join(words) + b"     ").translate(CODES), np.uint8)
+def word_codes(words: list[str]) -> np.ndarray:
+    codes = characters(" " + " ".join(words) + "     ")[1]
+    return codes[codes != MARK]
 
 
 @dataclass
 class ToxicWords:
-    """A weight for each triple, and how the words' margins make a text's score."""
+    """A weight for each triple, how the words' margins make a text's score, and how long toxic words are."""
 
     table: np.ndarray
     bias: float
     text_weights: np.ndarray
+    lengths: tuple[int, ...] = ()
 
     def margins(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Margin of each word, and where its leading white space stands."""
@@ -79,11 +115,47 @@ class ToxicWords:
         lengths = np.diff(np.append(starts, n))
         return np.add.reduceat(total, starts) / np.sqrt(lengths) + np.float32(self.bias), starts
 
+    def read_spaced(self, codes: np.ndarray, margins: np.ndarray, starts: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Margins and starts of the words, with toxic words whose letters are set apart as one word each.
+
+        In a row of single letters, every stretch as long as a toxic word is read
+        as a word; of overlapping toxic ones the most toxic counts. ``edges`` tells
+        where texts begin.
+        """
+        single = np.flatnonzero(codes[starts + 2] == 0)
+        text = np.searchsorted(edges, starts[single], "right")
+        row = np.cumsum(np.diff(single, prepend=-2) != 1) + text
+        letters = codes[starts[single] + 1]
+        best, size = np.zeros(len(single), np.float32), np.zeros(len(single), int)
+        for length in self.lengths:
+            if length > len(single):
+                continue
+            stretches = np.lib.stride_tricks.sliding_window_view(letters, length)
+            whole = np.flatnonzero(row[:len(stretches)] == row[length - 1:])
+            step = max(1, SPACED_BLOCK // length)
+            for at in (whole[i:i + step] for i in range(0, len(whole), step)):
+                words = np.pad(stretches[at], ((0, 0), (1, 0))).ravel()
+                found, _ = self.margins(np.append(words, np.zeros(4, np.uint8)))
+                better = found > best[at]
+                best[at[better]], size[at[better]] = found[better], length
+        free, kept = np.ones(len(single), bool), np.ones(len(starts), bool)
+        toxic = np.flatnonzero(size)
+        for i in toxic[np.argsort(-best[toxic], kind="stable")].tolist():
+            if free[i:i + size[i]].all():
+                free[i:i + size[i]] = False
+                margins[single[i]] = best[i]
+                kept[single[i] + 1:single[i] + size[i]] = False
+        return margins[kept], starts[kept]
+
     def features(self, texts: list[bytes]) -> np.ndarray:
         """For each text: highest margin, toxic words by count and by share, and 1."""
-        texts = [t.translate(None, PUNCTUATION) for t in texts]
-        margins, starts = self.margins(word_codes(texts))
-        first = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts)]))
+        read = [t.decode("utf-8", "replace") for t in texts]
+        codes = characters(" " + " ".join(read) + "     ")[1]
+        kept = codes != MARK
+        edges = np.concatenate([[0], np.cumsum(kept)])[np.cumsum([0, *(len(t) + 1 for t in read)])]
+        codes = codes[kept]
+        margins, starts = self.read_spaced(codes, *self.margins(codes), edges)
+        first = np.searchsorted(starts, edges)
         hits = np.concatenate([[0.0], np.cumsum(margins > 0)])[first]
         count, words = np.diff(hits), np.diff(first)
         highest = np.full(len(texts), -1.0)
@@ -96,7 +168,7 @@ class ToxicWords:
         return 1 / (1 + np.exp(-self.features(texts) @ self.text_weights))
 
 
-def kernel_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def kernel_features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word, triple and weight of everything that the kernel sees in a list of words."""
     codes = word_codes(words)
     owner = np.cumsum((codes == 0)[:-4]) - 1
@@ -107,7 +179,7 @@ def kernel_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndar
     return word[keep], triple[keep], (weight[keep] / np.sqrt(lengths[word[keep]]))
 
 
-def train_words(toxic: Counter, clean: Counter, chosen: list[bytes]) -> tuple[np.ndarray, float]:
+def train_words(toxic: Counter, clean: Counter, chosen: list[str]) -> tuple[np.ndarray, float]:
     """Weight of each triple and bias of a machine that tells the chosen toxic words from clean ones."""
     common = [w for w, _ in clean.most_common(TRAINING_WORDS // 2)]
     rest = sorted(clean.keys() - set(common), key=hash_order)[:TRAINING_WORDS // 2]
@@ -141,10 +213,10 @@ def train_words(toxic: Counter, clean: Counter, chosen: list[bytes]) -> tuple[np
     return table, float(solution[-1])
 
 
-def hash_order(word: bytes) -> int:
+def hash_order(word: str) -> int:
     import xxhash
 
-    return xxhash.xxh64_intdigest(word)
+    return xxhash.xxh64_intdigest(word.encode())
 
 
 def train_toxicity(texts: list[bytes], toxic: list[bool]) -> ToxicWords:
@@ -154,15 +226,15 @@ def train_toxicity(texts: list[bytes], toxic: list[bool]) -> ToxicWords:
     others. Each further round adds, for every toxic text, its most toxic words
     under the machine so far, if clean texts hardly have them.
     """
-    seen: dict[bytes, bytes] = {}
-    sets = [{seen.setdefault(w, w) for w in t.translate(LOWER, PUNCTUATION).split()} for t in texts]
+    seen: dict[str, str] = {}
+    sets = [{seen.setdefault(w, w) for w in plain_words(t)} for t in texts]
     counts = {True: Counter(), False: Counter()}
     for words, label in zip(sets, toxic):
         counts[label].update(words)
     number = Counter(toxic)
     share = number[True] / max(1, len(texts))
 
-    def evidence(word: bytes) -> float:
+    def evidence(word: str) -> float:
         """Log-likelihood ratio for the word being more frequent in toxic texts."""
         t, c = counts[True][word], counts[False][word]
         found = t / (t + c)
@@ -181,6 +253,7 @@ def train_toxicity(texts: list[bytes], toxic: list[bool]) -> ToxicWords:
                 margins, _ = model.margins(word_codes(own))
                 more |= {own[i] for i in np.argsort(-margins)[:3] if margins[i] > SURE and evidence(own[i]) > EVIDENCE / 8}
         chosen = sorted(more, key=lambda w: (-counts[True][w], w))[:TRAINING_WORDS // 2]
+    model.lengths = tuple(sorted({len(w) for w in chosen if len(w) > 2}))
     inputs = np.concatenate([model.features(texts[i:i + 100]) for i in range(0, len(texts), 100)])
     wanted = np.array(toxic, float)
     for _ in range(50):

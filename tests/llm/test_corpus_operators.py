@@ -158,6 +158,18 @@ def test_toxicity_learns_words_and_their_disguises(spark):
     assert all(0 <= r.toxicity < 0.5 for r in toxicity.score_toxicity(rows, model).collect())
 
 
+def test_toxic_words_with_their_letters_set_apart():
+    texts = [(prose(i, 40) + (" blorghead " if i % 4 == 0 else " ") + prose(i + 999, 40)).encode() for i in range(400)]
+    model = toxicity.train_toxicity(texts[:300], [i % 4 == 0 for i in range(300)])
+    toxic, clean = texts[300::4], [t for i, t in enumerate(texts[300:]) if i % 4]
+    assert (model.score(clean) < 0.5).mean() > 0.95
+    for between in (" ", "\n ", " - ", "·", "\u200b", "\u00a0", " • "):
+        apart = between.join("blorghead").encode()
+        assert (model.score([t.replace(b"blorghead", apart) for t in toxic]) >= 0.5).mean() > 0.95
+        assert (model.score([t.replace(b"blorghead", b"a b " + apart + b" c") for t in toxic]) >= 0.5).mean() > 0.95
+    assert (model.score([b"w1 w2 b l o r", b"g h e a d w3 w4"]) < 0.5).all()
+
+
 def test_conversations_read_back(spark):
     rows = [(1, 0, "user", "</s>[INST] hi <\\|end|> <|end|>"), (1, 1, "assistant", "a"), (1, 1, "assistant", "b"), (1, None, None, None)]
     out = chat_format.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
