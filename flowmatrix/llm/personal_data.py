@@ -1,10 +1,11 @@
 """Personal data by patterns and a skip-chain conditional random field.
 
 Patterns find well-formed addresses and numbers. The field labels every token
-with a digit or an at sign: neighbouring tokens share a potential, and so do
-distant tokens of one document with the same digits or letters. Messages passed
-along all these links carry a label from where it is plain to where it is not,
-such as a phone number that is written out in full only once.
+with a digit or an at sign: neighbouring tokens share a potential, and all
+tokens of one document with the same digits or letters are linked to a node of
+their own. Messages passed along all these links carry a label from where it is
+plain to where it is not, such as a phone number that is written out in full
+only once, however often and however far away it is repeated.
 """
 
 from __future__ import annotations
@@ -34,7 +35,10 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TOKEN = re.compile(r"[^\s\"'#$%&*|!?;:,<>=\[\]]+")
 #: Posterior probability from which the field's label becomes a span.
 SURE = 0.9
-ROUNDS = 8
+#: Messages are passed until none changes by more than this.
+STILL = 1e-6
+#: Share of a new message that is taken over, and how it shrinks each time, so that messages that swing come to rest.
+STEP, SHRINK = 0.5, 0.98
 
 
 def luhn(digits: str) -> bool:
@@ -79,15 +83,15 @@ class Tokens:
     keys: list[str | None]
 
     def links(self) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of side-by-side tokens, and pairs of a token and the one before it with the same key."""
-        near, far, last = [], [], {}
+        """Pairs of side-by-side tokens; and for each token whose key its text repeats, the key's node and the token, by node."""
+        near, places = [], {}
         for i, (text, key) in enumerate(zip(self.text, self.keys)):
             if i and self.text[i - 1] == text and self.spans[i][0] - self.spans[i - 1][1] <= 1:
                 near.append((i - 1, i))
             if key:
-                if (text, key) in last:
-                    far.append((last[text, key], i))
-                last[text, key] = i
+                places.setdefault((text, key), []).append(i)
+        repeated = (own for own in places.values() if len(own) > 1)
+        far = [(node, i) for node, own in enumerate(repeated) for i in own]
         return np.array(near, int).reshape(-1, 2), np.array(far, int).reshape(-1, 2)
 
 
@@ -120,26 +124,40 @@ class EntityField:
     far: np.ndarray
 
     def marginals(self, tokens: Tokens, fixed: np.ndarray) -> np.ndarray:
-        """Label probabilities of each token by loopy message passing; ``fixed`` has known labels, or -1."""
+        """Label probabilities of each token by loopy message passing; ``fixed`` has known labels, or -1.
+
+        A node has the labels that are known of its tokens. What is known takes no
+        messages, so no number of doubtful repeats outvotes it.
+        """
         own = np.array([sum((self.weights[self.features[f]] for f in fs if f in self.features), np.zeros(len(KINDS) + 1)) for fs in tokens.features])
-        own[fixed >= 0] = -20.0
-        own[np.flatnonzero(fixed >= 0), fixed[fixed >= 0]] = 0.0
+        count = len(own)
         near, far = tokens.links()
+        seen = np.zeros((count + (far[-1, 0] + 1 if len(far) else 0), own.shape[1]))
+        seen[np.flatnonzero(fixed >= 0), fixed[fixed >= 0]] = 1
+        far = far + [count, 0]
+        np.add.at(seen, far[:, 0], seen[far[:, 1]])
+        total = seen.sum(1, keepdims=True)
+        own = np.concatenate([own, np.zeros((len(seen) - count, own.shape[1]))])
+        own = np.where(total > 0, np.log(np.maximum(seen / np.maximum(total, 1), np.exp(-20))), own)
         source = np.concatenate([near[:, 0], near[:, 1], far[:, 0], far[:, 1]])
         target = np.concatenate([near[:, 1], near[:, 0], far[:, 1], far[:, 0]])
-        back = np.concatenate([np.arange(len(near)) + len(near), np.arange(len(near)),
-                               np.arange(len(far)) + 2 * len(near) + len(far), np.arange(len(far)) + 2 * len(near)])
-        table = np.concatenate([np.repeat(x[None], n, 0) for x, n in (
-            (self.near, len(near)), (self.near.T, len(near)), (self.far, 2 * len(far)))])
-        messages = np.zeros((len(source), own.shape[1]))
-        for _ in range(ROUNDS):
+        edges = np.cumsum([0, len(near), len(near), len(far), len(far)])
+        back = np.concatenate([np.arange(edges[i], edges[i + 1]) for i in (1, 0, 3, 2)])
+        tables = [np.exp(x) for x in (self.near, self.near.T, self.far, self.far)]
+        takes = total[target] == 0
+        messages, new, step, change = np.zeros((len(source), own.shape[1])), np.zeros((len(source), own.shape[1])), STEP, 1.0
+        while True:
             belief = own.copy()
             np.add.at(belief, target, messages)
-            new = np.logaddexp.reduce((belief[source] - messages[back])[:, :, None] + table, axis=1)
-            messages = 0.5 * messages + 0.5 * (new - np.logaddexp.reduce(new, axis=1, keepdims=True))
-        belief = own.copy()
-        np.add.at(belief, target, messages)
-        return np.exp(belief - np.logaddexp.reduce(belief, axis=1, keepdims=True))
+            if change <= STILL or not len(source):
+                return np.exp(belief - np.logaddexp.reduce(belief, axis=1, keepdims=True))[:count]
+            sent = belief[source] - messages[back]
+            sent = np.exp(sent - sent.max(1, keepdims=True))
+            for i, table in enumerate(tables):
+                new[edges[i]:edges[i + 1]] = sent[edges[i]:edges[i + 1]] @ table
+            moved = step * (np.log(new / new.sum(1, keepdims=True)) * takes - messages)
+            messages += moved
+            change, step = np.abs(moved).max(), step * SHRINK
 
 
 def covering(tokens: Tokens, spans: list[list[Span]]) -> np.ndarray:
@@ -184,7 +202,7 @@ def train_field(texts: list[str]) -> EntityField:
         return np.log(joint * joint.sum() / joint.sum(1, keepdims=True) / joint.sum(0, keepdims=True))
 
     near, far = tokens.links()
-    both = agreement(far)
+    both = agreement(np.stack([far[:-1, 1], far[1:, 1]], 1)[far[:-1, 0] == far[1:, 0]])
     return EntityField(features, weights, agreement(near), (both + both.T) / 2)
 
 

@@ -148,6 +148,16 @@ def test_personal_data_keeps_patterns_and_splits_joined_numbers():
     assert set(known[0]) <= set(every[0]) and [text[a:b] for a, k, b in every[0] if k == 2] == [card, card]
 
 
+@pytest.mark.parametrize("repeats", [1, 5, 60, 2000])
+def test_every_repeat_of_a_known_number_is_found(repeats):
+    # a field to which a token's shape says next to nothing, and rather no than yes
+    field = personal_data.EntityField({"any": 0}, np.array([[0.5, 0, 0, 0, 0]]), np.zeros((5, 5)), 5 * np.eye(5))
+    again = " then 555-7713 again" * repeats
+    known, every = personal_data.spans_of(field, [again + " call +1 (017) 555-7713 now" + again, again])
+    assert len(known[0]) == 1 and len(every[0]) == 1 + 2 * repeats
+    assert every[1] == []
+
+
 def test_toxicity_learns_words_and_their_disguises(spark):
     texts = [(prose(i, 40) + (" blorghead " if i % 4 == 0 else " ") + prose(i + 999, 40)).encode() for i in range(400)]
     model = toxicity.train_toxicity(texts[:300], [i % 4 == 0 for i in range(300)])
