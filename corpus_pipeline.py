@@ -24,21 +24,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id.
+    """Keep one row of each group of near duplicates, the one with the smallest id.
 
-    Rows that share that id stay once for each different text.
+    Where ids repeat or are null, every row gets a stored number of its own, which
+    decides between rows of one id.
     """
-    groups = near_duplicates.near_duplicates(docs.select("doc_id", "text"), shingle_words=4, max_bits=4)
-    firsts = F.count_if(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("firsts")
-    # most ids stay just once and need no place in the list
-    ids = groups.groupBy("doc_id").agg(firsts).where("firsts <> 1").withColumnRenamed("doc_id", "listed_id")
-    ids = saved(ids, "group-places")
-    same = F.col("doc_id").eqNullSafe(F.col("listed_id"))
-    kept = docs.join(small_side(ids.where("firsts = 0")), same, "left_anti")
-    again = ids.where("firsts > 1")
-    if not again.head(1):
-        return kept
-    return kept.join(again, same, "left_anti").unionByName(kept.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    own = place = "doc_id"
+    rows, key = docs, F.col("doc_id")
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").head(1):
+        own, place = "row_number", "doc_id.row_number"
+        rows = saved(docs.withColumn(own, F.monotonically_increasing_id()), "numbered-rows")
+        key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", own)
+    groups = near_duplicates.near_duplicates(rows.select(key.alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+    first = F.col(place.replace("doc_id", "component_id", 1))
+    gone = saved(groups.where(F.col(place) != first).select(F.col(place).alias("gone")), "group-places")
+    return rows.join(small_side(gone), F.col(own) == F.col("gone"), "left_anti").select(docs.columns)
 
 
 def drop_benchmark_overlap(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,3 +14,12 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(
         [rows[0], rows[3], rows[4], rows[5], rows[6]], key=str)
+
+
+def test_copies_go_even_if_their_id_has_another_text(spark):
+    copied, other, nameless = "the same five words again", "one text under this id", "no number was given here"
+    rows = [(1, copied, 1), (2, other, 2), (2, copied, 3), (2, copied, 4), (None, nameless, 5), (None, nameless, 5),
+            (None, copied, 6), (0, "", 7), (None, "", 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, extra int")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[1], rows[4], rows[7]], key=str)
