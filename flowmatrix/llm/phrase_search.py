@@ -10,20 +10,23 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
+from flowmatrix.llm.tables import saved
 from flowmatrix.llm.text_batches import Words, gram_hashes, text_chunks, words_of
+from flowmatrix.session import small_side
 
 BLOCK_WORDS = 3
 TABLE_BITS = 20
 #: Words that one cursor of the search covers; a task moves many cursors at once.
 LANE_WORDS = 1024
-#: The test sets travel to every executor, so their text may not exceed this many bytes.
+#: Items travel to every executor, so at most so many bytes of their text are searched at a time.
 MAX_ITEM_BYTES = 64 << 20
 
 
@@ -87,22 +90,21 @@ def phrase_tables(texts: list[str | None], length: int) -> list[PhraseTable]:
     return list(tables.values())
 
 
-def find_phrases(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
-    """Find runs of ``length`` words that documents share with test items.
+def item_sets(items: DataFrame) -> Iterator[list[Row]]:
+    """Ids and texts of the items in sets of at most MAX_ITEM_BYTES of text, but one item at least."""
+    own, size = [], 0
+    for row in items.select(F.col("item_id").cast("string"), "text").toLocalIterator():
+        length = len((row["text"] or "").encode())
+        if own and size + length > MAX_ITEM_BYTES:
+            yield own
+            own, size = [], 0
+        own.append(row)
+        size += length
+    yield own
 
-    ``docs`` needs text, ``items`` item_id and text. Letters A-Z are
-    lower-cased, and words are runs of letters and digits. Adds to every row of
-    ``docs``, replacing columns of the same names: n_words, n_hit (words inside
-    any occurrence) and items (ids of the items found, distinct, as sorted
-    strings; items with a null id are found but not named). Null and empty
-    texts have no words. Raises ValueError if the items hold more than
-    MAX_ITEM_BYTES of text, since every executor keeps them all.
-    """
-    docs = docs.drop("n_words", "n_hit", "items")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_ITEM_BYTES:
-        raise ValueError(f"the test items hold {size} bytes of text; search them in sets of at most {MAX_ITEM_BYTES}")
-    rows = items.select(F.col("item_id").cast("string"), "text").collect()
+
+def search_set(docs: DataFrame, rows: list[Row], length: int) -> DataFrame:
+    """Add n_words, phrase_hits (stretches of words inside any occurrence, as first word and end) and items."""
     names = [r[0] for r in rows]
     shared = docs.sparkSession.sparkContext.broadcast([r[1] for r in rows])
 
@@ -117,11 +119,60 @@ def find_phrases(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFra
                     edges[start] += 1
                     edges[start + table.length] -= 1
                     found[int(np.searchsorted(words.first, start, "right")) - 1] |= which
-            hits = np.concatenate([[0], np.cumsum(np.cumsum(edges) > 0)])[words.first]
+            inside = np.cumsum(edges) > 0
+            hits: list[list[dict[str, int]]] = [[] for _ in texts]
+            for k in found:
+                turns = np.flatnonzero(np.diff(inside[words.first[k]:words.first[k + 1]], prepend=False, append=False))
+                hits[k] = [{"first": a, "end": b} for a, b in turns.reshape(-1, 2).tolist()]
             named = [sorted({names[i] for i in found.get(k, ())} - {None}) for k in range(len(texts))]
             yield pa.RecordBatch.from_arrays(
-                [*rows.columns, pa.array(np.diff(words.first), pa.int64()), pa.array(np.diff(hits), pa.int64()),
-                 pa.array(named, pa.list_(pa.string()))], [*rows.schema.names, "n_words", "n_hit", "items"])
+                [*rows.columns, pa.array(np.diff(words.first), pa.int64()),
+                 pa.array(hits, pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))),
+                 pa.array(named, pa.list_(pa.string()))], [*rows.schema.names, "n_words", "phrase_hits", "items"])
 
-    schema = StructType([*docs.schema.fields]).add("n_words", LongType()).add("n_hit", LongType())
+    stretch = StructType().add("first", LongType()).add("end", LongType())
+    schema = StructType([*docs.schema.fields]).add("n_words", LongType()).add("phrase_hits", ArrayType(stretch))
     return docs.mapInArrow(search, schema.add("items", ArrayType(StringType())))
+
+
+def words_inside(hits: Column) -> Column:
+    """Words in any of the stretches, which may overlap."""
+    state = lambda words, end: F.struct(words.alias("words"), end.alias("end"))
+    nothing = F.lit(0).cast("long")
+    return F.aggregate(
+        F.array_sort(hits), state(nothing, nothing),
+        lambda s, h: state(s["words"] + F.greatest(nothing, h["end"] - F.greatest(h["first"], s["end"])), F.greatest(s["end"], h["end"])),
+        lambda s: s["words"])
+
+
+def find_phrases(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
+    """Find runs of ``length`` words that documents share with test items.
+
+    ``docs`` needs text, ``items`` item_id and text. Letters A-Z are
+    lower-cased, and words are runs of letters and digits. Adds to every row of
+    ``docs``, replacing columns of the same names: n_words, n_hit (words inside
+    any occurrence) and items (ids of the items found, distinct, as sorted
+    strings; items with a null id are found but not named). Null and empty
+    texts have no words. Items with more than MAX_ITEM_BYTES of text are searched
+    in sets, one after the other; the documents are then stored once.
+    """
+    docs = docs.drop("n_words", "n_hit", "items")
+    sets = item_sets(items)
+    first, second = next(sets), next(sets, None)
+    if second is None:
+        found = search_set(docs, first, length)
+    else:
+        stored = saved(docs.withColumn("phrase_row", F.monotonically_increasing_id()), "phrase-documents")
+        texts, parts = stored.select("phrase_row", "text"), []
+        for own in chain([first, second], sets):
+            part = search_set(texts, own, length).drop("text")
+            # the first set counts the words of all rows, the others add what they find
+            parts.append(saved(part if not parts else part.where("size(phrase_hits) > 0"), "phrase-hits"))
+        every = parts[0]
+        for part in parts[1:]:
+            every = every.unionByName(part)
+        merged = every.groupBy("phrase_row").agg(
+            F.max("n_words").alias("n_words"), F.flatten(F.collect_list("phrase_hits")).alias("phrase_hits"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+        found = stored.join(small_side(saved(merged, "phrase-hits")), "phrase_row")
+    return found.select(*docs.columns, "n_words", words_inside(F.col("phrase_hits")).alias("n_hit"), "items")

@@ -81,9 +81,12 @@ def test_shards_miss_no_pair(monkeypatch, max_bits):
     assert met.all()
 
 
-def test_phrases_match_plain_python(spark, docs):
+@pytest.mark.parametrize("set_bytes", [phrase_search.MAX_ITEM_BYTES, 20])
+def test_phrases_match_plain_python(monkeypatch, spark, docs, set_bytes):
+    monkeypatch.setattr(phrase_search, "MAX_ITEM_BYTES", set_bytes)
     long = prose(1, 4000)
-    items = spark.createDataFrame([(1, " ".join(long.split()[50:75])), (2, "BOXKäMPFER"), (3, None), (None, "word")], "item_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(long.split()[50:75])), (2, "BOXKäMPFER"), (3, None), (None, "word"),
+                                   (4, " ".join(long.split()[60:90]))], "item_id long, text string")
     split = lambda text: re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     for size in (10, 2):
         phrases = {}
