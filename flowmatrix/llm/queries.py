@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowmatrix.llm import (license_scan, near_duplicates, personal_data, phrase_search, quality_rules, repeated_passages,
-                            source_mixing, token_counts, toxicity)
+                            source_mixing, token_counts, token_ids, toxicity)
 
 #: Weights of the sources in order of their names, repeating.
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
@@ -97,3 +97,12 @@ def token_totals(spark: SparkSession, folder: str, vocabulary: str = "byte_bpe_5
     """Tokens of each document; the vocabulary file lies in the folder that TOKENIZER_DIR names."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary), encoding="utf-8") as file:
         return token_counts.count_tokens(table(spark, folder, "documents"), file.read())
+
+
+def token_round_trip(spark: SparkSession, folder: str, vocabulary: str = "byte_bpe_50k.tiktoken") -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary), "rb") as file:
+        ranks = file.read()
+    decoded = token_ids.decode_tokens(token_ids.encode_texts(table(spark, folder, "documents"), ranks), ranks)
+    return decoded.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("text_bytes", 256).alias("decoded_sha256"))

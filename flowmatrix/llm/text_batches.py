@@ -24,13 +24,14 @@ _BASE = 0x9E3779B97F4A7C13
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+def text_chunks(batches: Iterator[pa.RecordBatch], limit: int = CHUNK_BYTES,
+                column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Slices of the batches with at most ``limit`` bytes of text (one row at least), with their texts.
 
     A null text is given as an empty one.
     """
     for batch in batches:
-        texts = batch.column(batch.schema.get_field_index("text")).cast(pa.binary())
+        texts = batch.column(batch.schema.get_field_index(column)).cast(pa.binary())
         ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         start = 0
         while start < len(batch):
