@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
-from flowmatrix.llm.text_batches import text_chunks
+from flowmatrix.llm.text_batches import TRAINING_BYTES, text_chunks
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]
@@ -239,9 +239,11 @@ def spans_of(field: EntityField, texts: list[str]) -> tuple[list[list[Span]], li
 def fit_personal_data(docs: DataFrame, limit: int = 4000) -> EntityField:
     """Train on at most ``limit`` different texts with a digit or an at sign, chosen by a hash of the text.
 
+    Texts of more than TRAINING_BYTES are left out of the training only.
     The hashes decide first, so that only the chosen texts reach the driver.
     """
-    texts = docs.select("text", F.xxhash64("text").alias("hash")).where(F.col("text").rlike("[0-9@]"))
+    texts = docs.select("text", F.xxhash64("text").alias("hash")).where(
+        (F.octet_length("text") <= TRAINING_BYTES) & F.col("text").rlike("[0-9@]"))
     hashes = [r[0] for r in texts.select("hash").distinct().orderBy("hash").limit(limit).collect()]
     chosen = texts.where(F.col("hash") <= hashes[-1]).groupBy("hash").agg(F.min("text").alias("text")) if hashes else texts
     return train_field([r["text"] for r in chosen.orderBy("hash").collect()])

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
-from flowmatrix.llm.tables import saved
+from flowmatrix.llm.tables import free_names, saved
 from flowmatrix.llm.text_batches import Words, gram_hashes, text_chunks, words_of
 from flowmatrix.session import small_side
 
@@ -103,8 +103,8 @@ def item_sets(items: DataFrame) -> Iterator[list[Row]]:
     yield own
 
 
-def search_set(docs: DataFrame, rows: list[Row], length: int) -> DataFrame:
-    """Add n_words, phrase_hits (stretches of words inside any occurrence, as first word and end) and items."""
+def search_set(docs: DataFrame, rows: list[Row], length: int, hits_name: str) -> DataFrame:
+    """Add n_words, hits (stretches of words inside any occurrence, as first word and end) under the given name, and items."""
     names = [r[0] for r in rows]
     shared = docs.sparkSession.sparkContext.broadcast([r[1] for r in rows])
 
@@ -128,10 +128,10 @@ def search_set(docs: DataFrame, rows: list[Row], length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*rows.columns, pa.array(np.diff(words.first), pa.int64()),
                  pa.array(hits, pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))),
-                 pa.array(named, pa.list_(pa.string()))], [*rows.schema.names, "n_words", "phrase_hits", "items"])
+                 pa.array(named, pa.list_(pa.string()))], [*rows.schema.names, "n_words", hits_name, "items"])
 
     stretch = StructType().add("first", LongType()).add("end", LongType())
-    schema = StructType([*docs.schema.fields]).add("n_words", LongType()).add("phrase_hits", ArrayType(stretch))
+    schema = StructType([*docs.schema.fields]).add("n_words", LongType()).add(hits_name, ArrayType(stretch))
     return docs.mapInArrow(search, schema.add("items", ArrayType(StringType())))
 
 
@@ -157,22 +157,23 @@ def find_phrases(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFra
     in sets, one after the other; the documents are then stored once.
     """
     docs = docs.drop("n_words", "n_hit", "items")
+    row, hits = free_names(docs, "row", "hits")
     sets = item_sets(items)
     first, second = next(sets), next(sets, None)
     if second is None:
-        found = search_set(docs, first, length)
+        found = search_set(docs, first, length, hits)
     else:
-        stored = saved(docs.withColumn("phrase_row", F.monotonically_increasing_id()), "phrase-documents")
-        texts, parts = stored.select("phrase_row", "text"), []
+        stored = saved(docs.withColumn(row, F.monotonically_increasing_id()), "phrase-documents")
+        texts, parts = stored.select(row, "text"), []
         for own in chain([first, second], sets):
-            part = search_set(texts, own, length).drop("text")
+            part = search_set(texts, own, length, hits).drop("text")
             # the first set counts the words of all rows, the others add what they find
-            parts.append(saved(part if not parts else part.where("size(phrase_hits) > 0"), "phrase-hits"))
+            parts.append(saved(part if not parts else part.where(F.size(hits) > 0), "phrase-hits"))
         every = parts[0]
         for part in parts[1:]:
             every = every.unionByName(part)
-        merged = every.groupBy("phrase_row").agg(
-            F.max("n_words").alias("n_words"), F.flatten(F.collect_list("phrase_hits")).alias("phrase_hits"),
+        merged = every.groupBy(row).agg(
+            F.max("n_words").alias("n_words"), F.flatten(F.collect_list(hits)).alias(hits),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-        found = stored.join(small_side(saved(merged, "phrase-hits")), "phrase_row")
-    return found.select(*docs.columns, "n_words", words_inside(F.col("phrase_hits")).alias("n_hit"), "items")
+        found = stored.join(small_side(saved(merged, "phrase-hits")), row)
+    return found.select(*docs.columns, "n_words", words_inside(F.col(hits)).alias("n_hit"), "items")

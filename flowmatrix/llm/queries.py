@@ -60,7 +60,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each document without strings of 400 bytes that the corpus has twice."""
-    return repeated_passages.remove_repeats(table(spark, folder, "documents"), length=400).drop("kept")
+    found = repeated_passages.remove_repeats(table(spark, folder, "documents"), length=400)
+    # a cut may fall inside a character, which the remaining text then shows as U+FFFD
+    return found.withColumn("kept", F.make_valid_utf8(F.col("kept").cast("string"))).withColumnRenamed("kept", "kept_text")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

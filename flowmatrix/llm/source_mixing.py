@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowmatrix.llm.tables import saved
+from flowmatrix.llm.tables import free_names, saved
 
 #: Documents of a source are dealt into so many slots by their seeded key to find where its extra copies end.
 SLOTS = 1 << 16
@@ -52,7 +52,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_epo
     seeded keys once more, up to the document where the source's words come
     nearest to its target. The same seed gives the same mix. Rows with the same
     doc_id are taken alike; a null size counts as zero; a source without a
-    weight is not taken at all.
+    weight is not taken at all. Columns of ``docs`` may have any other names.
     """
     docs = docs.drop("source_size", "target", "copies")
     narrow = docs.select("source", F.coalesce("size", F.lit(0)).alias("size"), seeded_key(seed).alias("key"))
@@ -81,6 +81,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_epo
     cuts = cuts.withColumnRenamed("of", "cut_of")
     plan = saved(targets.join(cuts, F.col("of").eqNullSafe(F.col("cut_of")), "left").select(
         "of", "source_size", "target", "whole", F.coalesce("last", F.lit(-1)).alias("last")), "mix-plan")
-    return (docs.join(plan, same, "left")
-            .withColumn("copies", (F.col("whole") + (seeded_key(seed) <= F.col("last")).cast("long")))
-            .drop("of", "whole", "last"))
+    of, whole, last = free_names(docs, "of", "whole", "last")
+    plan = plan.withColumnsRenamed({"of": of, "whole": whole, "last": last})
+    copies = F.col(whole) + (seeded_key(seed) <= F.col(last)).cast("long")
+    return docs.join(plan, F.col("source").eqNullSafe(F.col(of)), "left").select(
+        *docs.columns, "source_size", "target", copies.alias("copies"))

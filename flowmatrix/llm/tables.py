@@ -21,6 +21,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_names(docs: DataFrame, *wanted: str) -> list[str]:
+    """Names for helper columns, lengthened until ``docs`` has no column of that name in any case of letters."""
+    taken = {name.lower() for name in docs.columns}
+    found = []
+    for name in wanted:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        found.append(name)
+    return found
+
+
 def numbered(docs: DataFrame, name: str) -> DataFrame:
     """``row``, doc_id and text, with a number in ``row`` that no two rows share.
 

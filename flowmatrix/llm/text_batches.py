@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 2 << 20
+#: Longer texts are never among those that a model is trained on, so that a sample of texts fits into the driver.
+TRAINING_BYTES = 1 << 16
 
 #: Lower-cases A-Z and turns every other ASCII character that is not a letter or digit into a space.
 WORD_BYTES = bytes(

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowmatrix.llm.text_batches import text_chunks
+from flowmatrix.llm.text_batches import TRAINING_BYTES, text_chunks
 
 #: Code of characters that are left out before anything else, inside words too.
 MARK = 255
@@ -265,10 +265,14 @@ def train_toxicity(texts: list[bytes], toxic: list[bool]) -> ToxicWords:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> tuple[list[bytes], list[bool]]:
-    """At most ``limit`` labelled texts, chosen by a hash of their id."""
-    labels = labels.where("toxic is not null").select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    """At most ``limit`` labelled texts of at most TRAINING_BYTES, chosen by a hash of their id.
+
+    A document with different labels counts as toxic.
+    """
+    labels = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    rows = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").orderBy("doc_id", "text").limit(limit).collect()
+    docs = docs.select("doc_id", "text").where(F.coalesce(F.octet_length("text"), F.lit(0)) <= TRAINING_BYTES)
+    rows = docs.join(F.broadcast(labels), "doc_id").orderBy("doc_id", "text").limit(limit).collect()
     return [(r["text"] or "").encode() for r in rows], [r["toxic"] == 1 for r in rows]
 
 
