@@ -12,6 +12,7 @@ from flowmatrix import defaults
 from flowmatrix.jobs.common import tables
 from flowmatrix.operators import captures as cap
 from flowmatrix.operators import flows as fl
+from flowmatrix.operators.frequent import frequent_items
 from flowmatrix.operators.pairs import history_days
 from flowmatrix.schemas import CAPTURE_COLUMNS
 from flowmatrix.session import bounded_side
@@ -57,15 +58,14 @@ def top_daily_pairs(spark: SparkSession, tables_dir: str,
 
 def approx_top_daily_pairs(spark: SparkSession, tables_dir: str,
                            n: int = defaults.DAILY_TOP_N) -> DataFrame:
-    """Each router-day's n heaviest (sas, das, ra) with their byte estimate.
+    """Each router-day's n heaviest (sas, das, ra) with an estimate of their bytes, in bounded memory.
 
-    Computed exactly: the merge is a spillable hash aggregate (bounded task
-    memory at any size) and the cut is pre-limited to n rows per task, so the
-    estimate equals the true count and every error budget is met.
+    An estimate is never too low, and too high by at most one part in 4,096 of
+    the router-day's bytes. Router-days with fewer triples are exact.
     """
-    top = top_daily_pairs(spark, tables_dir, n)
-    return top.select("flow_day", "router", "sas", "das", "ra",
-                      F.col("ibyt").alias("est_ibyt"), "rank")
+    found = frequent_items(tables(spark, tables_dir).flow_records, ["flow_day", "router"], ["sas", "das", "ra"], "ibyt")
+    top = fl.top_per_day(found.withColumnRenamed("at_most", "est_ibyt"), n, by="est_ibyt")
+    return top.select("flow_day", "router", "sas", "das", "ra", "est_ibyt", F.col("rank").cast("int").alias("rank"))
 
 
 def cut_traffic_share(spark: SparkSession, tables_dir: str, n: int = defaults.DAILY_TOP_N,
@@ -98,6 +98,11 @@ def capture_catalog(spark: SparkSession, tables_dir: str,
     return cap.capture_catalog(tables(spark, tables_dir).capture_files, root)
 
 
+def capture_gaps(spark: SparkSession, tables_dir: str, root: str = defaults.CAPTURE_ROOT) -> DataFrame:
+    """Stretches of missing five-minute captures of each router-day."""
+    return cap.capture_gaps(capture_catalog(spark, tables_dir, root))
+
+
 def ready_router_days(spark: SparkSession, tables_dir: str,
                       first_day: dt.date | str = "2026-02-25",
                       last_day: dt.date | str = "2026-03-05",
@@ -132,6 +137,27 @@ def flow_quality_report(spark: SparkSession, tables_dir: str,
 
 _CAPTURE_RE = r"^/srv/netflow/([^/]+)/(ipv4/)?nfcapd\.([0-9]{8})([0-9]{4})(\.[^/]+)?$"
 
+CAPTURE_GAPS_SQL = """WITH files AS (
+  SELECT regexp_extract(path, '^/srv/netflow/([^/]+)/', 1) AS router, path LIKE '/srv/netflow/%/ipv4/%' AS in_ipv4,
+         CAST(try_strptime(regexp_extract(path, 'nfcapd\\.([0-9]{12})', 1), '%Y%m%d%H%M') AS TIMESTAMP) AS start
+  FROM capture_files WHERE regexp_matches(path, '^/srv/netflow/[^/]+/(ipv4/)?nfcapd\\.[0-9]{12}(\\.[^/]+)?$')
+), used AS (
+  SELECT f.* FROM files f JOIN (SELECT router, bool_or(in_ipv4) AS v4 FROM files GROUP BY router) r USING (router)
+  WHERE f.in_ipv4 = r.v4 AND start IS NOT NULL
+), slots AS (
+  SELECT router, unnest(generate_series(CAST(CAST(min(start) AS DATE) AS TIMESTAMP),
+                                        (SELECT CAST(CAST(max(start) AS DATE) AS TIMESTAMP) FROM used) + INTERVAL 1435 MINUTE,
+                                        INTERVAL 5 MINUTE)) AS start
+  FROM used GROUP BY router
+), missing AS (
+  SELECT router, start, CAST(start AS DATE) AS flow_day,
+         start - INTERVAL 5 MINUTE * row_number() OVER (PARTITION BY router, CAST(start AS DATE) ORDER BY start) AS run
+  FROM slots ANTI JOIN used USING (router, start)
+)
+SELECT router, flow_day, strftime(min(start), '%H%M') AS first_slot, strftime(max(start), '%H%M') AS last_slot,
+       CAST(count(*) AS INT) AS n_missing
+FROM missing GROUP BY router, flow_day, run"""
+
 _FINISHED_FOLDERS = """SELECT router, CASE WHEN bool_or(in_ipv4) THEN '/srv/netflow/' || router || '/ipv4'
                       ELSE '/srv/netflow/' || router END AS folder
   FROM parsed WHERE flow_day IS NOT NULL GROUP BY router"""

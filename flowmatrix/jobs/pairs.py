@@ -87,11 +87,8 @@ def unregistered_as_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_senders(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
-    """Senders of at least ``share`` of all history bytes, with their byte totals.
-
-    Computed exactly (zero error) with per-sender partial aggregation.
-    """
-    return pr.sender_heavy_hitters(pair_summary(spark, tables_dir), share)
+    """Senders of at least ``share`` of all history bytes, with an estimate of their bytes, in bounded memory."""
+    return pr.sender_heavy_hitters(history(tables(spark, tables_dir)), share)
 
 
 _H = f"WITH {DIMENSION_CTES}, {HISTORY_CTES}"

@@ -25,7 +25,7 @@ from flowmatrix.session import cut_lineage, run_folder
 from flowmatrix.sources import files
 from flowmatrix.sources import history as hs
 from flowmatrix.sources.aggregates import read_daily_csv
-from flowmatrix.sources.published import axis_csv_lines
+from flowmatrix.sources.published import latest_published, read_axis_lines
 from flowmatrix.sources.snapshots import read_snapshot, replace_snapshot
 from flowmatrix.sources.tables import Tables
 
@@ -133,10 +133,12 @@ def publish_traffic_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_axis_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of the published axis file: the header, then one quoted-if-needed label per idx."""
-    matrix = publish_traffic_matrix(spark, tables_dir)
-    axis = matrix.select(F.col("src_idx").alias("idx"), F.col("src").alias("label")).distinct()
-    return axis_csv_lines(axis)
+    """Records of the published axis file as they stand in it: the header, then one label per idx."""
+    t = tables(spark, tables_dir)
+    store = loaded_store(spark, t, "publish-axis", None)
+    dimension = st.publish_dimension(store, t.asn_public, t.asn_private)
+    st.publish_report(store, st.refresh_summary(store), dimension, t.pinned_labels)
+    return read_axis_lines(spark, latest_published(spark, store.path("published")))
 
 
 def open_store(spark: SparkSession, t: Tables, job: str, path: str | None) -> st.TrafficStore:
@@ -153,6 +155,11 @@ def open_store(spark: SparkSession, t: Tables, job: str, path: str | None) -> st
     return store
 
 
+def _routers(t: Tables, routers: Iterable[str] | None) -> DataFrame:
+    """The listed routers, or all that have captures; the listing names them without a look at the flows."""
+    return cap.router_folders(t.capture_files, any_file=True) if routers is None else cap.routers_of(t.capture_files, routers)
+
+
 def _process(store: st.TrafficStore, t: Tables, requested: DataFrame, force: bool = False) -> DataFrame:
     """Aggregate the requested router-days, load them, rebuild summary and matrix once."""
     matrix = st.process_router_days(store, t.flow_records, t.capture_files, t.asn_public,
@@ -168,7 +175,7 @@ def run_router_day(spark: SparkSession, tables_dir: str, day: dt.date | str = "2
     ``store`` is the folder of a lasting store, which later runs go on with.
     """
     t = tables(spark, tables_dir)
-    requested = cap.requested_days(cap.routers_of(t.flow_records, routers), day, day)
+    requested = cap.requested_days(_routers(t, routers), day, day)
     return _process(open_store(spark, t, "day", store), t, requested, force)
 
 
@@ -180,7 +187,7 @@ def run_month(spark: SparkSession, tables_dir: str, month: str = "202603",
     ``store`` is the folder of a lasting store; a run that stopped midway goes on there.
     """
     t = tables(spark, tables_dir)
-    requested = cap.month_days(cap.routers_of(t.flow_records, routers), month)
+    requested = cap.month_days(_routers(t, routers), month)
     return _process(open_store(spark, t, "month", store), t, requested, force)
 
 

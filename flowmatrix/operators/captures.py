@@ -102,6 +102,29 @@ def ready_days(catalog: DataFrame) -> DataFrame:
             .select("router", "flow_day").distinct())
 
 
+def capture_gaps(catalog: DataFrame, slot_minutes: int = 5) -> DataFrame:
+    """Every longest run of missing capture slots within a router-day.
+
+    Each router is checked from its own first day to the last day of the whole
+    catalog, so one that fell silent shows whole missing days. Only names with a
+    valid time fill a slot. A router-day's slots travel as one small row.
+    """
+    minute = F.substring("slot", 1, 2).cast("int") * 60 + F.substring("slot", 3, 2).cast("int")
+    valid = catalog.where(F.col("slot").rlike("^([01][0-9]|2[0-3])[0-5][0-9]$"))
+    held = valid.groupBy("router", "flow_day").agg(F.collect_set(minute).alias("held"))
+    last = F.lit(valid.agg(F.max("flow_day")).first()[0]).cast("date")
+    days = valid.groupBy("router").agg(F.min("flow_day").alias("first")).select(
+        "router", F.explode(F.sequence("first", last)).alias("flow_day"))
+    every = F.sequence(F.lit(0), F.lit(1440 - slot_minutes), F.lit(slot_minutes))
+    missing = F.array_except(every, F.coalesce("held", F.array().cast("array<int>")))
+    slots = days.join(held, ["router", "flow_day"], "left").select("router", "flow_day", F.posexplode(missing).alias("place", "minute"))
+    # in an unbroken run the minutes grow in step with the places
+    named = lambda m: F.format_string("%02d%02d", F.floor(m / 60).cast("int"), m % 60)
+    runs = slots.groupBy("router", "flow_day", (F.col("minute") - F.col("place") * slot_minutes).alias("run"))
+    return runs.agg(F.min("minute").alias("from"), F.max("minute").alias("to"), F.count(F.lit(1)).alias("n")).select(
+        "router", "flow_day", named(F.col("from")).alias("first_slot"), named(F.col("to")).alias("last_slot"), F.col("n").cast("int").alias("n_missing"))
+
+
 def requested_days(routers: DataFrame, first_day: dt.date | str, last_day: dt.date | str) -> DataFrame:
     """Every router of ``routers`` for each day of an inclusive range."""
     days = F.explode(F.sequence(F.lit(str(first_day)).cast("date"), F.lit(str(last_day)).cast("date")))

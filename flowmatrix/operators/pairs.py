@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from flowmatrix.functions import scale_sampled
 from flowmatrix import defaults
+from flowmatrix.operators.frequent import frequent_items
 from flowmatrix.schemas import CAPTURE_COLUMNS, DAILY_COLUMNS, PAIR_COLUMNS
 from flowmatrix.sources.aggregates import read_daily_aggregates
 
@@ -61,6 +62,33 @@ def pair_summary(history: DataFrame, keys: Iterable[str] = ()) -> DataFrame:
             .agg(*[F.sum(c).alias(c) for c in PAIR_COLUMNS[2:]]))
 
 
+# Besides its counters, a stored summary row knows how many values each sum has, and of how many rows.
+SUM_COLUMNS = (*PAIR_COLUMNS, *(f"n_{c}" for c in PAIR_COLUMNS[2:]), "n_rows")
+
+
+def pair_sums(history: DataFrame) -> DataFrame:
+    """The pair summary with the number of values in each sum, so that rows can be taken out again."""
+    counters = PAIR_COLUMNS[2:]
+    return history.groupBy("sas", "das").agg(
+        *[F.sum(c).alias(c) for c in counters], *[F.count(c).alias(f"n_{c}") for c in counters], F.count(F.lit(1)).alias("n_rows"))
+
+
+def taken_out(sums: DataFrame) -> DataFrame:
+    """The same sums with the opposite sign."""
+    return sums.select("sas", "das", *[(-F.col(c)).alias(c) for c in SUM_COLUMNS[2:]])
+
+
+def add_sums(sums: DataFrame) -> DataFrame:
+    """One row per pair from the rows of several sums."""
+    return sums.groupBy("sas", "das").agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS[2:]])
+
+
+def settled_sums(sums: DataFrame) -> DataFrame:
+    """Sums after rows were taken out: pairs without rows go, and a counter without values is null."""
+    return sums.where("n_rows != 0").select(
+        "sas", "das", *[F.when(F.col(f"n_{c}") != 0, F.col(c)).alias(c) for c in PAIR_COLUMNS[2:]], *SUM_COLUMNS[len(PAIR_COLUMNS):])
+
+
 def pair_bytes(pairs: DataFrame, src_as: int, dst_as: int) -> DataFrame:
     """Unscaled bytes from one AS to another; 0 when the pair is absent or null."""
     hit = pairs.where((F.col("sas") == F.lit(src_as)) & (F.col("das") == F.lit(dst_as)))
@@ -100,15 +128,11 @@ def unregistered_traffic(pairs: DataFrame, dimension: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_pairs")))
 
 
-def sender_heavy_hitters(pairs: DataFrame, share: float = 0.01) -> DataFrame:
-    """Senders whose summed ibyt is at least ``share`` of the history total.
+def sender_heavy_hitters(history: DataFrame, share: float = 0.01) -> DataFrame:
+    """Senders whose summed ibyt is about ``share`` of the history's total or more.
 
-    Computed exactly: per-sender sums are a partial aggregate, and the total
-    is one more aggregate row attached by a one-row broadcast join.
+    An estimate is off by less than one part in 8,000 of the total, at any number of senders.
     """
-    total = pairs.agg(F.sum("ibyt").alias("_total"), F.lit(1).alias("_k"))
-    senders = (pairs.where(F.col("sas").isNotNull()).groupBy("sas")
-               .agg(F.sum("ibyt").alias("est_bytes")).withColumn("_k", F.lit(1)))
-    return (senders.join(F.broadcast(total), "_k")
-            .where(F.col("est_bytes") >= F.col("_total") * F.lit(share))
-            .select("sas", F.col("est_bytes").cast("long").alias("est_bytes")))
+    found = frequent_items(history.select(F.lit(0).alias("every"), "sas", "ibyt"), ["every"], ["sas"], "ibyt")
+    middle = F.floor((F.col("at_least") + F.col("at_most")) / 2).cast("long")
+    return found.where(F.col("sas").isNotNull() & (middle >= F.col("total") * share)).select("sas", middle.alias("est_bytes"))

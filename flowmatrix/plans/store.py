@@ -8,8 +8,10 @@ between runs:
     history/         loaded aggregates, Parquet partitioned by flow_day, router
     ledger/          loaded file paths (filename, date, checksum)
     pair_summary/    versioned all-time pair summary (Parquet + CSV)
+    changes/         what each write to the history changes in the pair summary
     published/       versioned matrix.json + institutions.csv
-    reports/         router-days not ready, rows left out for a null AS
+    journal/         what each run did with every requested router-day
+    reports/         router-days not ready, rows left out for a null AS, by run
 
 Every step is idempotent: rerunning a day, or restarting a month after a
 stop, neither skips nor double-counts a router-day.
@@ -29,11 +31,12 @@ from flowmatrix.operators import captures as cap
 from flowmatrix.operators import flows as fl
 from flowmatrix.operators.pairs import distinct_file_rows, pair_summary, unloaded_files
 from flowmatrix.operators.registry import build_dimension
+from flowmatrix.plans import changes, journal
 from flowmatrix.plans.report import TrafficReport
-from flowmatrix.schemas import DAILY_COLUMNS, PAIR_COLUMNS
+from flowmatrix.schemas import CAPTURE_COLUMNS, PAIR_COLUMNS
 from flowmatrix.session import cut_lineage, small_side
 from flowmatrix.sources import history as hs
-from flowmatrix.sources.aggregates import read_daily_csv, write_daily_csv
+from flowmatrix.sources.aggregates import aggregate_file_name, write_daily_csv
 from flowmatrix.sources.published import publish_matrix
 from flowmatrix.sources.snapshots import read_csv_snapshot, read_snapshot, replace_snapshot
 
@@ -67,7 +70,10 @@ class TrafficStore:
         return hs.read_ledger(self.spark, self.ledger)
 
     def read_summary(self) -> DataFrame:
-        return read_snapshot(self.spark, self.path("pair_summary"))
+        return read_snapshot(self.spark, self.path("pair_summary")).select(*PAIR_COLUMNS)
+
+    def read_journal(self) -> DataFrame:
+        return journal.read_journal(self.spark, self.root)
 
     def read_dimension(self) -> DataFrame:
         return read_snapshot(self.spark, self.path("asn_data"))
@@ -107,7 +113,7 @@ def load_aggregate_files(store: TrafficStore, aggregates: DataFrame,
     if restore_ledger is None:
         rows = rows.join(new_files.withColumnRenamed("filename", "source_file"), "source_file", "left_semi")
     if restore_ledger is not None or new_files.head(1):
-        hs.load_files(rows.select(*DAILY_COLUMNS, "source_file"), store.history)
+        changes.load_logged(store.spark, store.root, rows.select("flow_day", "router", *CAPTURE_COLUMNS, "source_file"))
     if restore_ledger is not None:
         hs.seed_ledger(restore_ledger, store.ledger)
     hs.append_ledger(store.spark, store.ledger, new_files, load_date)
@@ -115,11 +121,8 @@ def load_aggregate_files(store: TrafficStore, aggregates: DataFrame,
 
 
 def refresh_summary(store: TrafficStore) -> DataFrame:
-    """Rebuild the all-time pair summary from the history and replace the snapshot."""
-    summary = pair_summary(store.read_history())
-    version = replace_snapshot(summary, store.path("pair_summary"), csv_name="pair_summary.csv",
-                               csv_partitions=None)
-    return store.spark.read.parquet(f"{version}/table")
+    """Bring the all-time pair summary up to date with the history (see :mod:`flowmatrix.plans.changes`)."""
+    return changes.refresh_summary(store.spark, store.root)
 
 
 def import_summary(store: TrafficStore, path: str) -> DataFrame:
@@ -163,7 +166,7 @@ class DailyRun:
 def aggregate_router_days(store: TrafficStore, flows: DataFrame, listing: DataFrame,
                           loaded_days: DataFrame, requested: DataFrame | None = None,
                           force: bool = False, n: int = defaults.DAILY_TOP_N,
-                          root: str = defaults.CAPTURE_ROOT) -> DailyRun:
+                          root: str = defaults.CAPTURE_ROOT, run: int = 0) -> DailyRun:
     """Aggregate ready router-days from raw flows and write one CSV per router-day.
 
     ``requested`` lists (router, flow_day) to process; by default every
@@ -171,7 +174,8 @@ def aggregate_router_days(store: TrafficStore, flows: DataFrame, listing: DataFr
     first capture file; router-days in ``loaded_days`` are skipped unless
     ``force``; rows with a null AS number are left out and counted. Flows are
     merged per AS pair and exporter, cut to the ``n`` largest per router-day,
-    and written under ``store.aggregates``.
+    and written under ``store.aggregates``. The reports are kept by ``run``, so a
+    run that is started again replaces its own.
     """
     catalog = cap.capture_catalog(listing, root, any_file=True)
     if requested is None:
@@ -203,44 +207,43 @@ def aggregate_router_days(store: TrafficStore, flows: DataFrame, listing: DataFr
         "flow_day", "router", F.col("_rows").alias("rows_left_out"))
     daily = cut_lineage(both.where(~F.col("_unknown")).drop("_unknown", "_rows"))
     write_daily_csv(daily, store.aggregates)
-    missing.write.mode("append").parquet(store.path("reports/missing_router_days"))
-    left_out.write.mode("append").parquet(store.path("reports/rows_left_out"))
+    for name, rows in (("missing_router_days", missing), ("rows_left_out", left_out)):
+        (rows.withColumn("run", F.lit(run)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run").parquet(store.path(f"reports/{name}")))
     return DailyRun(daily, missing, left_out, todo)
 
 
-def written_aggregates(store: TrafficStore, done: DataFrame) -> DataFrame:
-    """Rows of the aggregate files written for ``done`` router-days.
-
-    Each router-day's folder holds its one file. The folder names the file in
-    the history and ledger, since Spark gives a rewritten file another name.
-    """
-    days = done.agg(F.min("flow_day"), F.max("flow_day")).first()
-    files = read_daily_csv(store.spark, store.aggregates).where(F.col("flow_day").between(*map(F.lit, days)))
-    return (files.withColumn("source_file", cap.folder_of(F.col("_metadata.file_path")))
-            .join(small_side(done), ["router", "flow_day"], "left_semi"))
-
-
 def process_router_days(store: TrafficStore, flows: DataFrame, listing: DataFrame,
                         public: DataFrame, private: DataFrame | None, pinned: DataFrame,
                         requested: DataFrame, force: bool = False,
-                        n: int = defaults.DAILY_TOP_N) -> DataFrame:
+                        n: int = defaults.DAILY_TOP_N, run: int | None = None) -> DataFrame:
     """Take requested router-days from raw flows to a republished matrix.
 
     Rebuilds the dimension, aggregates every ready router-day not yet in the
     history (all of them with ``force``), writes their aggregate files, loads
-    them and records them in the ledger, then rebuilds the summary and the
-    matrix once. Router-days already loaded are skipped, so running a day
-    twice, or restarting a stopped month, changes nothing.
+    them and records them in the ledger, then brings the summary and the
+    matrix up to date. Router-days already loaded are skipped, so running a day
+    twice changes nothing.
+
+    The journal gets one entry per requested router-day. ``run`` numbers the run;
+    a run that stopped midway goes on when it is started with its number again.
     """
     spark = store.spark
+    run = journal.next_run(spark, store.root) if run is None else run
     dimension = publish_dimension(store, public, private)
-    loaded = store.read_history().select("router", "flow_day").distinct()
-    run = aggregate_router_days(store, flows, listing, loaded, requested, force, n)
+    held = store.read_history().select("router", "flow_day").distinct()
+    status = cap.readiness(requested, cap.capture_catalog(listing, any_file=True))
+    plan = journal.plan_run(spark, store.root, run, status, held.limit(0) if force else held)
+    taken_on = plan.where("outcome = 'open'")
+    done = aggregate_router_days(store, flows, listing, held.limit(0) if force else held, taken_on, n=n, run=run)
     # A computed router-day is complete, so it replaces whatever the history held for that day.
-    if run.aggregates.head(1):
-        hs.write_history(written_aggregates(store, run.done).select(*DAILY_COLUMNS, "source_file"), store.history)
-    first, last = requested.agg(F.min("flow_day"), F.max("flow_day")).first()
+    if done.done.head(1):
+        rows = done.aggregates.withColumn("source_file", aggregate_file_name(F.col("router"), F.col("flow_day")))
+        changes.replace_days_logged(spark, store.root, rows, done.done)
+    first, last = plan.agg(F.min("flow_day"), F.max("flow_day")).first()
     if first is not None:
         hs.record_unlisted(spark, store.history, store.ledger, first, last)
     summary = refresh_summary(store)
-    return publish_report(store, summary, dimension, pinned)
+    matrix = publish_report(store, summary, dimension, pinned)
+    journal.close_run(spark, store.root, run, plan)
+    return matrix

@@ -21,11 +21,42 @@ AGGREGATE_NAME_PATTERN = r"aggregated_netflow\.(.+)\.([0-9]{8})\.csv$"
 # Lossless text form of microsecond UTC timestamps in CSV files.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-# Columns are checked against the header; a malformed value fails the read.
-CSV_READ_OPTIONS = {
-    "header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"',
-    "ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True, "timestampFormat": CSV_TIMESTAMP_FORMAT,
+# Lines are read as text, so that nothing is lost or trimmed, and typed by typed_lines.
+# Columns are checked against the header. A line with too few or too many fields
+# keeps its whole text in the last column.
+CSV_LINE_OPTIONS = {
+    "header": True, "enforceSchema": False, "quote": '"', "escape": '"', "multiLine": True, "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "columnNameOfCorruptRecord": "broken_line",
 }
+CSV_LINE_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in (*CAPTURE_COLUMNS, "broken_line")])
+
+
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Capture columns of CSV lines in their own types, with the text of the line in ``unreadable`` if one fails.
+
+    Text stays as it stands, white space included; an empty field is null.
+    Numbers and times may be padded with white space. Other columns are kept.
+    """
+    failed = F.col("broken_line").isNotNull()
+    typed = []
+    for field in CAPTURE_SCHEMA:
+        text = F.nullif(F.col(field.name), F.lit(""))
+        if isinstance(field.dataType, T.StringType):
+            typed.append(text.alias(field.name))
+            continue
+        digits = F.nullif(F.trim(text), F.lit(""))
+        value = digits.try_cast(field.dataType)
+        failed = failed | (digits.isNotNull() & value.isNull())
+        typed.append(value.alias(field.name))
+    line = F.coalesce("broken_line", F.to_csv(F.struct(*CAPTURE_COLUMNS), {"escape": '"'}))
+    others = [c for c in lines.columns if c not in CSV_LINE_SCHEMA.names]
+    return lines.select(*typed, *others, F.when(failed, line).alias("unreadable"))
+
+
+def readable_lines(typed: DataFrame) -> DataFrame:
+    """The typed lines; the read fails at the first one that is unreadable."""
+    problem = F.raise_error(F.concat(F.lit("unreadable line in an aggregate file: "), "unreadable")).cast("boolean")
+    return typed.where(F.when(F.col("unreadable").isNull(), True).otherwise(problem)).drop("unreadable")
 
 
 def router_of_file(path: Column | str) -> Column:
@@ -56,13 +87,18 @@ def read_daily_aggregates(aggregates: DataFrame) -> DataFrame:
 def read_aggregate_csv_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read aggregate CSV files named ``aggregated_netflow.<router>.<day>.csv``.
 
-    Columns are read by header name with the fixed capture schema; counters
-    padded with spaces are parsed, and a malformed counter fails the read
-    rather than silently turning into null.
+    The header must name the capture columns in their order. Text comes back
+    as it stands; a line that cannot be read fails the read rather than
+    silently losing a value.
     """
-    df = spark.read.schema(CAPTURE_SCHEMA).options(**CSV_READ_OPTIONS).csv(paths)
-    df = df.withColumn("source_file", F.col("_metadata.file_path"))
-    return read_daily_aggregates(df)
+    lines = spark.read.schema(CSV_LINE_SCHEMA).options(**CSV_LINE_OPTIONS).csv(paths)
+    lines = lines.withColumn("source_file", F.col("_metadata.file_path"))
+    return read_daily_aggregates(readable_lines(typed_lines(lines)))
+
+
+def aggregate_file_name(router: Column | str, day: Column | str) -> Column:
+    """The name under which the history and the ledger know a router-day's aggregate file."""
+    return F.concat(F.lit("data/aggregated_netflow."), router, F.lit("."), F.date_format(day, "yyyyMMdd"), F.lit(".csv"))
 
 
 def landed_file_name(path: Column | str) -> Column:
@@ -100,15 +136,13 @@ def write_daily_csv(daily: DataFrame, root: str) -> None:
            .select(*columns, "flow_day", "router"))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-     .option("escape", '"')
+     .option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .partitionBy("flow_day", "router").csv(root))
 
 
 def read_daily_csv(spark: SparkSession, root: str) -> DataFrame:
     """Read back files written by :func:`write_daily_csv`; router and day come from folders."""
-    schema = T.StructType(list(CAPTURE_SCHEMA.fields) + [
+    schema = T.StructType(list(CSV_LINE_SCHEMA.fields) + [
         T.StructField("flow_day", T.DateType(), True),
         T.StructField("router", T.StringType(), True)])
-    return (spark.read.schema(schema).option("header", True)
-            .option("timestampFormat", CSV_TIMESTAMP_FORMAT).option("escape", '"')
-            .option("basePath", root).csv(root))
+    return readable_lines(typed_lines(spark.read.schema(schema).options(**CSV_LINE_OPTIONS).option("basePath", root).csv(root)))

@@ -67,13 +67,18 @@ def rename_single_part(spark: SparkSession, folder: str, target: str, suffix: st
     return target
 
 
+def write_marker(spark: SparkSession, folder: str, name: str) -> None:
+    """An empty file whose name says something about the folder."""
+    write_text_file(spark, f"{folder}/{name}", "")
+
+
 def new_version(root: str) -> str:
     """Folder for a new version; names sort by creation time."""
     return f"{root.rstrip('/')}/v={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
 def mark_complete(spark: SparkSession, version_folder: str) -> None:
-    write_text_file(spark, f"{version_folder}/{COMPLETE_MARKER}", "")
+    write_marker(spark, version_folder, COMPLETE_MARKER)
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:

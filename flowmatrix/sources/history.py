@@ -7,6 +7,10 @@ in twice) replaces its own rows instead of adding to them, and other
 router-days are untouched. Each row keeps its ``source_file`` so that other
 files of the same router-day survive the rewrite.
 
+The history has every capture column, so a file can be written out again as it
+came. A router-day that was computed again and has no rows any more is replaced
+by one row without a file, which readers leave out.
+
 The ledger lists loaded files by exact path text. Rows are appended only
 after the history write has committed, so a stop between the two makes the
 next run load the file again, which the partition overwrite makes harmless.
@@ -20,20 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowmatrix.schemas import LEDGER_SCHEMA
-from flowmatrix.session import bounded_side, cut_lineage
+from flowmatrix.schemas import CAPTURE_SCHEMA, LEDGER_SCHEMA
+from flowmatrix.session import cut_lineage, small_side
 from flowmatrix.sources import files
 
 HISTORY_SCHEMA = T.StructType([
-    T.StructField("sas", T.LongType(), True),
-    T.StructField("das", T.LongType(), True),
-    T.StructField("ra", T.StringType(), True),
-    T.StructField("ts", T.TimestampType(), True),
-    T.StructField("te", T.TimestampType(), True),
-    T.StructField("ipkt", T.LongType(), True),
-    T.StructField("ibyt", T.LongType(), True),
-    T.StructField("opkt", T.LongType(), True),
-    T.StructField("obyt", T.LongType(), True),
+    *CAPTURE_SCHEMA.fields,
     T.StructField("source_file", T.StringType(), True),
     T.StructField("flow_day", T.DateType(), True),
     T.StructField("router", T.StringType(), True),
@@ -46,7 +42,13 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The history table (empty when nothing was loaded yet)."""
     if not files.exists(spark, path):
         return spark.createDataFrame([], HISTORY_SCHEMA)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(path)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(path).where(F.col("source_file").isNotNull())
+
+
+def history_shape(rows: DataFrame) -> DataFrame:
+    """The history's columns; capture columns that ``rows`` lacks are null."""
+    return rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in HISTORY_SCHEMA])
 
 
 def write_history(rows: DataFrame, path: str) -> None:
@@ -56,12 +58,31 @@ def write_history(rows: DataFrame, path: str) -> None:
     writes each router-day (at most the daily cut's rows), so each partition
     folder gets a single file.
     """
-    out = rows.select(*HISTORY_COLUMNS)
-    (out.repartition("flow_day", "router")
+    (history_shape(rows).repartition("flow_day", "router")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("flow_day", "router").parquet(path))
 
 
+def held_on_days(spark: SparkSession, path: str, days: DataFrame) -> DataFrame:
+    """History rows of the given router-days; only the partitions of their range of days are read."""
+    loaded = read_history(spark, path)
+    first, last = days.agg(F.min("flow_day"), F.max("flow_day")).first()
+    near = F.col("flow_day").isNull()
+    if first is not None:
+        near = near | F.col("flow_day").between(F.lit(first), F.lit(last))
+    # null-safe: files whose name gives no router or day share the null partition
+    same_day = loaded.flow_day.eqNullSafe(days.flow_day) & loaded.router.eqNullSafe(days.router)
+    return loaded.where(near).join(small_side(days), same_day, "left_semi")
+
+
+def split_held(rows: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """What the history holds on the router-days of ``rows``: rows of the same files, and rows of other files."""
+    held = held_on_days(rows.sparkSession, path, cut_lineage(rows.select("flow_day", "router").distinct()))
+    same_file = small_side(cut_lineage(rows.select(F.col("source_file").alias("_file")).distinct()))
+    replaced = F.col("source_file") == F.col("_file")
+    return held.join(same_file, replaced, "left_semi"), held.join(same_file, replaced, "left_anti")
+
+
 def load_files(rows: DataFrame, path: str) -> None:
     """Add the files in ``rows`` to the history; each loaded file replaces its own rows.
 
@@ -69,25 +90,12 @@ def load_files(rows: DataFrame, path: str) -> None:
     with the new ones; the merge is materialised in the shared checkpoint
     folder first, since a job may not overwrite what it reads.
     """
-    spark = rows.sparkSession
-    new = rows.select(*HISTORY_COLUMNS)
-    if not files.exists(spark, path):
-        write_history(new, path)
-        return
-    loaded = read_history(spark, path)
-    touched = new.select("flow_day", "router").distinct()
-    new_files = new.select("source_file").distinct()
-    # null-safe: files whose name gives no router or day share the null partition
-    same_day = (loaded.flow_day.eqNullSafe(touched.flow_day)
-                & loaded.router.eqNullSafe(touched.router))
-    first, last = touched.agg(F.min("flow_day"), F.max("flow_day")).first()
-    near = F.col("flow_day").isNull()
-    if first is not None:  # literal days prune the partitions that are read
-        near = near | F.col("flow_day").between(F.lit(first), F.lit(last))
-    kept = (loaded.where(near).join(bounded_side(touched), same_day, "left_semi")
-            .join(new_files, loaded.source_file.eqNullSafe(new_files.source_file), "left_anti"))
-    merged = cut_lineage(new.unionByName(kept))
-    write_history(merged, path)
+    new = history_shape(rows)
+    if files.exists(rows.sparkSession, path):
+        new = cut_lineage(new)
+        _, others = split_held(new, path)
+        new = cut_lineage(new.unionByName(others))
+    write_history(new, path)
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:

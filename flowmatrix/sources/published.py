@@ -65,13 +65,23 @@ def latest_published(spark: SparkSession, root: str) -> str:
     return version
 
 
+def read_axis_lines(spark: SparkSession, version: str) -> DataFrame:
+    """Records of a published axis file as they stand there; line 0 is the header.
+
+    A quoted label may hold line breaks and is one record all the same.
+    """
+    text = spark.read.text(f"{version}/{AXIS_FILE}", wholetext=True)
+    records = F.regexp_extract_all("value", F.lit(r'''("[^"]*(?:""[^"]*)*"|[^"\n]*)\n'''), 1)
+    return text.select(F.posexplode(records).alias("line_no", "line"))
+
+
 def read_matrix_files(spark: SparkSession, matrix_path: str, axis_path: str) -> DataFrame:
     """Long cells from a matrix JSON and its axis CSV, paired by position.
 
     Rejects files whose label count differs from the matrix size, or a
     matrix that is not square.
     """
-    doc = spark.read.option("wholetext", True).text(matrix_path)
+    doc = spark.read.text(matrix_path, wholetext=True)
     rows = doc.select(F.posexplode(F.from_json("value", "array<array<bigint>>")).alias("src_idx", "row"))
     cells = (rows.select(F.col("src_idx").cast("int").alias("src_idx"),
                          F.posexplode("row").alias("dst_idx", "bytes"))

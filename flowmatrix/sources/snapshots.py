@@ -7,6 +7,8 @@ previous snapshot readable (see :mod:`flowmatrix.sources.files`).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -33,25 +35,29 @@ CSV_READ_OPTIONS = {
 
 
 def replace_snapshot(df: DataFrame, root: str, csv_name: str | None = None,
-                     csv_partitions: int | None = 1) -> str:
+                     csv_partitions: int | None = 1, csv_columns: Sequence[str] | None = None,
+                     marker: str | None = None) -> str:
     """Write ``df`` as a new complete version of the snapshot at ``root``.
 
     The Parquet copy is the table other jobs read. With ``csv_name`` a headed
     CSV copy is written beside it; for registry-sized tables one file
-    (``csv_partitions=1``), for larger ones one file per partition.
+    (``csv_partitions=1``), for larger ones one file per partition. It has
+    ``csv_columns`` only, where given. ``marker`` names an empty file in the version.
     Returns the version folder.
     """
     spark = df.sparkSession
     version = files.new_version(root)
     df.write.mode("error").parquet(f"{version}/table")
     if csv_name:
-        snapshot = spark.read.parquet(f"{version}/table")
+        snapshot = spark.read.parquet(f"{version}/table").select(*(csv_columns or df.columns))
         if csv_partitions:
             snapshot = snapshot.coalesce(csv_partitions)
         folder = f"{version}/{csv_name}.parts"
         snapshot.write.mode("error").options(**CSV_WRITE_OPTIONS).csv(folder)
         if csv_partitions == 1:
             files.rename_single_part(spark, folder, f"{version}/{csv_name}", ".csv")
+    if marker:
+        files.write_marker(spark, version, marker)
     files.mark_complete(spark, version)
     return version
 

@@ -33,7 +33,7 @@ def test_missing_ledger_rows_return(spark, sf001):
     pipelines.run_router_day(spark, sf001, "2026-03-01", store=path)
     whole = spark_rows(store.read_ledger(), ["filename"])
     # as if the run had stopped before it wrote the ledger rows of its day
-    before = spark.createDataFrame(store.read_ledger().where(~F.col("filename").contains("flow_day=")).collect(),
+    before = spark.createDataFrame(store.read_ledger().where(~F.col("filename").contains("20260301")).collect(),
                                    store.read_ledger().schema)
     assert before.count() < len(whole)
     before.write.mode("overwrite").parquet(store.ledger)
