@@ -15,7 +15,7 @@ from flowmatrix.operators import flows as fl
 from flowmatrix.operators.frequent import frequent_items
 from flowmatrix.operators.pairs import history_days
 from flowmatrix.schemas import CAPTURE_COLUMNS
-from flowmatrix.session import bounded_side
+from flowmatrix.session import cut_lineage, small_side
 
 FLOW_COLUMNS = (*CAPTURE_COLUMNS, "router", "flow_day", "capture_path")
 RANKED = ("flow_day", "router", "sas", "das", "ra", "ts", "te", "ipkt", "ibyt", "opkt", "obyt", "rank")
@@ -78,7 +78,7 @@ def cut_traffic_share(spark: SparkSession, tables_dir: str, n: int = defaults.DA
     """
     t = tables(spark, tables_dir)
     ready = cap.ready_days(cap.capture_catalog(t.capture_files, root, any_file=True))
-    rows = fl.in_used_folder(t.flow_records.join(bounded_side(ready), ["router", "flow_day"], "left_semi"),
+    rows = fl.in_used_folder(t.flow_records.join(small_side(cut_lineage(ready)), ["router", "flow_day"], "left_semi"),
                              t.capture_files, root)
     rows = rows.where(F.col("sas").isNotNull() & F.col("das").isNotNull())
     return fl.cut_share(fl.merge_daily(rows), n)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmatrix import defaults
-from flowmatrix.jobs.common import dimension, pairs, tables
+from flowmatrix.jobs.common import dimension, history, pairs, tables
 from flowmatrix.jobs.report_sql import DIMENSION_CTES, HISTORY_CTES
 from flowmatrix.operators import pairs as pr
 from flowmatrix.operators.captures import capture_catalog, stale_files

@@ -124,7 +124,7 @@ def unready_traffic(flows: DataFrame, ready: DataFrame, listing: DataFrame,
     counts the rows that would have counted had the day been ready.
     """
     folders = bounded_side(router_folders(listing, root, any_file=True).withColumnRenamed("router", "_r"))
-    waiting = flows.join(bounded_side(ready), ["router", "flow_day"], "left_anti")
+    waiting = flows.join(small_side(cut_lineage(ready)), ["router", "flow_day"], "left_anti")
     flagged = waiting.join(folders, waiting.router == folders._r, "left").withColumn(
         "_used", _flag(folder_of("capture_path") == F.coalesce(
             F.col("folder"), F.concat(F.lit(root.rstrip("/") + "/"), F.col("router")))))

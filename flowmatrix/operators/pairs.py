@@ -24,9 +24,13 @@ from flowmatrix.sources.aggregates import read_daily_aggregates
 def distinct_file_rows(aggregates: DataFrame) -> DataFrame:
     """Aggregate rows with router and day, each file's repeated rows kept once.
 
-    A file is its exact ``source_file`` text; two copies of a file are one.
+    A file is its exact ``source_file`` text; two copies of a file are one. Rows
+    are told apart by two hashes over all their columns and over which of them are
+    null, 128 bits in all, so only the columns that a query needs are shuffled.
     """
-    unique = aggregates.select("source_file", *CAPTURE_COLUMNS).distinct()
+    missing = F.array(*[F.col(c).isNull() for c in CAPTURE_COLUMNS])
+    prints = [F.xxhash64(F.lit(seed), missing, *CAPTURE_COLUMNS).alias(f"_print{seed}") for seed in (1, 2)]
+    unique = aggregates.groupBy("source_file", *prints).agg(*[F.first(c).alias(c) for c in CAPTURE_COLUMNS])
     return read_daily_aggregates(unique).select("source_file", "router", "flow_day", *CAPTURE_COLUMNS)
 
 

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from flowmatrix import defaults
 from flowmatrix.operators.captures import parse_capture_path
 from flowmatrix.schemas import CAPTURE_COLUMNS, CAPTURE_SCHEMA
+from flowmatrix.session import run_folder
 from flowmatrix.sources.aggregates import CSV_TIMESTAMP_FORMAT
+from flowmatrix.sources.files import list_folders
 
 
 def _plain_path(path_col: str) -> F.Column:
@@ -23,14 +25,14 @@ def _plain_path(path_col: str) -> F.Column:
     return F.regexp_replace(F.col(path_col), r"^file:(//)?", "")
 
 
-def list_capture_store(spark: SparkSession, root: str = defaults.CAPTURE_ROOT) -> DataFrame:
-    """Every file under ``root`` with its size and modification time, empty files included.
+def _list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Files of one folder with size and modification time, empty files included.
 
     The binaryFile source reads only metadata, but never plans empty files.
     Those are the ones that its own listing names and its rows lack; their
     modification times come from the file system.
     """
-    source = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    source = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     files = source.select(_plain_path("path").alias("path"), F.col("length").alias("size_bytes"),
                           F.col("modificationTime").alias("modified_at"))
     listed = spark.createDataFrame([(unquote(p), p) for p in source.inputFiles()], "uri string, raw string")
@@ -45,6 +47,19 @@ def list_capture_store(spark: SparkSession, root: str = defaults.CAPTURE_ROOT) -
     return files.unionByName(stamped.select("path", "size_bytes", F.timestamp_millis("stamp").alias("modified_at")))
 
 
+def list_capture_store(spark: SparkSession, root: str = defaults.CAPTURE_ROOT) -> DataFrame:
+    """Every file in the routers' folders under ``root`` with its size and modification time.
+
+    One router's folder is listed after the other and appended to a table in the
+    shared folder, so the driver never holds the paths of more than one router.
+    """
+    table = run_folder(spark, "capture-listing")
+    spark.createDataFrame([], "path string, size_bytes long, modified_at timestamp").write.parquet(table)
+    for router in list_folders(spark, root):
+        _list_folder(spark, router).write.mode("append").parquet(table)
+    return spark.read.parquet(table)
+
+
 def read_decoded_flows(spark: SparkSession, paths: str | list[str], file_format: str = "csv",
                        root: str = defaults.CAPTURE_ROOT) -> DataFrame:
     """Decoded flow records with ``router``, ``flow_day`` and ``capture_path`` from each file's path.

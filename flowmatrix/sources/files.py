@@ -38,6 +38,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(jpath))
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Locations of the folders directly inside ``folder``."""
+    fs, jpath = _fs(spark, folder)
+    return sorted(str(st.getPath().toString()) for st in fs.listStatus(jpath) if st.isDirectory())
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file through a temporary name and a rename."""
     fs, jpath = _fs(spark, path)

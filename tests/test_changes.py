@@ -6,10 +6,12 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import types as T
 
-from flowmatrix.operators.pairs import pair_summary
+from flowmatrix.operators.pairs import distinct_file_rows, pair_summary
 from flowmatrix.plans import changes
 from flowmatrix.plans import store as st
+from flowmatrix.schemas import CAPTURE_COLUMNS, CAPTURE_SCHEMA
 from flowmatrix.session import run_folder
 from flowmatrix.sources import files
 from tests.oracle import spark_rows
@@ -78,3 +80,13 @@ def test_stop_while_the_history_is_written(spark, monkeypatch):
             changes.load_logged(spark, store.root, rows[1])
     changes.load_logged(spark, store.root, rows[1])
     assert spark_rows(st.refresh_summary(store)) == summary_of(store)
+
+
+def test_only_rows_equal_in_every_column_count_as_repeats(spark):
+    empty = dict.fromkeys(CAPTURE_COLUMNS)
+    rows = [{**empty, "source_file": "f", **values} for values in (
+        {"sas": 1, "das": None}, {"sas": None, "das": 1}, {"sas": 1, "das": None}, {"sas": 1, "ra": ""}, {"sas": 1, "eng": ""}, {})]
+    kinds = T.StructType([*CAPTURE_SCHEMA.fields, T.StructField("source_file", T.StringType())])
+    aggregates = spark.createDataFrame([tuple(r[f.name] for f in kinds) for r in rows], kinds)
+    found = distinct_file_rows(aggregates).select("sas", "das", "ra", "eng")
+    assert spark_rows(found) == spark_rows(aggregates.distinct().select("sas", "das", "ra", "eng")) and found.count() == 5
