@@ -37,6 +37,11 @@ def _codes(columns: list[pa.ChunkedArray]) -> np.ndarray:
     return codes
 
 
+def _table(batch: pa.RecordBatch) -> pa.Table:
+    """The batch with columns that may all be null, so that it goes with condensed tables."""
+    return pa.Table.from_batches([batch]).cast(pa.schema([field.with_nullable(True) for field in batch.schema]))
+
+
 def condense(rows: pa.Table, keys: Sequence[str], items: Sequence[str], counters: int) -> tuple[pa.Table, np.ndarray]:
     """At most ``counters`` items and one total for each group, and the group number of each row.
 
@@ -85,7 +90,7 @@ def frequent_items(rows: DataFrame, keys: Sequence[str], items: Sequence[str], w
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
-            held.append(pa.Table.from_batches([batch]))
+            held.append(_table(batch))
             if sum(map(len, held)) > 2 * HELD_SUMMARIES * counters:
                 table, _ = condense(pa.concat_tables(held), keys, items, counters)
                 held = [table]
@@ -108,7 +113,7 @@ def frequent_items(rows: DataFrame, keys: Sequence[str], items: Sequence[str], w
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
-            held.append(pa.Table.from_batches([batch]))
+            held.append(_table(batch))
             if sum(map(len, held)) > 4 * counters:
                 table, group = condense(pa.concat_tables(held), keys, items, counters)
                 last = group == group[-1]  # rows are sorted by group, so all others are complete

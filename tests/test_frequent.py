@@ -6,12 +6,23 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from flowmatrix.operators.frequent import condense, frequent_items
 
 
-def test_estimates_stay_within_their_bounds(spark):
+@pytest.fixture
+def small_batches(spark):
+    """Python gets rows in many batches, so that summaries are condensed again and again."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "700")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_estimates_stay_within_their_bounds(spark, small_batches):
     # one group has most of the rows, and a few items most of the weight
     numbers = spark.range(0, 60_000, numPartitions=7)
     rows = numbers.select(
