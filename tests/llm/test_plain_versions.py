@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from flowmatrix.llm import license_scan, near_duplicates, personal_data, source_mixing
+from flowmatrix.llm import chat_format, license_scan, near_duplicates, personal_data, quality_rules, source_mixing, toxicity
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
@@ -113,3 +116,97 @@ def test_personal_data_patterns_match_plain_expressions(spark):
         expected = plain_spans(text or "")
         assert sorted((s.start, s.kind, s.end) for s in r.pattern_spans) == sorted(expected), text
         assert set(expected) <= {(s.start, s.kind, s.end) for s in r.spans}
+
+
+def plain_measures(text: str | None) -> dict[str, int]:
+    text = text or ""
+    words = re.findall(r"[^ \t-\r]+", text)
+    windows = Counter(zip(words, words[1:], words[2:]))
+    lines = [line for line in text.split("\n") if re.search(r"[^ \t-\r]", line)]
+    return {
+        "n_words": len(words), "word_chars": sum(map(len, words)), "n_symbols": sum(c in "#*$%&|<>" for c in text),
+        "n_marks": len(re.findall(r"[#*$%&|<>!]+", text)), "n_capitals": len(re.findall("[A-Z]{2,}", text)),
+        "n_lines": len(lines), "n_dup_lines": len(lines) - len(set(lines)),
+        "n_repeat_words": len({i + k for i in range(len(words) - 2) if windows[tuple(words[i:i + 3])] > 1 for k in range(3)}),
+    }
+
+
+def plain_ratios(m: dict[str, int]) -> dict[str, float]:
+    words, lines = m["n_words"], m["n_lines"]
+    over = lambda name, n: m[name] / n if n else 0.0
+    return {"symbols_per_word": over("n_marks", words), "capital_words": over("n_capitals", words), "repeated_words": over("n_repeat_words", words),
+            "repeated_lines": over("n_dup_lines", lines), "letters_per_word": over("word_chars", words)}
+
+
+def test_quality_decisions_match_exact_binomial_cutoffs(spark):
+    good = [f"w{i}" for i in range(400)] + ["é\n", "ONE", "a*b"]
+    bad = [*good[::8], "BUY NOW", "$$$ !!!", "<<|>> #", "same line\n\nsame line\n"]
+    rows = [(0, "en", None, 1), (1, None, "", 0)]
+    for seed in range(2, 600):
+        poor = seed % 5 == 0
+        text = made_up(seed, bad[-30 - seed % 20:] if poor else good, 30 + seed % 150)
+        rows.append((seed, ("en", "en", None, "few" if seed % 60 == 3 else "en")[seed % 4], text, int(not poor or seed % 50 == 0)))
+    measures = {i: plain_measures(text) for i, _, text, _ in rows}
+    strata = {lang for _, lang, _, quality in rows if quality == 1}
+    limit, error = 0.5, 0.05
+    rate, tests = limit / len(quality_rules.RULES), len(strata) * sum(map(len, quality_rules.RULES.values()))
+    cutoffs = {}
+    for stratum in strata:
+        own = [plain_ratios(measures[i]) for i, lang, _, quality in rows if lang == stratum and quality == 1]
+        for rule, cuts in quality_rules.RULES.items():
+            for cut in cuts:
+                rejected = sum(ratio[rule] > cut for ratio in own)
+                chance = sum(comb(len(own), k) * rate ** k * (1 - rate) ** (len(own) - k) for k in range(rejected + 1))
+                if rejected < len(own) * rate and chance <= error / tests:
+                    cutoffs[stratum, rule] = cut
+                    break
+    docs = spark.createDataFrame([row[:3] for row in rows], "doc_id long, lang string, text string")
+    labels = spark.createDataFrame([(row[0], row[3]) for row in rows], "doc_id long, quality int")
+    found = {r.doc_id: r.asDict() for r in quality_rules.apply_quality_rules(docs, labels, limit=limit, error=error).collect()}
+    assert len(found) == len(rows)
+    by_cutoff = 0
+    for i, lang, text, _ in rows:
+        m = measures[i]
+        assert {name: found[i][name] for name in m} == m, text
+        failed = m["n_words"] < 50 or 100 * m["n_repeat_words"] > 50 * m["n_words"]
+        above = any(ratio > cutoffs.get((lang, rule), float("inf")) for rule, ratio in plain_ratios(m).items())
+        assert (found[i]["base_failed"], found[i]["kept"]) == (failed, not failed and not above), text
+        by_cutoff += above and not failed
+    assert by_cutoff and not any(stratum == "few" for stratum, _ in cutoffs)  # too few labels prove nothing
+
+
+def test_subsequence_kernel_matches_counting_triples():
+    words = ["a", "ab", "banana", "bananas", "bxaxnana", "anna", "zebra"]
+
+    def triples(word: str) -> Counter:
+        padded, counts = f" {word} ", Counter()
+        for i, j, k in combinations(range(len(padded)), 3):
+            if k - i <= 4:
+                counts[padded[i] + padded[j] + padded[k]] += 0.5 ** (k - i - 2) / (len(word) + 1) ** 0.5
+        return counts
+
+    word, triple, weight = toxicity.kernel_features(words)
+    columns = np.unique(triple, return_inverse=True)[1]
+    matrix = np.zeros((len(words), columns.max() + 1))
+    np.add.at(matrix, (word, columns), weight)
+    plain = [triples(w) for w in words]
+    expected = [[sum(u[t] * v[t] for t in u) for v in plain] for u in plain]
+    assert matrix @ matrix.T == pytest.approx(np.array(expected))
+
+
+def test_conversations_come_back_turn_by_turn(spark):
+    # made-up turns out of control strings and pieces of them
+    parts = ["<|turn|>", "<|text|>", "<|end|>", "</s>", "<s>", "[INST]", "[/INST]", "<|im_start|>", "\\", "<", "[", "|end|>", "\n", "ok", "é", "$1"]
+    roles = ["user", "assistant", "assistant", "system", "<|text|>", None]
+    rows = [(talk, turn, roles[(talk * 7 + turn * turn) % 6], made_up(talk * 50 + turn, parts, turn, "") or None)
+            for talk in range(60) for turn in range(talk % 9 + 1)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(7)
+    read = chat_format.format_conversations(turns).withColumn("read", chat_format.read_conversations(F.col("formatted"))).collect()
+    assert len(read) == 60
+    for r in read:
+        own = [(role or "", text or "") for talk, _, role, text in rows if talk == r.conv_id]
+        assert [tuple(t) for t in r.read] == own
+        assert "".join(s.text for s in r.segments) == r.formatted
+        loss = [re.sub(r"([<\[])\\(\\*)(?=\|turn\|>|\|text\|>|\|end\|>|\|im_start\|>|/?s>|/?INST\])", r"\1\2", s.text) for s in r.segments if s.loss]
+        assert loss == [text for role, text in own if role == "assistant"]
+        assert r.formatted.count("<|text|>") == len(own) and not re.search(r"</?s>|\[/?INST\]|<\|im_start\|>", r.formatted)
