@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from flowmatrix.operators.flows import GROUP_KEYS
 from flowmatrix.schemas import COUNTERS
+from flowmatrix.session import cut_lineage
 from flowmatrix.sources import files
 
 PARTIAL_SCHEMA = T.StructType([
@@ -36,9 +37,10 @@ PARTIAL_SCHEMA = T.StructType([
     T.StructField("router", T.StringType(), True),
 ])
 
-# Partial sums are not cut yet, so a busy router-day may hold many of them.
-# Each piece has at most this many files per router-day.
+# Partial sums are not cut yet, so a busy router-day may hold many of them. Each
+# piece has one file per router-day, and at most this many for a busy one.
 FILES_PER_ROUTER_DAY = 8
+BUSY_ROWS = 500_000
 MERGE_EVERY = 16
 
 
@@ -87,15 +89,19 @@ def _write_piece(parts: DataFrame, root: str, first: int, last: int) -> None:
 
 
 def _dealt(rows: DataFrame) -> DataFrame:
-    """Rows in at most FILES_PER_ROUTER_DAY tasks per router-day, each AS pair and exporter in one of them."""
-    rows = rows.withColumn("share", F.pmod(F.xxhash64("sas", "das", "ra"), F.lit(FILES_PER_ROUTER_DAY)))
+    """Stored rows with each router-day in one task, a busy one in FILES_PER_ROUTER_DAY; each AS pair and exporter in one of them."""
+    busy = rows.groupBy("flow_day", "router").count().where(F.col("count") > BUSY_ROWS).select(
+        F.col("flow_day").alias("_day"), F.col("router").alias("_router"), F.lit(True).alias("_busy"))
+    same_day = F.col("flow_day").eqNullSafe(F.col("_day")) & F.col("router").eqNullSafe(F.col("_router"))
+    share = F.when(F.col("_busy"), F.pmod(F.xxhash64("sas", "das", "ra"), F.lit(FILES_PER_ROUTER_DAY))).otherwise(0)
+    rows = rows.join(F.broadcast(busy), same_day, "left").withColumn("share", share).drop("_day", "_router", "_busy")
     return rows.repartition("flow_day", "router", "share")
 
 
 def add_batch(spark: SparkSession, root: str, sums: DataFrame, batch_id: int, merge_every: int = MERGE_EVERY) -> None:
     """Store the sums of one batch, then merge the pieces of every full stretch of batches that it ends."""
     if not live_pieces(spark, root, batch_id, batch_id):
-        _write_piece(_dealt(sums), root, batch_id, batch_id)
+        _write_piece(_dealt(cut_lineage(sums)), root, batch_id, batch_id)
     width = merge_every
     while (batch_id + 1) % width == 0:
         first = batch_id + 1 - width

@@ -52,6 +52,23 @@ def test_many_batches_leave_few_pieces(spark):
     assert files.agg(F.max("count")).first()[0] <= partials.FILES_PER_ROUTER_DAY
 
 
+@pytest.mark.parametrize(("busy_rows", "fewest", "most"), [(400, 1, 1), (399, 2, partials.FILES_PER_ROUTER_DAY)])
+def test_only_a_busy_router_day_has_several_files(spark, monkeypatch, busy_rows, fewest, most):
+    monkeypatch.setattr(partials, "BUSY_ROWS", busy_rows)
+    root = run_folder(spark, "pieces")
+    pairs = spark.range(400).select(F.col("id").alias("sas"))
+    rows = pairs.crossJoin(sums(spark, 0).where("router IS NULL").drop("sas")).select(*partials.PARTIAL_SCHEMA.names)
+    # at this size Spark would join the tasks of a busy day again
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        partials.add_batch(spark, root, rows, 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = partials.read_pieces(spark, root, partials.live_pieces(spark, root))
+    assert parts.select("sas").distinct().count() == parts.count() == 400
+    assert fewest <= parts.select(F.input_file_name()).distinct().count() <= most
+
+
 @pytest.mark.parametrize("stop", ["while the batch is written", "before its marker", "while pieces are merged", "before the merged marker",
                                   "after the merge"])
 def test_a_stop_at_any_point_is_made_good(spark, monkeypatch, stop):
