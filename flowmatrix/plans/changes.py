@@ -37,14 +37,17 @@ def contained_change(spark: SparkSession, root: str) -> tuple[str | None, str |
     return version, next((n.removeprefix(CONTAINS) for n in names if n.startswith(CONTAINS)), None)
 
 
-def write_logged(spark: SparkSession, root: str, new: DataFrame, replaced: DataFrame, merged: DataFrame) -> None:
-    """Write ``merged`` into the history, and log that it adds ``new`` and takes out ``replaced``."""
+def write_logged(spark: SparkSession, root: str, new: DataFrame, replaced: DataFrame | None, merged: DataFrame) -> None:
+    """Write ``merged`` into the history, and log that it adds ``new`` and takes out ``replaced``, if anything."""
     change = None
     if contained_change(spark, root)[1] is not None:
         logged = _logged(spark, root)
         number = int(logged[-1][2:12]) + 1 if logged else 1
         change = f"{root}/changes/c={number:010d}-{uuid.uuid4().hex[:8]}"
-        add_sums(pair_sums(new).unionByName(taken_out(pair_sums(replaced)))).write.parquet(f"{change}/sums")
+        sums = pair_sums(new)
+        if replaced is not None:
+            sums = add_sums(sums.unionByName(taken_out(pair_sums(replaced))))
+        sums.write.parquet(f"{change}/sums")
     hs.write_history(merged, f"{root}/history")
     if change:
         files.mark_complete(spark, change)
@@ -56,7 +59,11 @@ def load_logged(spark: SparkSession, root: str, rows: DataFrame) -> None:
         hs.write_history(rows, f"{root}/history")
         return
     new = cut_lineage(hs.history_shape(rows))
-    same, others = hs.split_held(new, f"{root}/history")
+    held = hs.split_held(new, f"{root}/history")
+    if held is None:
+        write_logged(spark, root, new, None, new)
+        return
+    same, others = held
     write_logged(spark, root, new, same, cut_lineage(new.unionByName(others)))
 
 

@@ -231,7 +231,8 @@ def process_router_days(store: TrafficStore, flows: DataFrame, listing: DataFram
     spark = store.spark
     run = journal.next_run(spark, store.root) if run is None else run
     dimension = publish_dimension(store, public, private)
-    held = store.read_history().select("router", "flow_day").distinct()
+    requested = cut_lineage(requested)
+    held = cut_lineage(hs.held_on_days(spark, store.history, requested).select("router", "flow_day").distinct())
     status = cap.readiness(requested, cap.capture_catalog(listing, any_file=True))
     plan = journal.plan_run(spark, store.root, run, status, held.limit(0) if force else held)
     taken_on = plan.where("outcome = 'open'")

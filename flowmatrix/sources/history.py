@@ -19,6 +19,7 @@ next run load the file again, which the partition overwrite makes harmless.
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,9 @@ HISTORY_SCHEMA = T.StructType([
 
 HISTORY_COLUMNS = [f.name for f in HISTORY_SCHEMA.fields]
 
+# Stands for null in the name of a partition folder.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The history table (empty when nothing was loaded yet)."""
@@ -63,21 +67,46 @@ def write_history(rows: DataFrame, path: str) -> None:
      .partitionBy("flow_day", "router").parquet(path))
 
 
+def _read_folders(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
+    """History rows in some of its folders; the others are neither listed nor read."""
+    if not folders:
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    return (spark.read.schema(HISTORY_SCHEMA).option("basePath", path).parquet(*folders)
+            .where(F.col("source_file").isNotNull()))
+
+
+def held_folders(spark: SparkSession, path: str, days: DataFrame) -> list[str]:
+    """The partition folders that the history has for the given router-days.
+
+    Files whose name gives no router or day share the null partition.
+    """
+    # one row per partition, as many as a write of these days lists anyway
+    wanted = {(row.flow_day and str(row.flow_day), row.router) for row in days.select("flow_day", "router").distinct().collect()}
+    found = []
+    for day in {day for day, _ in wanted}:
+        folder = f"{path}/flow_day={day or NO_VALUE}"
+        for name in files.list_names(spark, folder):
+            router = unquote(name.removeprefix("router="))
+            if (day, None if router == NO_VALUE else router) in wanted:
+                found.append(f"{folder}/{name}")
+    return sorted(found)
+
+
 def held_on_days(spark: SparkSession, path: str, days: DataFrame) -> DataFrame:
-    """History rows of the given router-days; only the partitions of their range of days are read."""
-    loaded = read_history(spark, path)
-    first, last = days.agg(F.min("flow_day"), F.max("flow_day")).first()
-    near = F.col("flow_day").isNull()
-    if first is not None:
-        near = near | F.col("flow_day").between(F.lit(first), F.lit(last))
-    # null-safe: files whose name gives no router or day share the null partition
-    same_day = loaded.flow_day.eqNullSafe(days.flow_day) & loaded.router.eqNullSafe(days.router)
-    return loaded.where(near).join(small_side(days), same_day, "left_semi")
-
-
-def split_held(rows: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """What the history holds on the router-days of ``rows``: rows of the same files, and rows of other files."""
-    held = held_on_days(rows.sparkSession, path, cut_lineage(rows.select("flow_day", "router").distinct()))
+    """History rows of the given router-days; only their partitions are listed and read."""
+    return _read_folders(spark, path, held_folders(spark, path, days))
+
+
+def split_held(rows: DataFrame, path: str) -> tuple[DataFrame, DataFrame] | None:
+    """What the history holds on the router-days of ``rows``: rows of the same files, and rows of other files.
+
+    None if it has none of these router-days yet.
+    """
+    spark = rows.sparkSession
+    folders = held_folders(spark, path, rows)
+    if not folders:
+        return None
+    held = _read_folders(spark, path, folders)
     same_file = small_side(cut_lineage(rows.select(F.col("source_file").alias("_file")).distinct()))
     replaced = F.col("source_file") == F.col("_file")
     return held.join(same_file, replaced, "left_semi"), held.join(same_file, replaced, "left_anti")
@@ -93,8 +122,9 @@ def load_files(rows: DataFrame, path: str) -> None:
     new = history_shape(rows)
     if files.exists(rows.sparkSession, path):
         new = cut_lineage(new)
-        _, others = split_held(new, path)
-        new = cut_lineage(new.unionByName(others))
+        held = split_held(new, path)
+        if held:
+            new = cut_lineage(new.unionByName(held[1]))
     write_history(new, path)
 
 
@@ -126,7 +156,9 @@ def record_unlisted(spark: SparkSession, history: str, ledger: str,
     Run after every load, this also records files whose run stopped between
     the history write and the ledger write.
     """
-    held = (read_history(spark, history).where(F.col("flow_day").between(F.lit(first_day), F.lit(last_day)))
+    days = [name for name in files.list_names(spark, history)
+            if name.startswith("flow_day=") and str(first_day) <= name.removeprefix("flow_day=") <= str(last_day)]
+    held = (_read_folders(spark, history, [f"{history}/{name}" for name in days])
             .select(F.col("source_file").alias("filename")).distinct())
     listed = read_ledger(spark, ledger).select("filename").distinct()
     append_ledger(spark, ledger, cut_lineage(held.join(listed, "filename", "left_anti")))

@@ -90,3 +90,21 @@ def test_only_rows_equal_in_every_column_count_as_repeats(spark):
     aggregates = spark.createDataFrame([tuple(r[f.name] for f in kinds) for r in rows], kinds)
     found = distinct_file_rows(aggregates).select("sas", "das", "ra", "eng")
     assert spark_rows(found) == spark_rows(aggregates.distinct().select("sas", "das", "ra", "eng")) and found.count() == 5
+
+
+def test_only_the_router_days_of_a_load_are_read_back(spark, monkeypatch):
+    store = st.TrafficStore(spark, run_folder(spark, "changes-new-days"))
+    row = lambda day, router, name: spark.createDataFrame([(day, router, 1, 2, 5, 3, 1, 0, name)], COLUMNS)
+    changes.load_logged(spark, store.root, row(DAYS[0], "pe 1%:é/x", "f"))
+    st.refresh_summary(store)
+    read = []
+    read_folders = changes.hs._read_folders
+    monkeypatch.setattr(changes.hs, "_read_folders", lambda spark, path, folders: read.append(folders) or read_folders(spark, path, folders))
+    for day, router in ((DAYS[0], "b"), (DAYS[1], "pe 1%:é/x"), (None, None)):
+        changes.load_logged(spark, store.root, row(day, router, "g"))
+    assert read == []  # new router-days: nothing to read back
+    for day, router in ((DAYS[0], "pe 1%:é/x"), (None, None)):
+        changes.load_logged(spark, store.root, row(day, router, "h"))
+    assert [len(folders) for folders in read] == [1, 1]
+    assert store.read_history().count() == 6
+    assert spark_rows(st.refresh_summary(store)) == summary_of(store)
