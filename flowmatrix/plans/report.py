@@ -46,6 +46,7 @@ class TrafficReport:
         ranking and the cells. Pass False when ``pairs`` is already a stored
         table (as after a summary refresh). The summary holds at most the
         daily cut's rows per router-day.
+    ends: the labelled dimension of an earlier report, if the dimension is the same.
     """
 
     def __init__(self, pairs: DataFrame, dimension: DataFrame, pinned: DataFrame,
@@ -54,7 +55,7 @@ class TrafficReport:
                  cell_filter: Callable[[DataFrame], DataFrame] | None = None,
                  orientation: str = "sent", catch_all: str = defaults.CATCH_ALL,
                  groups: DataFrame | None = None, materialize: bool = True,
-                 materialize_pairs: bool = True):
+                 materialize_pairs: bool = True, ends: DataFrame | None = None):
         self.user_keys = list(keys)
         if self.user_keys:
             self.keys = self.user_keys
@@ -74,6 +75,7 @@ class TrafficReport:
         self.orientation = orientation
         self.catch_all = catch_all
         self._groups = groups
+        self._ends = ends
 
     # -- helpers -------------------------------------------------------------------
     def _out(self, df: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ class TrafficReport:
     @cached_property
     def ends(self) -> DataFrame:
         """The dimension with each AS's institution label."""
-        return self._keep(inst.dimension_ends(self.dimension))
+        return self._keep(inst.dimension_ends(self.dimension)) if self._ends is None else self._ends
 
     @cached_property
     def enriched(self) -> DataFrame:
