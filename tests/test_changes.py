@@ -108,3 +108,13 @@ def test_only_the_router_days_of_a_load_are_read_back(spark, monkeypatch):
     assert [len(folders) for folders in read] == [1, 1]
     assert store.read_history().count() == 6
     assert spark_rows(st.refresh_summary(store)) == summary_of(store)
+
+
+def test_unlisted_files_are_sought_in_the_range_of_days_only(spark, monkeypatch):
+    store = st.TrafficStore(spark, run_folder(spark, "unlisted"))
+    rows = [(day, "a", 1, 2, 5, 3, 1, 0, f"f{n}") for n, day in enumerate(DAYS)]
+    changes.load_logged(spark, store.root, spark.createDataFrame(rows, COLUMNS))
+    monkeypatch.setattr(changes.hs, "read_history", lambda *_: pytest.fail("listed the whole history"))
+    for _ in range(2):
+        changes.hs.record_unlisted(spark, store.history, store.ledger, DAYS[0], DAYS[1])
+    assert sorted(row.filename for row in store.read_ledger().collect()) == ["f0", "f1"]
