@@ -82,6 +82,17 @@ def test_stop_while_the_history_is_written(spark, monkeypatch):
     assert spark_rows(st.refresh_summary(store)) == summary_of(store)
 
 
+def test_many_small_loads_rewrite_the_summary_a_few_times(spark):
+    store = st.TrafficStore(spark, run_folder(spark, "changes-many"))
+    random = np.random.default_rng(6)
+    for step in range(8):
+        changes.load_logged(spark, store.root, spark.createDataFrame(made_up_files(random, [f"{'abcd'[step // 3]}{step % 3}"]), COLUMNS))
+        changes.refresh_grown_summary(spark, store.root)
+        assert spark_rows(store.read_summary()) == summary_of(store)
+    assert len(files.list_names(spark, store.path("pair_summary"))) == 4
+    assert spark_rows(st.refresh_summary(store)) == summary_of(store)
+
+
 def test_only_rows_equal_in_every_column_count_as_repeats(spark):
     empty = dict.fromkeys(CAPTURE_COLUMNS)
     rows = [{**empty, "source_file": "f", **values} for values in (
