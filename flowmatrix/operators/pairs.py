@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowmatrix.functions import scale_sampled
@@ -21,19 +21,26 @@ from flowmatrix.schemas import CAPTURE_COLUMNS, DAILY_COLUMNS, PAIR_COLUMNS
 from flowmatrix.sources.aggregates import read_daily_aggregates, with_file_router_day
 
 
-def distinct_file_rows(aggregates: DataFrame, others: Iterable[str] = ()) -> DataFrame:
+def distinct_file_rows(aggregates: DataFrame, others: Iterable[str] = (), by_day: bool = False) -> DataFrame:
     """Aggregate rows with router and day, each file's repeated rows kept once.
 
     A file is its exact ``source_file`` text; two copies of a file are one. Rows
     are told apart by two hashes over all their columns and over which of them are
     null, 128 bits in all, so only the columns that a query needs are shuffled.
-    Columns named in ``others`` also tell rows apart, and are kept.
+    Columns named in ``others`` also tell rows apart, and are kept. With ``by_day``
+    each router-day comes in one task, ready to be written into its own folder.
     """
     missing = ", ".join(f"`{c}` IS NULL" for c in CAPTURE_COLUMNS)
     values = ", ".join(f"`{c}`" for c in CAPTURE_COLUMNS)
     prints = {f"_print{seed}": F.expr(f"xxhash64({seed}, array({missing}), {values})") for seed in (1, 2)}
-    unique = aggregates.withColumns(prints).dropDuplicates(["source_file", *prints, *others])
-    return with_file_router_day(unique).select("source_file", "router", "flow_day", *CAPTURE_COLUMNS, *others)
+    rows, keys = with_file_router_day(aggregates), ["source_file", *prints, *others]
+    if by_day:
+        # the router-day leads the keys, so that counting and writing need no further shuffle or sort
+        rows, keys = rows.repartition("flow_day", "router"), ["flow_day", "router", *keys]
+    # counting along sorted rows moves each of them as it is; grouping would copy every column on its own
+    alike = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    unique = rows.withColumns(prints).withColumn("_copy", F.count(F.lit(1)).over(alike)).where("_copy = 1")
+    return unique.select("source_file", "router", "flow_day", *CAPTURE_COLUMNS, *others)
 
 
 def history_rows(file_rows: DataFrame) -> DataFrame:

@@ -57,10 +57,10 @@ def write_logged(spark: SparkSession, root: str, new: DataFrame, replaced: DataF
         files.mark_complete(spark, change)
 
 
-def load_logged(spark: SparkSession, root: str, rows: DataFrame) -> None:
-    """Add files to the history; each replaces its own rows."""
+def load_logged(spark: SparkSession, root: str, rows: DataFrame, by_day: bool = False) -> None:
+    """Add files to the history; each replaces its own rows. ``by_day`` tells that each router-day comes in one task."""
     if not files.exists(spark, f"{root}/history"):
-        hs.write_history(rows, f"{root}/history")
+        hs.write_history(rows, f"{root}/history", by_day)
         return
     load_stored(spark, root, cut_lineage(hs.history_shape(rows)))
 

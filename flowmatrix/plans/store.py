@@ -109,11 +109,11 @@ def load_aggregate_files(store: TrafficStore, aggregates: DataFrame,
     """
     ledger = store.read_ledger() if restore_ledger is None else restore_ledger
     new_files = cut_lineage(unloaded_files(aggregates, ledger))
-    rows = distinct_file_rows(aggregates)
     if restore_ledger is None:
-        rows = rows.join(new_files.withColumnRenamed("filename", "source_file"), "source_file", "left_semi")
+        aggregates = aggregates.join(new_files.withColumnRenamed("filename", "source_file"), "source_file", "left_semi")
+    rows = distinct_file_rows(aggregates, by_day=True)
     if restore_ledger is not None or new_files.head(1):
-        changes.load_logged(store.spark, store.root, rows.select("flow_day", "router", *CAPTURE_COLUMNS, "source_file"))
+        changes.load_logged(store.spark, store.root, rows.select("flow_day", "router", *CAPTURE_COLUMNS, "source_file"), by_day=True)
     if restore_ledger is not None:
         hs.seed_ledger(restore_ledger, store.ledger)
     hs.append_ledger(store.spark, store.ledger, new_files, load_date)

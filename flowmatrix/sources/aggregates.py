@@ -59,17 +59,22 @@ def readable_lines(typed: DataFrame) -> DataFrame:
     return typed.where(F.when(F.col("unreadable").isNull(), True).otherwise(problem)).drop("unreadable")
 
 
+def _name_part(path: Column, group: int) -> Column:
+    """A group of the file name pattern, null for other names."""
+    # nullif would copy all columns of a wide row once more
+    return F.get(F.regexp_extract_all(path, F.lit(AGGREGATE_NAME_PATTERN), F.lit(group)), F.lit(0))
+
+
 def router_of_file(path: Column | str) -> Column:
     """Router named in an aggregate file name (text between prefix and final date)."""
     c = F.col(path) if isinstance(path, str) else path
-    return F.nullif(F.regexp_extract(c, AGGREGATE_NAME_PATTERN, 1), F.lit(""))
+    return _name_part(c, 1)
 
 
 def day_of_file(path: Column | str) -> Column:
     """Day named in an aggregate file name, as a date."""
     c = F.col(path) if isinstance(path, str) else path
-    digits = F.nullif(F.regexp_extract(c, AGGREGATE_NAME_PATTERN, 2), F.lit(""))
-    return F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("date")
+    return F.try_to_timestamp(_name_part(c, 2), F.lit("yyyyMMdd")).cast("date")
 
 
 def with_file_router_day(rows: DataFrame, file_col: str = "source_file") -> DataFrame:

@@ -55,14 +55,15 @@ def history_shape(rows: DataFrame) -> DataFrame:
     return rows.select(*[f.name if f.name in given else F.lit(None).cast(f.dataType).alias(f.name) for f in HISTORY_SCHEMA])
 
 
-def write_history(rows: DataFrame, path: str) -> None:
+def write_history(rows: DataFrame, path: str, by_day: bool = False) -> None:
     """Write the router-days present in ``rows``, replacing those partitions whole.
 
     ``rows`` must hold every row those router-days should keep. One task
     writes each router-day (at most the daily cut's rows), so each partition
-    folder gets a single file.
+    folder gets a single file. ``by_day`` tells that ``rows`` come that way already.
     """
-    (history_shape(rows).repartition("flow_day", "router")
+    shaped = history_shape(rows)
+    ((shaped if by_day else shaped.repartition("flow_day", "router"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("flow_day", "router").parquet(path))
 

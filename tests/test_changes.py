@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowmatrix.operators.pairs import distinct_file_rows, pair_summary
@@ -103,6 +104,24 @@ def test_only_rows_equal_in_every_column_count_as_repeats(spark):
     assert spark_rows(found) == spark_rows(aggregates.distinct().select("sas", "das", "ra", "eng")) and found.count() == 5
 
 
+def test_a_first_load_shuffles_its_wide_rows_once(spark):
+    kinds = T.StructType([*CAPTURE_SCHEMA.fields, T.StructField("source_file", T.StringType())])
+    names = [f"data/aggregated_netflow.{router}.{day}.csv" for router in ("a.b", "c") for day in ("20260201", "20260230")] + ["other.csv"]
+    rows = [{"sas": n % 3, "ra": str(n % 2), "source_file": name} for name in names for n in range(12)]
+    aggregates = spark.createDataFrame([tuple(r.get(f.name) for f in kinds) for r in rows], kinds).repartition(5)
+    unique = distinct_file_rows(aggregates, by_day=True)
+    plan = unique._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and plan.count("Exchange hashpartitioning") == 1
+    store = st.TrafficStore(spark, run_folder(spark, "first-load"))
+    st.load_aggregate_files(store, aggregates, restore_ledger=spark.createDataFrame([], "filename string, date string, checksum string"))
+    held = store.read_history()
+    assert spark_rows(held.select("sas", "ra", "source_file")) == spark_rows(aggregates.distinct().select("sas", "ra", "source_file"))
+    written = held.select("router", "flow_day", F.input_file_name().alias("file")).distinct()
+    found = {(r.router, str(r.flow_day)): r["count"] for r in written.groupBy("router", "flow_day").count().collect()}
+    # 30 February is no day, and the last name tells neither router nor day
+    assert found == {("a.b", "2026-02-01"): 1, ("a.b", "None"): 1, ("c", "2026-02-01"): 1, ("c", "None"): 1, (None, "None"): 1}
+
+
 def test_only_the_router_days_of_a_load_are_read_back(spark, monkeypatch):
     store = st.TrafficStore(spark, run_folder(spark, "changes-new-days"))
     row = lambda day, router, name: spark.createDataFrame([(day, router, 1, 2, 5, 3, 1, 0, name)], COLUMNS)
